@@ -17,7 +17,6 @@ JSON_WHITESPACE = " \t\n\r"
 # Largest epoch second that still falls in year 9999 is one below this bound.
 EPOCH_SECONDS_END = 253402300800
 
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DIGITS = r"^-?[0-9]+$"
 
 
@@ -64,14 +63,13 @@ def as_boolean(v: Column, path: str = "$") -> Column:
 def as_long(v: Column, path: str = "$") -> Column:
     """A 64-bit integer given either as a JSON integer or as a string of an
     optional minus sign and decimal digits. Fractions, exponents, junk text and
-    values outside the 64-bit range give NULL."""
-    k = kind(v, path)
+    values outside the 64-bit range give NULL.
+
+    The value's text is read once: JSON integers and digit strings both render
+    as plain digits, while decimals, doubles, booleans, objects and arrays
+    never do."""
     text = F.try_variant_get(v, path, "string")
-    return (
-        F.when(k.isin(*_INTEGER_KINDS), F.try_variant_get(v, path, "bigint"))
-        .when(k.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, path, "bigint"))
-        .when((k == "STRING") & text.rlike(_DIGITS), text.try_cast("bigint"))
-    )
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
 
 
 def as_int(v: Column, path: str = "$") -> Column:

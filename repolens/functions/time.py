@@ -22,25 +22,24 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(utc_day_number(ts).cast("int"))
 
 
-def _day_start(day_number: Column) -> Column:
-    return F.timestamp_seconds(day_number.cast("bigint") * SECONDS_PER_DAY)
+def _date_start(day: Column) -> Column:
+    """00:00:00 UTC of a DATE."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
 def utc_day_start(ts: Column) -> Column:
     """00:00:00 UTC of the day of ``ts``."""
-    return _day_start(utc_day_number(ts))
+    return _date_start(utc_date(ts))
 
 
 def utc_week_start(ts: Column) -> Column:
-    """00:00:00 UTC of the Monday on or before the UTC date of ``ts``.
-    Day 0 of the epoch was a Thursday, three days after a Monday."""
-    day = utc_day_number(ts)
-    return _day_start(day - F.pmod(day + 3, F.lit(7)))
+    """00:00:00 UTC of the Monday on or before the UTC date of ``ts``."""
+    return _date_start(F.trunc(utc_date(ts), "week"))
 
 
 def utc_month_start(ts: Column) -> Column:
     """00:00:00 UTC of the first day of the UTC month of ``ts``."""
-    return _day_start(F.unix_date(F.trunc(utc_date(ts), "MM")))
+    return _date_start(F.trunc(utc_date(ts), "month"))
 
 
 PERIODS = {"day": utc_day_start, "week": utc_week_start, "month": utc_month_start}

@@ -45,13 +45,32 @@ def _parse(raw: DataFrame, keep: list[str]) -> DataFrame:
         (stripped.startswith("{") & stripped.endswith("}")).alias("_object_shape"),
     )
     valid = F.col("_doc").isNotNull() & F.coalesce(F.col("_object_shape"), F.lit(False))
+    # Filters on decoded fields (repo_name IS NOT NULL, ...) would otherwise be
+    # pushed below this projection with the parse inlined, parsing every message
+    # once more per filter. Catalyst never pushes a filter through a
+    # non-deterministic projection, and the partition id counts as one, so an
+    # always-true test of it marks this projection as the boundary: each
+    # message is parsed exactly once.
+    parsed_once = valid & (F.spark_partition_id() >= 0)
     return staged.select(
-        *keep, F.when(valid, F.col("_doc")).alias("_doc"), (~valid).alias("corrupt")
+        *keep, F.when(parsed_once, F.col("_doc")).alias("_doc"), (~parsed_once).alias("corrupt")
     )
 
 
-def _person_time(person: Column) -> Column:
-    return epoch_or_date(as_long(person, "$.time_sec"), as_string(person, "$.date"))
+def _person_fields(person: Column, prefix: str) -> list[Column]:
+    """The raw fields of a person, as separate columns so that the time rule
+    below reads each of them once."""
+    return [
+        as_string(person, "$.name").alias(f"{prefix}_name"),
+        as_string(person, "$.email").alias(f"{prefix}_email"),
+        as_long(person, "$.time_sec").alias(f"_{prefix}_secs"),
+        as_string(person, "$.date").alias(f"_{prefix}_date"),
+        as_int(person, "$.tz_offset").alias(f"_{prefix}_tz"),
+    ]
+
+
+def _person_time(prefix: str) -> Column:
+    return epoch_or_date(F.col(f"_{prefix}_secs"), F.col(f"_{prefix}_date"))
 
 
 def _committer(doc: Column) -> Column:
@@ -66,35 +85,47 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
     ``repo_name`` is the home repository. ``commit_ts`` is the author time from
     epoch seconds, or from the author's date text when the seconds are missing
     or out of range. ``tz_offset`` is carried in minutes and never applied.
+
+    Decoding runs in stages (parse, locate people, read fields, derive times)
+    so each intermediate value is computed once per row.
     """
     doc = F.col("_doc")
-    persons = _parse(raw, _KEY).select(
+    located = _parse(raw, _KEY).select(
         *_KEY,
         "corrupt",
-        doc.alias("_doc"),
+        "_doc",
         object_or_first(doc, "$.author").alias("_author"),
         _committer(doc).alias("_committer"),
     )
-    author, committer = F.col("_author"), F.col("_committer")
     ok = ~F.col("corrupt")
-    repo_names = F.when(ok, string_or_array(doc, "$.repo_name"))
-    parents = F.when(ok, string_or_array(doc, "$.parent"))
-    return persons.select(
+    fields = located.select(
         *_KEY,
         as_string(doc, "$.commit").alias("commit"),
         as_string(doc, "$.tree").alias("tree"),
-        parents.alias("parents"),
-        F.get(repo_names, 0).alias("repo_name"),
-        repo_names.alias("repo_names"),
-        as_string(author, "$.name").alias("author_name"),
-        as_string(author, "$.email").alias("author_email"),
-        as_string(committer, "$.name").alias("committer_name"),
-        _person_time(author).alias("commit_ts"),
-        as_int(author, "$.tz_offset").alias("tz_offset"),
+        F.when(ok, string_or_array(doc, "$.parent")).alias("parents"),
+        F.when(ok, string_or_array(doc, "$.repo_name")).alias("repo_names"),
+        *_person_fields(F.col("_author"), "author"),
+        as_string(F.col("_committer"), "$.name").alias("committer_name"),
         as_string(doc, "$.subject").alias("subject"),
         as_string(doc, "$.message").alias("message"),
         "corrupt",
     )
+    return fields.select(
+        *_KEY,
+        "commit",
+        "tree",
+        "parents",
+        F.get(F.col("repo_names"), 0).alias("repo_name"),
+        "repo_names",
+        "author_name",
+        "author_email",
+        "committer_name",
+        _person_time("author").alias("commit_ts"),
+        F.col("_author_tz").alias("tz_offset"),
+        "subject",
+        "message",
+        "corrupt",
+    )
 
 
 def commit_rows(commits: DataFrame) -> DataFrame:
@@ -123,14 +154,17 @@ def decode_commit_people(raw: DataFrame) -> DataFrame:
         .filter(F.col("_x.p").isNotNull())
     )
     person = F.col("_x.p")
-    return people.select(
+    fields = people.select(
+        *_KEY, F.col("_x.role").alias("role"), "commit", *_person_fields(person, "p")
+    )
+    return fields.select(
         *_KEY,
-        F.col("_x.role").alias("role"),
+        "role",
         "commit",
-        as_string(person, "$.name").alias("name"),
-        as_string(person, "$.email").alias("email"),
-        _person_time(person).alias("ts"),
-        as_int(person, "$.tz_offset").alias("tz_offset"),
+        F.col("p_name").alias("name"),
+        F.col("p_email").alias("email"),
+        _person_time("p").alias("ts"),
+        F.col("_p_tz").alias("tz_offset"),
     )
 
 
