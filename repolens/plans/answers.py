@@ -161,7 +161,7 @@ def lines_of_code_answer(requests: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def _top_repository(commits: DataFrame) -> DataFrame:
+def top_repository(commits: DataFrame) -> DataFrame:
     """The single repository with the most commits, as a one-row table keyed by
     a constant so requests can be joined to it. Its size is bounded by the
     ``k = 1`` limit, so broadcasting it is safe."""
@@ -175,7 +175,7 @@ def _top_repository(commits: DataFrame) -> DataFrame:
 
 def repo_with_most_commits_answer(requests: DataFrame, commits: DataFrame) -> DataFrame:
     asked = _requests_for(requests, REPO_WITH_MOST_COMMITS).withColumn("_one", F.lit(1))
-    rows = asked.join(_top_repository(commits), "_one", "left")
+    rows = asked.join(top_repository(commits), "_one", "left")
     return rows.select(
         "request_id",
         F.col("top_repo").alias("repo_name"),
@@ -186,19 +186,36 @@ def repo_with_most_commits_answer(requests: DataFrame, commits: DataFrame) -> Da
 
 def repo_overview(commits: DataFrame, contents: DataFrame, language_facts: DataFrame) -> DataFrame:
     """One row per repository found in commit rows, content rows or language
-    facts, with every per-repository answer side by side. Each input is
-    aggregated to one row per repository before the full outer joins."""
-    top = top_contributor(commits).select(
+    facts, with every per-repository answer side by side."""
+    return combine_overview(
+        repo_languages(language_facts),
+        top_contributor(commits),
+        commit_count(commits),
+        repo_size(contents),
+        lines_of_code(contents),
+    )
+
+
+def combine_overview(
+    languages: DataFrame,
+    top: DataFrame,
+    counts: DataFrame,
+    sizes: DataFrame,
+    lines: DataFrame,
+) -> DataFrame:
+    """Full outer joins of one-row-per-repository answers on repo_name. Each
+    input is already aggregated by repository, so the joins move one row per
+    repository and reuse the inputs' hash partitioning on repo_name."""
+    top = top.select(
         "repo_name",
         F.col("author_name").alias("top_author"),
         F.col("commits").alias("top_author_commits"),
     )
     joined = (
-        repo_languages(language_facts)
-        .join(top, "repo_name", "full")
-        .join(commit_count(commits), "repo_name", "full")
-        .join(repo_size(contents), "repo_name", "full")
-        .join(lines_of_code(contents), "repo_name", "full")
+        languages.join(top, "repo_name", "full")
+        .join(counts, "repo_name", "full")
+        .join(sizes, "repo_name", "full")
+        .join(lines, "repo_name", "full")
     )
     return joined.select(
         "repo_name",
@@ -221,7 +238,7 @@ def answer_request_batch(
     routes get ``found = false`` and a NULL answer. Uses one join against the
     repository overview plus a one-row join for the most-commits route."""
     overview = repo_overview(commits, contents, language_facts)
-    return answer_requests(requests, overview, _top_repository(commits))
+    return answer_requests(requests, overview, top_repository(commits))
 
 
 def answer_requests(requests: DataFrame, overview: DataFrame, top: DataFrame) -> DataFrame:
