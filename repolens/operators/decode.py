@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolens.schemas import AVRO_COMMIT
+
 from repolens.functions.json import (
     JSON_WHITESPACE,
     as_boolean,
@@ -220,6 +222,48 @@ def decode_language_feed(raw: DataFrame) -> DataFrame:
     )
 
 
+def _avro_person(person) -> F.Column:
+    """A person as the producer's record of five strings: numbers become their
+    decimal text when they are integers, the date stays as written."""
+    return F.when(
+        person.isNotNull(),
+        F.struct(
+            as_string(person, "$.name").alias("name"),
+            as_string(person, "$.email").alias("email"),
+            as_long(person, "$.time_sec").cast("string").alias("time_sec"),
+            as_long(person, "$.tz_offset").cast("string").alias("tz_offset"),
+            as_string(person, "$.date").alias("date"),
+        ),
+    )
+
+
+def decode_commit_records(raw: DataFrame) -> DataFrame:
+    """Decodable commit messages in the producer's record layout (see
+    :data:`repolens.schemas.AVRO_COMMIT`): parent list, hashes, texts, home
+    repository and the two people with string-valued fields."""
+    doc = F.col("_doc")
+    located = (
+        _parse(raw, [])
+        .filter(~F.col("corrupt"))
+        .select(
+            "_doc",
+            object_or_first(doc, "$.author").alias("_author"),
+            _committer(doc).alias("_committer"),
+        )
+    )
+    records = located.select(
+        string_or_array(doc, "$.parent").alias("parent"),
+        as_string(doc, "$.tree").alias("tree"),
+        as_string(doc, "$.commit").alias("commit"),
+        _avro_person(F.col("_author")).alias("author"),
+        _avro_person(F.col("_committer")).alias("committer"),
+        as_string(doc, "$.subject").alias("subject"),
+        as_string(doc, "$.message").alias("message"),
+        F.get(string_or_array(doc, "$.repo_name"), 0).alias("repo_name"),
+    )
+    return records.select([F.col(f.name).cast(f.dataType) for f in AVRO_COMMIT.fields])
+
+
 def is_decodable(value: Column) -> Column:
     """True when message bytes are UTF-8 text forming exactly one JSON object."""
     return is_json_object_text(message_text(value))
@@ -227,6 +271,7 @@ def is_decodable(value: Column) -> Column:
 
 __all__ = [
     "commit_rows",
+    "decode_commit_records",
     "content_rows",
     "decode_commit_feed",
     "decode_commit_people",
