@@ -18,6 +18,7 @@ JSON_WHITESPACE = " \t\n\r"
 EPOCH_SECONDS_END = 253402300800
 
 _DIGITS = r"^-?[0-9]+$"
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def message_text(value: Column) -> Column:
@@ -62,14 +63,15 @@ def as_boolean(v: Column, path: str = "$") -> Column:
 
 def as_long(v: Column, path: str = "$") -> Column:
     """A 64-bit integer given either as a JSON integer or as a string of an
-    optional minus sign and decimal digits. Fractions, exponents, junk text and
-    values outside the 64-bit range give NULL.
+    optional minus sign and decimal digits. Fractions (even ``1.0``), exponents,
+    junk text and values outside the 64-bit range give NULL.
 
-    The value's text is read once: JSON integers and digit strings both render
-    as plain digits, while decimals, doubles, booleans, objects and arrays
-    never do."""
+    JSON integers that fit in 64 bits parse to an integer kind; every other
+    number parses to DECIMAL or DOUBLE and is rejected."""
+    k = kind(v, path)
     text = F.try_variant_get(v, path, "string")
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    integral = k.isin(*_INTEGER_KINDS) | ((k == "STRING") & text.rlike(_DIGITS))
+    return F.when(integral, text.try_cast("bigint"))
 
 
 def as_int(v: Column, path: str = "$") -> Column:
