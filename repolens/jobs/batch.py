@@ -52,7 +52,7 @@ def encode_answer_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors and committers of every decodable commit as flat person rows."""
-    return decode.decode_commit_people(tables.load(spark, data_dir, "commit_feed"))
+    return decode.decode_commit_people(tables.feed(spark, data_dir, "commit"))
 
 
 def bad_message_report(spark: SparkSession, data_dir: str) -> DataFrame:

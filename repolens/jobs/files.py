@@ -6,7 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repolens import tables
-from repolens.operators.decode import decode_commit_records
+from repolens.operators.decode import (
+    DECODED_COMMITS_SQL,
+    decode_commit_records,
+    duck_person_strings,
+    duck_string,
+    duck_string_or_array,
+)
 from repolens.plans.repository import commits_by_author
 from repolens.sources.files import append_json, export_avro, read_avro, read_json
 from repolens.storage import run_folder
@@ -34,5 +40,23 @@ def commit_avro_export(spark: SparkSession, data_dir: str, folder: str | None =
     """Exports every decodable commit as Snappy Avro in the producer's record
     layout and returns the files read back."""
     folder = folder or f"{run_folder(spark, 'commit_avro_export')}/avro"
-    export_avro(decode_commit_records(tables.load(spark, data_dir, "commit_feed")), folder)
+    export_avro(decode_commit_records(tables.feed(spark, data_dir, "commit")), folder)
     return read_avro(spark, folder)
+
+
+
+# Reference SQL (DuckDB) for the exports above, over the captured commit topic.
+AUTHOR_COMMIT_EXTRACT_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT author_name, "commit", message FROM decoded_commits
+WHERE NOT corrupt AND author_name = '{DEFAULT_EXTRACT_AUTHOR}'"""
+
+COMMIT_AVRO_EXPORT_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT {duck_string_or_array("doc", "$.parent")} AS parent,
+       {duck_string("doc", "$.tree")} AS tree,
+       {duck_string("doc", "$.commit")} AS "commit",
+       {duck_person_strings("author")} AS author,
+       {duck_person_strings("committer")} AS committer,
+       {duck_string("doc", "$.subject")} AS subject,
+       {duck_string("doc", "$.message")} AS message,
+       ({duck_string_or_array("doc", "$.repo_name")})[1] AS repo_name
+FROM commit_persons WHERE doc IS NOT NULL"""

@@ -279,3 +279,158 @@ __all__ = [
     "decode_language_feed",
     "is_decodable",
 ]
+
+
+# Reference SQL (DuckDB) stating the same decoding rules. Each constant is a
+# list of common table expressions over the captured topic tables, ready to
+# follow ``WITH``; queries build on the views they define.
+
+
+def duck_long(doc: str, path: str) -> str:
+    value = f"json_extract_string({doc}, '{path}')"
+    kind = f"json_type({doc}, '{path}')"
+    return (
+        f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') "
+        f"OR ({kind} = 'VARCHAR' AND regexp_full_match({value}, '-?[0-9]+')) "
+        f"THEN TRY_CAST({value} AS BIGINT) END"
+    )
+
+
+def duck_string(doc: str, path: str) -> str:
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
+
+
+def duck_object_or_first(doc: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') = 'OBJECT' THEN json_extract({doc}, '{path}') "
+        f"WHEN json_type({doc}, '{path}') = 'ARRAY' AND json_type({doc}, '{path}[0]') = 'OBJECT' "
+        f"THEN json_extract({doc}, '{path}[0]') END"
+    )
+
+
+def duck_string_or_array(doc: str, path: str) -> str:
+    return (
+        f"CASE WHEN json_type({doc}, '{path}') = 'ARRAY' THEN json_extract_string({doc}, '{path}[*]') "
+        f"WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN [json_extract_string({doc}, '{path}')] "
+        f"ELSE []::VARCHAR[] END"
+    )
+
+
+def duck_time(person: str) -> str:
+    secs = duck_long(person, "$.time_sec")
+    date = duck_string(person, "$.date")
+    return (
+        f"CASE WHEN ({secs}) >= 0 AND ({secs}) < 253402300800 THEN make_timestamp(({secs}) * 1000000) "
+        f"ELSE try_strptime(regexp_replace({date}, ' UTC$', ''), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def duck_documents(feed: str, view: str) -> str:
+    return f"""{view}_text AS (
+    SELECT msg_partition, msg_offset, value, TRY(decode(value)) AS t FROM {feed}
+), {view}_doc AS (
+    SELECT msg_partition, msg_offset, value,
+           CASE WHEN json_type(TRY_CAST(t AS JSON)) = 'OBJECT' THEN TRY_CAST(t AS JSON) END AS doc
+    FROM {view}_text
+)"""
+
+
+DECODED_COMMITS_SQL = (
+    duck_documents("commit_feed", "commit")
+    + f""", commit_persons AS (
+    SELECT msg_partition, msg_offset, doc,
+           {duck_object_or_first("doc", "$.author")} AS author,
+           coalesce({duck_object_or_first("doc", "$.committer")},
+                    {duck_object_or_first("doc", "$.commiter")}) AS committer
+    FROM commit_doc
+), decoded_commits AS (
+    SELECT msg_partition, msg_offset,
+           {duck_string("doc", "$.commit")} AS "commit",
+           {duck_string("doc", "$.tree")} AS tree,
+           CASE WHEN doc IS NOT NULL THEN {duck_string_or_array("doc", "$.parent")} END AS parents,
+           CASE WHEN doc IS NOT NULL THEN ({duck_string_or_array("doc", "$.repo_name")})[1] END AS repo_name,
+           CASE WHEN doc IS NOT NULL THEN {duck_string_or_array("doc", "$.repo_name")} END AS repo_names,
+           {duck_string("author", "$.name")} AS author_name,
+           {duck_string("author", "$.email")} AS author_email,
+           {duck_string("committer", "$.name")} AS committer_name,
+           {duck_time("author")} AS commit_ts,
+           TRY_CAST({duck_long("author", "$.tz_offset")} AS INTEGER) AS tz_offset,
+           {duck_string("doc", "$.subject")} AS subject,
+           {duck_string("doc", "$.message")} AS message,
+           doc IS NULL AS corrupt
+    FROM commit_persons
+), commit_rows AS (
+    SELECT * FROM decoded_commits WHERE repo_name IS NOT NULL
+)"""
+)
+
+DECODED_CONTENTS_SQL = (
+    duck_documents("content_feed", "content")
+    + f""", decoded_contents AS (
+    SELECT msg_partition, msg_offset,
+           {duck_string("doc", "$.id")} AS id,
+           {duck_string("doc", "$.sample_repo_name")} AS repo_name,
+           {duck_string("doc", "$.sample_ref")} AS ref,
+           {duck_string("doc", "$.sample_path")} AS path,
+           TRY_CAST({duck_long("doc", "$.sample_mode")} AS INTEGER) AS mode,
+           {duck_string("doc", "$.sample_symlink_target")} AS symlink_target,
+           {duck_string("doc", "$.content")} AS content,
+           CASE WHEN json_type(doc, '$.binary') = 'BOOLEAN' THEN json_extract(doc, '$.binary')::BOOLEAN END AS "binary",
+           {duck_long("doc", "$.size")} AS size,
+           {duck_long("doc", "$.copies")} AS copies,
+           doc IS NULL AS corrupt
+    FROM content_doc
+), content_rows AS (
+    SELECT * FROM decoded_contents WHERE repo_name IS NOT NULL
+)"""
+)
+
+DECODED_LANGUAGES_SQL = (
+    duck_documents("language_feed", "language")
+    + f""", decoded_languages AS (
+    SELECT msg_partition, msg_offset,
+           {duck_string("doc", "$.repo_name")} AS repo_name,
+           CASE WHEN json_type(doc, '$.language') = 'ARRAY' THEN
+               list_transform(
+                   CAST(json_extract(doc, '$.language') AS JSON[]),
+                   lambda e: struct_pack(
+                       name := {duck_string("e", "$.name")},
+                       bytes := {duck_long("e", "$.bytes")}
+                   )
+               ) END AS language,
+           doc IS NULL AS corrupt
+    FROM language_doc
+)"""
+)
+
+
+def duck_person_strings(person: str) -> str:
+    """SQL for a person as the producer's record of five strings."""
+    return f"""CASE WHEN {person} IS NOT NULL THEN struct_pack(
+        name := {duck_string(person, "$.name")},
+        email := {duck_string(person, "$.email")},
+        time_sec := CAST({duck_long(person, "$.time_sec")} AS VARCHAR),
+        tz_offset := CAST({duck_long(person, "$.tz_offset")} AS VARCHAR),
+        date := {duck_string(person, "$.date")}) END"""
+
+
+PAYLOAD_TEXT_SQL = """SELECT msg_partition, msg_offset, TRY(decode(value)) IS NOT NULL AS valid_utf8,
+       TRY(decode(value)) AS text FROM commit_feed"""
+
+DECODE_COMMIT_FEED_SQL = f"WITH {DECODED_COMMITS_SQL}\nSELECT * FROM decoded_commits"
+DECODE_CONTENT_FEED_SQL = f"WITH {DECODED_CONTENTS_SQL}\nSELECT * FROM decoded_contents"
+DECODE_LANGUAGE_FEED_SQL = f"WITH {DECODED_LANGUAGES_SQL}\nSELECT * FROM decoded_languages"
+
+COMMIT_PEOPLE_SQL = f"""WITH {DECODED_COMMITS_SQL}, roles AS (
+    SELECT msg_partition, msg_offset, 'author' AS role, {duck_string("doc", "$.commit")} AS "commit", author AS p
+    FROM commit_persons WHERE doc IS NOT NULL AND author IS NOT NULL
+    UNION ALL
+    SELECT msg_partition, msg_offset, 'committer', {duck_string("doc", "$.commit")}, committer
+    FROM commit_persons WHERE doc IS NOT NULL AND committer IS NOT NULL
+)
+SELECT msg_partition, msg_offset, role, "commit", {duck_string("p", "$.name")} AS name,
+       {duck_string("p", "$.email")} AS email, {duck_time("p")} AS ts,
+       TRY_CAST({duck_long("p", "$.tz_offset")} AS INTEGER) AS tz_offset
+FROM roles"""
+
+VALID_FEED_LINES_SQL = """SELECT TRY(decode(value)) AS value FROM commit_feed WHERE TRY(decode(value)) IS NOT NULL"""

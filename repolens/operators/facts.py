@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_CONTENTS_SQL, DECODED_LANGUAGES_SQL
 from repolens.plans.languages import language_facts
 
 COMMIT_FACT_COLUMNS = ["repo_name", "commit_number", "commit", "author_name", "commit_ts"]
@@ -44,3 +45,23 @@ def encode_json(df: DataFrame, *columns: str) -> DataFrame:
 
 
 FACT_BUILDERS = {"commit": commit_facts, "content": size_facts, "language": language_facts}
+
+
+# Reference SQL (DuckDB) for the facts above, over the captured topic tables.
+COMMIT_FACTS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, CAST(1 AS INTEGER) AS commit_number, "commit", author_name, commit_ts FROM decoded_commits"""
+
+SIZE_FACTS_SQL = f"""WITH {DECODED_CONTENTS_SQL}
+SELECT repo_name, size FROM decoded_contents"""
+
+LANGUAGE_FACTS_SQL = f"""WITH {DECODED_LANGUAGES_SQL}
+SELECT repo_name, CASE WHEN language IS NOT NULL THEN list_transform(language, lambda e: e.name) END AS languages
+FROM decoded_languages"""
+
+ENCODED_ANSWERS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT msg_partition, msg_offset,
+       CASE WHEN repo_name IS NULL THEN '{{"commit_number":1}}'
+            ELSE '{{"repo_name":' || to_json(repo_name) || ',"commit_number":1}}' END AS value
+FROM decoded_commits"""
+
+ENCODED_ANSWER_VALUES_SQL = f"""SELECT value FROM ({ENCODED_ANSWERS_SQL})"""

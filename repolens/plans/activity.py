@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.time import period_start, utc_date
-from repolens.operators.decode import commit_rows
+from repolens.operators.decode import DECODED_COMMITS_SQL, commit_rows
 from repolens.operators.relational import where_equals
 
 
@@ -108,3 +108,32 @@ def path_change_counts(commit_files: DataFrame) -> DataFrame:
         .groupBy("repo_name", "path")
         .agg(F.count_distinct("commit").alias("commits"))
     )
+
+
+# Reference SQL (DuckDB) for the queries above, over the captured tables.
+
+
+def _frequency_sql(unit: str) -> str:
+    return f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, date_trunc('{unit}', commit_ts) AS period_start, count(*) AS commits
+FROM commit_rows WHERE commit_ts IS NOT NULL GROUP BY ALL"""
+
+
+COMMIT_FREQUENCY_DAILY_SQL = _frequency_sql("day")
+COMMIT_FREQUENCY_WEEKLY_SQL = _frequency_sql("week")
+COMMIT_FREQUENCY_MONTHLY_SQL = _frequency_sql("month")
+
+FILE_AGE_SQL = f"""WITH {DECODED_COMMITS_SQL}, dated AS (
+    SELECT repo_name, "commit", commit_ts FROM commit_rows
+    WHERE commit_ts IS NOT NULL AND commit_ts <= TIMESTAMP '2025-01-01 00:00:00'
+), touched AS (
+    SELECT DISTINCT repo_name, "commit", path FROM commit_files
+    WHERE repo_name IS NOT NULL AND path IS NOT NULL
+)
+SELECT t.repo_name, t.path, min(d.commit_ts) AS first_ts, max(d.commit_ts) AS last_ts,
+       CAST(date_diff('day', CAST(min(d.commit_ts) AS DATE), DATE '2025-01-01') AS INTEGER) AS age_days
+FROM touched t JOIN dated d ON t.repo_name = d.repo_name AND t."commit" = d."commit"
+GROUP BY t.repo_name, t.path"""
+
+PATH_CHANGE_COUNTS_SQL = """SELECT repo_name, path, count(DISTINCT "commit") AS commits
+FROM commit_files WHERE repo_name IS NOT NULL AND path IS NOT NULL GROUP BY repo_name, path"""

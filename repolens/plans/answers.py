@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.text import join_names
+from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_CONTENTS_SQL
+from repolens.plans.languages import CHOSEN_LANGUAGES_SQL
 from repolens.plans.languages import repo_languages
 from repolens.plans.repository import commit_count, lines_of_code, most_commits, repo_size, top_contributor
 
@@ -304,3 +306,102 @@ def repo_exists(
     return joined.select("repo_name", *flags).withColumn(
         "found", F.col("in_commits") | F.col("in_sizes") | F.col("in_languages")
     )
+
+
+# Reference SQL (DuckDB) for the answers above, over the captured tables. The
+# per-repository views restate the queries of repolens.plans.repository and
+# repolens.plans.languages.
+_LINES = """CASE WHEN "binary" IS TRUE OR content IS NULL OR content = '' THEN 0
+     ELSE length(content) - length(replace(content, chr(10), '')) + CASE WHEN suffix(content, chr(10)) THEN 0 ELSE 1 END END"""
+
+_OVERVIEW_SQL = f"""{CHOSEN_LANGUAGES_SQL},
+{DECODED_COMMITS_SQL}, {DECODED_CONTENTS_SQL}, author_counts AS (
+    SELECT repo_name, author_name, count(*) AS commits FROM commit_rows GROUP BY repo_name, author_name
+), top AS (
+    SELECT repo_name, author_name AS top_author, commits AS top_author_commits FROM (
+        SELECT *, row_number() OVER (PARTITION BY repo_name ORDER BY commits DESC, author_name ASC NULLS LAST) AS r
+        FROM author_counts) WHERE r = 1
+), counts AS (
+    SELECT repo_name, count(*) AS commits FROM commit_rows GROUP BY repo_name
+), sizes AS (
+    SELECT repo_name, CAST(sum(size) AS BIGINT) AS total_bytes, CAST(sum({_LINES}) AS BIGINT) AS lines
+    FROM content_rows GROUP BY repo_name
+), names AS (
+    SELECT repo_name FROM chosen UNION SELECT repo_name FROM counts UNION SELECT repo_name FROM sizes
+), overview AS (
+    SELECT n.repo_name, c.languages, t.top_author, t.top_author_commits, k.commits, s.total_bytes, s.lines
+    FROM names n
+    LEFT JOIN chosen c USING (repo_name) LEFT JOIN top t USING (repo_name)
+    LEFT JOIN counts k USING (repo_name) LEFT JOIN sizes s USING (repo_name)
+), best AS (
+    SELECT repo_name AS top_repo FROM counts ORDER BY commits DESC, repo_name LIMIT 1
+)"""
+
+REPO_REPORT_SQL = f"""WITH {_OVERVIEW_SQL}
+SELECT repo_name, languages, top_author, top_author_commits, commits, total_bytes, lines FROM overview"""
+
+_ANSWERS = """SELECT r.request_id, r.route, r.reponame, o.languages, o.top_author, o.top_author_commits,
+       o.commits, o.total_bytes, o.lines, b.top_repo,
+       CASE WHEN r.route = '/repoWithMostCommits' THEN TRUE
+            WHEN r.reponame IS NULL THEN FALSE
+            WHEN r.route = '/codeLanguage' THEN o.languages IS NOT NULL
+            WHEN r.route IN ('/mostContributions', '/commitFrequency') THEN o.commits IS NOT NULL
+            WHEN r.route IN ('/repoSize', '/linesOfCode') THEN o.lines IS NOT NULL
+            ELSE FALSE END AS found
+FROM answer_requests r LEFT JOIN overview o ON r.reponame = o.repo_name LEFT JOIN best b ON TRUE"""
+
+_REPLY = """CASE WHEN route = '/repoWithMostCommits' THEN 'Repository with most commits is: ' || top_repo
+     WHEN reponame IS NULL THEN NULL
+     WHEN route = '/codeLanguage' THEN CASE WHEN found
+          THEN 'Code languages used in' || reponame || ': ' || array_to_string(list_filter(languages, lambda x: x IS NOT NULL), ', ')
+          ELSE 'Could not find a matching result for repository: ' || reponame END
+     WHEN route = '/mostContributions' THEN CASE WHEN found
+          THEN 'Most contributions to ' || reponame || ' are made by: ' || coalesce(top_author, 'None') || ' with ' || top_author_commits || ' commits'
+          ELSE 'No response found' END
+     WHEN route = '/commitFrequency' THEN CASE WHEN found
+          THEN 'The total commits for TIMEFRAME one ' || reponame || ' is: ' || commits ELSE 'No response found' END
+     WHEN route = '/repoSize' THEN CASE WHEN found
+          THEN 'Total bytes of ' || reponame || ' is: ' || coalesce(CAST(total_bytes AS VARCHAR), 'None') ELSE 'No response found' END
+     WHEN route = '/linesOfCode' THEN CASE WHEN found
+          THEN 'Total lines of code for ' || reponame || ' is: ' || lines ELSE 'No response found' END
+     END"""
+
+ANSWER_REQUEST_BATCH_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, route, reponame, found, {_REPLY} AS answer FROM answered"""
+
+CODE_LANGUAGE_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, reponame, found, CASE WHEN found THEN languages END AS languages, {_REPLY} AS answer
+FROM answered WHERE route = '/codeLanguage'"""
+
+MOST_CONTRIBUTIONS_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, reponame, found, CASE WHEN found THEN top_author END AS author_name,
+       CASE WHEN found THEN top_author_commits END AS commits, {_REPLY} AS answer
+FROM answered WHERE route = '/mostContributions'"""
+
+COMMIT_FREQUENCY_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, reponame, found, CASE WHEN found THEN commits END AS commits, {_REPLY} AS answer
+FROM answered WHERE route = '/commitFrequency'"""
+
+REPO_SIZE_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, reponame, found, CASE WHEN found THEN total_bytes END AS total_bytes, {_REPLY} AS answer
+FROM answered WHERE route = '/repoSize'"""
+
+LINES_OF_CODE_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS})
+SELECT request_id, reponame, found, CASE WHEN found THEN lines END AS lines, {_REPLY} AS answer
+FROM answered WHERE route = '/linesOfCode'"""
+
+REPO_WITH_MOST_COMMITS_ANSWER_SQL = f"""WITH {_OVERVIEW_SQL}, answered AS ({_ANSWERS}),
+best_count AS (SELECT max(commits) AS commits FROM counts)
+SELECT request_id, top_repo AS repo_name, (SELECT commits FROM best_count) AS commits, {_REPLY} AS answer
+FROM answered WHERE route = '/repoWithMostCommits'"""
+
+REPO_EXISTS_SQL = f"""WITH {DECODED_COMMITS_SQL}, {DECODED_CONTENTS_SQL}, {CHOSEN_LANGUAGES_SQL},
+wanted AS (SELECT DISTINCT reponame AS repo_name FROM answer_requests WHERE reponame IS NOT NULL),
+flags AS (
+    SELECT w.repo_name,
+           EXISTS (SELECT 1 FROM commit_rows c WHERE c.repo_name = w.repo_name) AS in_commits,
+           EXISTS (SELECT 1 FROM content_rows c WHERE c.repo_name = w.repo_name) AS in_sizes,
+           EXISTS (SELECT 1 FROM named l WHERE l.repo_name = w.repo_name) AS in_languages
+    FROM wanted w
+)
+SELECT repo_name, in_commits, in_sizes, in_languages, in_commits OR in_sizes OR in_languages AS found FROM flags"""

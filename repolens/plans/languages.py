@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.text import join_names
+from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_LANGUAGES_SQL
 from repolens.operators.relational import first_per_group, where_equals
 
 
@@ -134,3 +135,58 @@ def primary_languages(languages: DataFrame) -> DataFrame:
         F.struct((-F.col("bytes")).alias("b"), F.col("language").alias("l")),
         F.struct("language"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above, over the captured topic tables.
+# A name list ranks by length, then element by element with NULL below any
+# string; each element becomes (is present, text) so no NULL is compared.
+_LIST_RANK = """struct_pack(
+    n := len(coalesce(names, []::VARCHAR[])),
+    k := list_transform(coalesce(names, []::VARCHAR[]), lambda x: struct_pack(p := x IS NOT NULL, v := coalesce(x, '')))
+)"""
+
+CHOSEN_LANGUAGES_SQL = f"""{DECODED_LANGUAGES_SQL}, named AS (
+    SELECT msg_partition, msg_offset, repo_name, language,
+           CASE WHEN language IS NOT NULL THEN list_transform(language, lambda e: e.name) END AS names
+    FROM decoded_languages WHERE repo_name IS NOT NULL
+), chosen AS (
+    SELECT repo_name,
+           arg_max(coalesce(language, []), struct_pack(r := {_LIST_RANK}, p := -msg_partition, o := -msg_offset)) AS language,
+           arg_max(coalesce(names, []::VARCHAR[]), struct_pack(r := {_LIST_RANK}, p := -msg_partition, o := -msg_offset)) AS languages
+    FROM named GROUP BY repo_name
+), entries AS (
+    SELECT repo_name, e.name AS language, e.bytes AS bytes
+    FROM (SELECT repo_name, unnest(language) AS e FROM chosen)
+), per_language AS (
+    SELECT repo_name, language, CAST(sum(bytes) AS BIGINT) AS bytes FROM entries GROUP BY repo_name, language
+)"""
+
+REPO_LANGUAGES_SQL = f"""WITH {CHOSEN_LANGUAGES_SQL}
+SELECT repo_name, languages FROM chosen"""
+
+LANGUAGE_LIST_TEXT_SQL = f"""WITH {CHOSEN_LANGUAGES_SQL}
+SELECT repo_name, array_to_string(list_filter(languages, lambda x: x IS NOT NULL), ', ') AS language_text FROM chosen"""
+
+LANGUAGE_RECORD_LOOKUP_SQL = f"""WITH {DECODED_LANGUAGES_SQL}
+SELECT repo_name, language,
+       CASE WHEN language IS NOT NULL THEN list_transform(language, lambda e: e.name) END AS languages
+FROM decoded_languages WHERE repo_name IS NOT NULL"""
+
+LANGUAGE_TOTALS_SQL = f"""WITH {CHOSEN_LANGUAGES_SQL}
+SELECT language, count(*) AS repos, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM per_language WHERE language IS NOT NULL GROUP BY language"""
+
+REPO_LANGUAGE_SHARES_SQL = f"""WITH {CHOSEN_LANGUAGES_SQL}, totals AS (
+    SELECT repo_name, sum(bytes) AS record_bytes FROM entries GROUP BY repo_name
+)
+SELECT p.repo_name, p.language, p.bytes,
+       CASE WHEN t.record_bytes <> 0 THEN CAST(p.bytes AS DOUBLE) / CAST(t.record_bytes AS DOUBLE) END AS share
+FROM per_language p JOIN totals t USING (repo_name) WHERE p.language IS NOT NULL"""
+
+LANGUAGE_COMMIT_ACTIVITY_SQL = f"""WITH {CHOSEN_LANGUAGES_SQL}, {DECODED_COMMITS_SQL}, primary_language AS (
+    SELECT repo_name, arg_min(language, struct_pack(b := -bytes, l := language)) AS language
+    FROM per_language WHERE language IS NOT NULL AND bytes IS NOT NULL GROUP BY repo_name
+)
+SELECT p.language, date_trunc('month', c.commit_ts) AS period_start, count(*) AS commits
+FROM commit_rows c JOIN primary_language p USING (repo_name)
+WHERE c.commit_ts IS NOT NULL GROUP BY ALL"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.operators.decode import DECODED_COMMITS_SQL
 from repolens.operators.graph import connected_components, longest_root_distance
 from repolens.operators.relational import first_per_group
 
@@ -73,3 +74,12 @@ def commit_generation(commits: DataFrame) -> DataFrame:
     return firsts.join(generations, firsts["commit"] == generations["node"]).select(
         "commit", "repo_name", "generation"
     )
+
+
+# Reference SQL (DuckDB) for the fork overlap, over the captured topic tables.
+FORK_COMMIT_OVERLAP_SQL = f"""WITH {DECODED_COMMITS_SQL}, pairs AS (
+    SELECT repo_name, unnest(repo_names[2:]) AS fork_name, "commit"
+    FROM decoded_commits WHERE NOT corrupt AND "commit" IS NOT NULL AND repo_name IS NOT NULL
+)
+SELECT repo_name, fork_name, count(DISTINCT "commit") AS commits FROM pairs
+WHERE fork_name IS NOT NULL AND fork_name <> repo_name GROUP BY repo_name, fork_name"""

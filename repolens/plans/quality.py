@@ -61,3 +61,20 @@ def feed_replay_report(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .filter(F.col("msg_offset") > F.col("first_offset"))
         .select("feed", "msg_partition", "msg_offset", "first_offset")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the captured topic tables.
+_ALL_MESSAGES = """SELECT 'commit' AS feed, msg_partition, msg_offset, value FROM commit_feed
+    UNION ALL SELECT 'content', msg_partition, msg_offset, value FROM content_feed
+    UNION ALL SELECT 'language', msg_partition, msg_offset, value FROM language_feed"""
+
+BAD_MESSAGE_REPORT_SQL = f"""WITH messages AS ({_ALL_MESSAGES})
+SELECT feed, msg_partition, msg_offset, value AS raw FROM messages
+WHERE json_type(TRY_CAST(TRY(decode(value)) AS JSON)) IS DISTINCT FROM 'OBJECT'"""
+
+FEED_REPLAY_REPORT_SQL = f"""WITH messages AS ({_ALL_MESSAGES}), firsts AS (
+    SELECT feed, msg_partition, msg_offset, value,
+           min(msg_offset) OVER (PARTITION BY feed, msg_partition, value) AS first_offset
+    FROM messages WHERE value IS NOT NULL
+)
+SELECT feed, msg_partition, msg_offset, first_offset FROM firsts WHERE msg_offset > first_offset"""

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from repolens.functions.text import commit_summary, physical_lines
 from repolens.functions.time import utc_date
-from repolens.operators.decode import commit_rows, content_rows
+from repolens.operators.decode import (
+    DECODED_COMMITS_SQL,
+    DECODED_CONTENTS_SQL,
+    commit_rows,
+    content_rows,
+)
 from repolens.operators.relational import (
     first_per_group,
     name_order,
@@ -197,3 +202,82 @@ def commit_summaries(commits: DataFrame) -> DataFrame:
         "commit",
         commit_summary(F.col("commit"), F.col("message")).alias("summary"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above, over the captured topic tables.
+
+AUTHOR_COMMIT_COUNTS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, author_name, count(*) AS commits FROM commit_rows GROUP BY repo_name, author_name"""
+
+_RANKED_AUTHORS = f"""WITH {DECODED_COMMITS_SQL}, counts AS (
+    SELECT repo_name, author_name, count(*) AS commits FROM commit_rows GROUP BY repo_name, author_name
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY repo_name ORDER BY commits DESC, author_name ASC NULLS LAST) AS rank
+    FROM counts
+)"""
+
+TOP_CONTRIBUTOR_SQL = f"""{_RANKED_AUTHORS}
+SELECT repo_name, author_name, commits FROM ranked WHERE rank = 1"""
+
+TOP_CONTRIBUTORS_K_SQL = f"""{_RANKED_AUTHORS}
+SELECT repo_name, CAST(rank AS INTEGER) AS rank, author_name, commits FROM ranked WHERE rank <= 3"""
+
+COMMIT_COUNT_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, count(*) AS commits FROM commit_rows GROUP BY repo_name"""
+
+MOST_COMMITS_SQL = f"""WITH {DECODED_COMMITS_SQL}, counts AS (
+    SELECT repo_name, count(*) AS commits FROM commit_rows GROUP BY repo_name
+)
+SELECT CAST(row_number() OVER (ORDER BY commits DESC, repo_name) AS INTEGER) AS rank, repo_name, commits
+FROM counts ORDER BY commits DESC, repo_name LIMIT 1"""
+
+REPO_SIZE_SQL = f"""WITH {DECODED_CONTENTS_SQL}
+SELECT repo_name, CAST(sum(size) AS BIGINT) AS total_bytes FROM content_rows GROUP BY repo_name"""
+
+LARGEST_REPOS_SQL = f"""WITH {DECODED_CONTENTS_SQL}, sizes AS (
+    SELECT repo_name, CAST(sum(size) AS BIGINT) AS total_bytes FROM content_rows GROUP BY repo_name
+)
+SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, repo_name) AS INTEGER) AS rank, repo_name, total_bytes
+FROM sizes WHERE total_bytes IS NOT NULL ORDER BY total_bytes DESC, repo_name LIMIT 10"""
+
+_LINES = """CASE WHEN "binary" IS TRUE OR content IS NULL OR content = '' THEN 0
+     ELSE length(content) - length(replace(content, chr(10), '')) + CASE WHEN suffix(content, chr(10)) THEN 0 ELSE 1 END END"""
+
+LINES_OF_CODE_SQL = f"""WITH {DECODED_CONTENTS_SQL}
+SELECT repo_name, CAST(sum({_LINES}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name"""
+
+MOST_LINES_SQL = f"""WITH {DECODED_CONTENTS_SQL}, totals AS (
+    SELECT repo_name, CAST(sum({_LINES}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name
+)
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, repo_name) AS INTEGER) AS rank, repo_name, lines
+FROM totals ORDER BY lines DESC, repo_name LIMIT 1"""
+
+REPO_ACTIVITY_SPAN_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, min(commit_ts) AS first_ts, max(commit_ts) AS last_ts,
+       count(DISTINCT CAST(commit_ts AS DATE)) AS active_days
+FROM commit_rows GROUP BY repo_name"""
+
+CONTRIBUTORS_PER_REPO_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, count(DISTINCT author_name) AS authors FROM commit_rows GROUP BY repo_name"""
+
+DISTINCT_COMMIT_COUNT_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, count(*) AS commit_rows, count(DISTINCT "commit") AS distinct_commits
+FROM commit_rows GROUP BY repo_name"""
+
+AUTHOR_TOTALS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT author_name, count(*) AS commits, count(DISTINCT repo_name) AS repos
+FROM commit_rows WHERE author_name IS NOT NULL GROUP BY author_name"""
+
+COMMITS_BY_AUTHOR_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT msg_partition, msg_offset, "commit", repo_name, author_name, author_email, commit_ts, subject, message
+FROM decoded_commits WHERE NOT corrupt AND author_name = 'release-bot'"""
+
+REPO_COMMITS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT msg_partition, msg_offset, "commit", author_name, commit_ts
+FROM decoded_commits WHERE repo_name = 'orchardlabs/mainline'"""
+
+COMMIT_SUMMARIES_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT msg_partition, msg_offset, "commit",
+       'Commit: ' || coalesce("commit", '') || ', msg:''' ||
+       coalesce(regexp_replace(message, '^[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+|[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+$', '', 'g'), '') || '''' AS summary
+FROM decoded_commits WHERE NOT corrupt"""

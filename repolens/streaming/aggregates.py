@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.operators.decode import commit_rows
+from repolens.operators.decode import DECODED_COMMITS_SQL, commit_rows
 from repolens.plans.languages import repo_languages
 
 # Windows of seven days start on Mondays when offset four days from the epoch,
@@ -60,3 +60,13 @@ def merged_language_lists(language_facts: DataFrame) -> DataFrame:
     """The resolved language list per repository as a running merge: the rule
     is a maximum, so merging is order-free and re-merging a batch is a no-op."""
     return repo_languages(language_facts)
+
+
+# Reference SQL (DuckDB) for the first occurrences, over the captured topic table.
+FIRST_OCCURRENCES_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT "commit", arg_min(msg_partition, struct_pack(p := msg_partition, o := msg_offset)) AS msg_partition,
+       arg_min(msg_offset, struct_pack(p := msg_partition, o := msg_offset)) AS msg_offset,
+       arg_min(repo_name, struct_pack(p := msg_partition, o := msg_offset)) AS repo_name,
+       arg_min(author_name, struct_pack(p := msg_partition, o := msg_offset)) AS author_name,
+       arg_min(commit_ts, struct_pack(p := msg_partition, o := msg_offset)) AS commit_ts
+FROM decoded_commits WHERE NOT corrupt AND "commit" IS NOT NULL GROUP BY 1"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from repolens.operators.decode import commit_rows
+from repolens.operators.decode import DECODED_COMMITS_SQL, commit_rows
 from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
 from repolens.storage import has_entries
 
@@ -117,3 +117,15 @@ def run_late_commit_report(
 
     writer = commits.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
+
+
+# Reference SQL (DuckDB) for the late-commit report, over the captured topic table.
+LATE_COMMITS_SQL = f"""WITH {DECODED_COMMITS_SQL}, scanned AS (
+    SELECT msg_partition, msg_offset, repo_name, "commit", commit_ts,
+           max(commit_ts) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM commit_rows WHERE commit_ts IS NOT NULL
+)
+SELECT msg_partition, msg_offset, repo_name, "commit", commit_ts,
+       CAST(floor(date_diff('second', commit_ts, newest) / 86400) AS BIGINT) AS lag_days
+FROM scanned WHERE commit_ts < newest - INTERVAL 30 DAY"""

@@ -25,24 +25,41 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a batch input that arrives in fewer partitions than the session
+    has cores (a small file is one Parquet row group, read by one task) over
+    all of them, so parsing runs in parallel. Larger inputs already arrive in
+    many splits and are returned untouched, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The topic capture of ``name`` ('commit', 'content' or 'language'),
+    spread for parsing."""
+    return spread(load(spark, data_dir, FEEDS[name]))
+
+
 def feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The three topic captures, keyed by feed name ('commit', 'content', 'language')."""
-    return {feed: load(spark, data_dir, table) for feed, table in FEEDS.items()}
+    return {name: feed(spark, data_dir, name) for name in FEEDS}
 
 
 def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded commit messages."""
-    return decode.decode_commit_feed(load(spark, data_dir, "commit_feed"))
+    return decode.decode_commit_feed(feed(spark, data_dir, "commit"))
 
 
 def contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded file-content messages."""
-    return decode.decode_content_feed(load(spark, data_dir, "content_feed"))
+    return decode.decode_content_feed(feed(spark, data_dir, "content"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded language messages."""
-    return decode.decode_language_feed(load(spark, data_dir, "language_feed"))
+    return decode.decode_language_feed(feed(spark, data_dir, "language"))
 
 
 def language_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
