@@ -18,11 +18,15 @@ from repolens.storage import checkpoint_root
 MAX_ROUNDS = 200
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` with a reliable checkpoint in the session's shared
+    checkpoint folder, so later rounds read it back instead of recomputing it
+    and a lost executor never replays earlier rounds."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -62,14 +66,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     high-degree node costs partial aggregates, never one task holding all of
     its edges. Returns ``node, component``.
     """
-    current = _cut(
+    current = cut_lineage(
         edges.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
     for _ in range(MAX_ROUNDS):
-        nxt = _cut(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        nxt = cut_lineage(_small_star(_large_star(current)))
+        differs = nxt.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
+        )
+        changed = differs.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             break
@@ -112,30 +119,29 @@ def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             (F.coalesce(F.col("n"), F.lit(0)) != 1).alias("anchor"),
         )
     )
-    state = _cut(state)
+    # ``done`` tells whether ``ptr`` is an anchor, so convergence is a filter
+    # on the state itself rather than another join.
+    anchors_only = state.select(F.col("node").alias("t"), F.col("anchor").alias("done"))
+    state = cut_lineage(state.join(anchors_only, state["ptr"] == anchors_only["t"]).drop("t"))
     # Pointer jumping: follow ptr to the nearest anchor, summing distances.
     for _ in range(MAX_ROUNDS):
+        if state.filter(~F.col("done")).limit(1).count() == 0:
+            break
         target = state.select(
             F.col("node").alias("t"),
             F.col("ptr").alias("t_ptr"),
             F.col("dist").alias("t_dist"),
-            F.col("anchor").alias("t_anchor"),
+            F.col("done").alias("t_done"),
         )
-        jumped = state.join(target, state["ptr"] == target["t"]).select(
+        pending = state.filter(~F.col("done"))
+        jumped = pending.join(target, pending["ptr"] == target["t"]).select(
             "node",
-            F.when(F.col("t_anchor"), F.col("ptr")).otherwise(F.col("t_ptr")).alias("ptr"),
-            F.when(F.col("t_anchor"), F.col("dist"))
-            .otherwise(F.col("dist") + F.col("t_dist"))
-            .alias("dist"),
+            F.col("t_ptr").alias("ptr"),
+            (F.col("dist") + F.col("t_dist")).alias("dist"),
             "anchor",
+            F.col("t_done").alias("done"),
         )
-        state = _cut(jumped)
-        resolved = state.select("node", "anchor").withColumnRenamed("node", "t").withColumnRenamed(
-            "anchor", "t_anchor"
-        )
-        pending = state.join(resolved, state["ptr"] == resolved["t"]).filter(~F.col("t_anchor"))
-        if pending.limit(1).count() == 0:
-            break
+        state = cut_lineage(state.filter(F.col("done")).unionByName(jumped))
     else:
         raise RuntimeError("pointer jumping did not converge")
 
@@ -143,13 +149,13 @@ def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     reach = state.select(F.col("node").alias("parent"), F.col("ptr").alias("via"), "dist")
     anchors = state.filter(F.col("anchor")).select("node")
     merge_parents = parents.join(anchors, parents["child"] == anchors["node"], "left_semi")
-    anchor_edges = _cut(
+    anchor_edges = cut_lineage(
         merge_parents.join(reach, "parent").select(
             "child", "via", (F.col("dist") + 1).alias("w")
         )
     )
     roots = anchors.join(anchor_edges, anchors["node"] == anchor_edges["child"], "left_anti")
-    settled = _cut(roots.select("node", F.lit(1).cast("bigint").alias("generation")))
+    settled = cut_lineage(roots.select("node", F.lit(1).cast("bigint").alias("generation")))
     total_anchors = anchors.count()
     for _ in range(MAX_ROUNDS):
         if settled.count() == total_anchors:
@@ -163,7 +169,7 @@ def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         ready = candidates.filter(F.col("edges") == F.col("known")).select(
             F.col("child").alias("node"), "generation"
         )
-        settled = _cut(ready.unionByName(roots.select("node", F.lit(1).cast("bigint").alias("generation"))))
+        settled = cut_lineage(ready.unionByName(roots.select("node", F.lit(1).cast("bigint").alias("generation"))))
     else:
         raise RuntimeError("anchor relaxation did not converge")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolens.operators.decode import DECODED_COMMITS_SQL
-from repolens.operators.graph import connected_components, longest_root_distance
+from repolens.operators.graph import connected_components, cut_lineage, longest_root_distance
 from repolens.operators.relational import first_per_group
 
 
@@ -36,18 +36,14 @@ def fork_network(commits: DataFrame) -> DataFrame:
     """Repositories grouped into networks linked by shared commits: each
     repository with the smallest name of its network and the network's size.
     The links are reduced to distinct pairs before the component rounds."""
-    decoded = commits.filter(~F.col("corrupt"))
-    nodes = (
-        decoded.select(F.explode("repo_names").alias("node"))
-        .filter(F.col("node").isNotNull())
-        .distinct()
-    )
-    edges = (
-        decoded.filter(F.col("repo_name").isNotNull())
+    listed = cut_lineage(
+        commits.filter(~F.col("corrupt"))
         .select(F.col("repo_name").alias("a"), F.explode("repo_names").alias("b"))
-        .filter(F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .filter(F.col("b").isNotNull())
         .distinct()
     )
+    nodes = listed.select(F.col("b").alias("node")).distinct()
+    edges = listed.filter(F.col("a").isNotNull() & (F.col("a") != F.col("b")))
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("repos"))
     return labels.join(sizes, "component").select(
@@ -59,11 +55,13 @@ def commit_generation(commits: DataFrame) -> DataFrame:
     """Generation number of every distinct commit hash: 1 for a commit without a
     present parent, else 1 plus the largest generation of its present parents.
     Each hash takes its parents and repository from its first message."""
-    firsts = first_per_group(
-        commits.filter(~F.col("corrupt") & F.col("commit").isNotNull()),
-        ["commit"],
-        F.struct("msg_partition", "msg_offset"),
-        F.struct("repo_name", "parents"),
+    firsts = cut_lineage(
+        first_per_group(
+            commits.filter(~F.col("corrupt") & F.col("commit").isNotNull()),
+            ["commit"],
+            F.struct("msg_partition", "msg_offset"),
+            F.struct("repo_name", "parents"),
+        )
     )
     nodes = firsts.select(F.col("commit").alias("node"))
     listed = firsts.select(
