@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repolens import tables
 from repolens.operators import decode
 from repolens.operators.facts import encode_commit_fact
-from repolens.plans import activity, answers, approx, files, languages, network, quality, repository
+from repolens.plans import activity, answers, approx, files, languages, names, network, quality, repository
 
 DEFAULT_AUTHOR = "release-bot"
 DEFAULT_REPOSITORY = "orchardlabs/mainline"
@@ -269,3 +269,23 @@ def answer_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.language_fact_rows(spark, data_dir),
     )
 
+
+
+# Name hygiene -----------------------------------------------------------------
+
+
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.author_name_variants(tables.commits(spark, data_dir))
+
+
+def request_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.request_name_variants(
+        _requests(spark, data_dir),
+        tables.commits(spark, data_dir),
+        tables.contents(spark, data_dir),
+        tables.languages(spark, data_dir),
+    )
+
+
+def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.bot_commit_share(tables.commits(spark, data_dir))
