@@ -18,7 +18,17 @@ from repolens.functions.text import join_names
 from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_CONTENTS_SQL
 from repolens.plans.languages import CHOSEN_LANGUAGES_SQL
 from repolens.plans.languages import repo_languages
-from repolens.plans.repository import commit_count, lines_of_code, most_commits, repo_size, top_contributor
+from repolens.functions.text import physical_lines
+from repolens.operators.decode import content_rows
+from repolens.operators.relational import top_overall
+from repolens.plans.repository import (
+    author_commit_counts,
+    commit_count,
+    lines_of_code,
+    repo_size,
+    top_contributor,
+    top_contributor_of,
+)
 
 CODE_LANGUAGE = "/codeLanguage"
 MOST_CONTRIBUTIONS = "/mostContributions"
@@ -167,12 +177,19 @@ def top_repository(commits: DataFrame) -> DataFrame:
     """The single repository with the most commits, as a one-row table keyed by
     a constant so requests can be joined to it. Its size is bounded by the
     ``k = 1`` limit, so broadcasting it is safe."""
-    top = most_commits(commits, 1).select(
-        F.lit(1).alias("_one"),
-        F.col("repo_name").alias("top_repo"),
-        F.col("commits").alias("top_commits"),
+    return top_repository_of(commit_count(commits))
+
+
+def top_repository_of(counts: DataFrame) -> DataFrame:
+    """:func:`top_repository` from per-repository commit counts."""
+    best = top_overall(counts, [F.col("commits").desc(), F.col("repo_name").asc()], 1)
+    return F.broadcast(
+        best.select(
+            F.lit(1).alias("_one"),
+            F.col("repo_name").alias("top_repo"),
+            F.col("commits").alias("top_commits"),
+        )
     )
-    return F.broadcast(top)
 
 
 def repo_with_most_commits_answer(requests: DataFrame, commits: DataFrame) -> DataFrame:
@@ -186,39 +203,49 @@ def repo_with_most_commits_answer(requests: DataFrame, commits: DataFrame) -> Da
     )
 
 
-def repo_overview(commits: DataFrame, contents: DataFrame, language_facts: DataFrame) -> DataFrame:
-    """One row per repository found in commit rows, content rows or language
-    facts, with every per-repository answer side by side."""
-    return combine_overview(
-        repo_languages(language_facts),
-        top_contributor(commits),
-        commit_count(commits),
-        repo_size(contents),
-        lines_of_code(contents),
+def commit_side(commits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-repository commit counts and top contributors, both derived from one
+    (repository, author) aggregate so the commit feed is decoded once."""
+    authors = author_commit_counts(commits)
+    counts = authors.groupBy("repo_name").agg(F.sum("commits").cast("bigint").alias("commits"))
+    return counts, top_contributor_of(authors)
+
+
+def content_side(contents: DataFrame) -> DataFrame:
+    """Per-repository size and line totals in one aggregate over the contents."""
+    return (
+        content_rows(contents)
+        .groupBy("repo_name")
+        .agg(
+            F.sum("size").cast("bigint").alias("total_bytes"),
+            F.sum(physical_lines(F.col("content"), F.col("binary"))).cast("bigint").alias("lines"),
+        )
     )
 
 
-def combine_overview(
-    languages: DataFrame,
-    top: DataFrame,
-    counts: DataFrame,
-    sizes: DataFrame,
-    lines: DataFrame,
-) -> DataFrame:
-    """Full outer joins of one-row-per-repository answers on repo_name. Each
-    input is already aggregated by repository, so the joins move one row per
-    repository and reuse the inputs' hash partitioning on repo_name."""
-    top = top.select(
+def repo_overview(commits: DataFrame, contents: DataFrame, language_facts: DataFrame) -> DataFrame:
+    """One row per repository found in commit rows, content rows or language
+    facts, with every per-repository answer side by side."""
+    counts, top = commit_side(commits)
+    return combine_overview(repo_languages(language_facts), top, counts, content_side(contents))
+
+
+def combine_overview(languages: DataFrame, top: DataFrame, *per_repo: DataFrame) -> DataFrame:
+    """Full outer joins of one-row-per-repository answers on repo_name: the
+    language lists, the top contributor (repo_name, author_name, commits) and
+    any tables carrying commits, total_bytes and lines. Each input is already
+    aggregated by repository, so the joins move one row per repository."""
+    joined = languages.join(
+        top.select(
+            "repo_name",
+            F.col("author_name").alias("top_author"),
+            F.col("commits").alias("top_author_commits"),
+        ),
         "repo_name",
-        F.col("author_name").alias("top_author"),
-        F.col("commits").alias("top_author_commits"),
-    )
-    joined = (
-        languages.join(top, "repo_name", "full")
-        .join(counts, "repo_name", "full")
-        .join(sizes, "repo_name", "full")
-        .join(lines, "repo_name", "full")
+        "full",
     )
+    for frame in per_repo:
+        joined = joined.join(frame, "repo_name", "full")
     return joined.select(
         "repo_name",
         "languages",
@@ -239,8 +266,9 @@ def answer_request_batch(
     """Every request of every route answered as the service would reply; unknown
     routes get ``found = false`` and a NULL answer. Uses one join against the
     repository overview plus a one-row join for the most-commits route."""
-    overview = repo_overview(commits, contents, language_facts)
-    return answer_requests(requests, overview, top_repository(commits))
+    counts, top = commit_side(commits)
+    overview = combine_overview(repo_languages(language_facts), top, counts, content_side(contents))
+    return answer_requests(requests, overview, top_repository_of(counts))
 
 
 def answer_requests(requests: DataFrame, overview: DataFrame, top: DataFrame) -> DataFrame:

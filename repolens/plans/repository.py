@@ -49,9 +49,13 @@ def _author_rank_key():
 def top_contributor(commits: DataFrame, repo: str | None = None) -> DataFrame:
     """Each repository's author with the most commits (ties: smallest name,
     NULL last). Forks listed after the home repository get nothing."""
-    counts = author_commit_counts(where_equals(commits, "repo_name", repo))
+    return top_contributor_of(author_commit_counts(where_equals(commits, "repo_name", repo)))
+
+
+def top_contributor_of(author_counts: DataFrame) -> DataFrame:
+    """:func:`top_contributor` from (repo_name, author_name, commits) counts."""
     return first_per_group(
-        counts,
+        author_counts,
         ["repo_name"],
         _author_rank_key(),
         F.struct("author_name", "commits"),
