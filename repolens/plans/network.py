@@ -81,3 +81,38 @@ FORK_COMMIT_OVERLAP_SQL = f"""WITH {DECODED_COMMITS_SQL}, pairs AS (
 )
 SELECT repo_name, fork_name, count(DISTINCT "commit") AS commits FROM pairs
 WHERE fork_name IS NOT NULL AND fork_name <> repo_name GROUP BY repo_name, fork_name"""
+
+# Reference SQL (DuckDB) for fork networks and commit generations, by
+# recursive reachability and longest-path search over the same links.
+FORK_NETWORK_SQL = f"""WITH RECURSIVE {DECODED_COMMITS_SQL}, listed AS (
+    SELECT DISTINCT repo_name AS a, unnest(repo_names) AS b FROM decoded_commits WHERE NOT corrupt
+), nodes AS (
+    SELECT DISTINCT b AS node FROM listed WHERE b IS NOT NULL
+), links AS (
+    SELECT a, b FROM listed WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+    UNION SELECT b, a FROM listed WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b
+), reach(node, other) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT r.node, l.b FROM reach r JOIN links l ON l.a = r.other
+), networks AS (
+    SELECT node, min(other) AS network FROM reach GROUP BY node
+)
+SELECT node AS repo_name, network, count(*) OVER (PARTITION BY network) AS repos FROM networks"""
+
+COMMIT_GENERATION_SQL = f"""WITH RECURSIVE {DECODED_COMMITS_SQL}, firsts AS (
+    SELECT "commit", arg_min(repo_name, struct_pack(p := msg_partition, o := msg_offset)) AS repo_name,
+           arg_min(parents, struct_pack(p := msg_partition, o := msg_offset)) AS parents
+    FROM decoded_commits WHERE NOT corrupt AND "commit" IS NOT NULL GROUP BY "commit"
+), edges AS (
+    SELECT DISTINCT f."commit" AS child, p.parent
+    FROM (SELECT "commit", unnest(parents) AS parent FROM firsts) p
+    JOIN firsts f ON f."commit" = p."commit"
+    WHERE p.parent IN (SELECT "commit" FROM firsts)
+), depth(node, generation) AS (
+    SELECT "commit", 1 FROM firsts WHERE "commit" NOT IN (SELECT child FROM edges)
+    UNION
+    SELECT e.child, d.generation + 1 FROM depth d JOIN edges e ON e.parent = d.node
+)
+SELECT f."commit", f.repo_name, CAST(max(d.generation) AS BIGINT) AS generation
+FROM firsts f JOIN depth d ON d.node = f."commit" GROUP BY f."commit", f.repo_name"""
