@@ -238,3 +238,22 @@ def stream_request_answers(spark: SparkSession, data_dir: str, run: str | None =
     run_until_caught_up(land_table(replies, f"{run}/answers", f"{run}/checkpoints/answers"))
     return spark.read.parquet(f"{run}/answers")
 
+
+
+def bad_message_quarantine(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Runs the three feed jobs with a quarantine sink: facts keep landing for
+    every message while undecodable ones are copied to one quarantine table,
+    which is returned."""
+    run = run or run_folder(spark, "bad_message_quarantine")
+    started = []
+    for feed in tables.FEEDS:
+        layout = FeedRun(
+            table=f"{run}/{feed}_facts",
+            checkpoint=f"{run}/checkpoints/{feed}",
+            quarantine=f"{run}/quarantine/feed={feed}",
+        )
+        started += run_feed(spark, feed, feed_topic(data_dir, feed), layout)
+    run_until_caught_up(*started)
+    return spark.read.parquet(*[f"{run}/quarantine/feed={feed}" for feed in tables.FEEDS]).select(
+        "feed", "msg_partition", "msg_offset", "raw"
+    )

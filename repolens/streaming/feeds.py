@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repolens.functions.text import physical_lines
-from repolens.operators.decode import decode_commit_feed, decode_content_feed, decode_language_feed
+from repolens.operators.decode import (
+    decode_commit_feed,
+    decode_content_feed,
+    decode_language_feed,
+    is_decodable,
+)
 from repolens.operators.facts import FACT_BUILDERS, encode_commit_fact
 from repolens.schemas import FACT_SCHEMAS
 from repolens.sources.topics import (
@@ -65,6 +70,13 @@ def land_table(
     return apply_trigger(writer, trigger).start()
 
 
+def quarantined(feed: str, raw: DataFrame) -> DataFrame:
+    """The undecodable messages of a feed stream, as quarantine rows."""
+    return raw.filter(~is_decodable(F.col("value"))).select(
+        F.lit(feed).alias("feed"), "msg_partition", "msg_offset", F.col("value").alias("raw")
+    )
+
+
 @dataclass(frozen=True)
 class FeedRun:
     """Where one feed job keeps its outputs; all paths are on shared storage."""
@@ -73,6 +85,7 @@ class FeedRun:
     checkpoint: str
     answers: Topic | None = None
     lines_table: str | None = None
+    quarantine: str | None = None
 
     def sink_checkpoint(self, sink: str) -> str:
         return f"{self.checkpoint.rstrip('/')}/{sink}"
@@ -96,7 +109,9 @@ def run_feed(
 ) -> list[StreamingQuery]:
     """Starts the feed job of ``feed`` ('commit', 'content' or 'language'):
     facts land in ``run.table``; answer messages go to ``run.answers`` when
-    given; for contents, line counts land in ``run.lines_table`` when given.
+    given; for contents, line counts land in ``run.lines_table`` when given;
+    undecodable messages are copied, bytes unchanged, to ``run.quarantine``
+    when given, while their NULL facts keep the fact table one row per message.
     Returns the started queries (see
     :func:`repolens.sources.topics.run_until_caught_up`)."""
     raw = read_topic(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
@@ -107,6 +122,10 @@ def run_feed(
         queries.append(
             write_topic(answer_messages(feed, facts), run.answers, run.sink_checkpoint("answers"), trigger)
         )
+    if run.quarantine is not None:
+        queries.append(
+            land_table(quarantined(feed, raw), run.quarantine, run.sink_checkpoint("quarantine"), trigger)
+        )
     if feed == "content" and run.lines_table is not None:
         queries.append(
             land_table(line_facts(decoded), run.lines_table, run.sink_checkpoint("lines"), trigger)

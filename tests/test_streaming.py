@@ -145,3 +145,10 @@ def test_late_commits_chunked_scan_matches(spark, data_dir):
 def test_feed_jobs_land_one_fact_per_message(spark, data_dir):
     for job, feed in ((streams.commit_feed_job, "commit_feed"), (streams.content_feed_job, "content_feed"), (streams.language_feed_job, "language_feed")):
         assert job(spark, data_dir).count() == spark.read.parquet(f"{data_dir}/{feed}.parquet").count()
+
+
+def test_quarantine_equals_bad_message_report(spark, data_dir):
+    def bag(df):
+        return collections.Counter((r.feed, r.msg_partition, r.msg_offset, r.raw) for r in df.collect())
+
+    assert bag(streams.bad_message_quarantine(spark, data_dir)) == bag(batch.bad_message_report(spark, data_dir))
