@@ -38,12 +38,6 @@ def encode_commit_fact(repo_name: Column) -> Column:
     return F.to_json(F.struct(repo_name.alias("repo_name"), F.lit(1).alias("commit_number")))
 
 
-def encode_json(df: DataFrame, *columns: str) -> DataFrame:
-    """Packs ``columns`` into one compact JSON object per row in ``value``;
-    NULL fields are left out."""
-    return df.select(F.to_json(F.struct(*columns)).alias("value"))
-
-
 FACT_BUILDERS = {"commit": commit_facts, "content": size_facts, "language": language_facts}
 
 

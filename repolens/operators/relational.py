@@ -19,16 +19,6 @@ def where_equals(df: DataFrame, column: str, value: str | None) -> DataFrame:
     return df if value is None else df.filter(F.col(column) == F.lit(value))
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Rows per key, duplicates included (partial aggregation before the shuffle)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sum_by(df: DataFrame, value: str, keys: Sequence[str], name: str = "total") -> DataFrame:
-    """Sum of non-null ``value`` per key; NULL when every value of the key is NULL."""
-    return df.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(name))
-
-
 def top_per_group(
     df: DataFrame,
     group: Sequence[str],

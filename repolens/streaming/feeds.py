@@ -56,6 +56,22 @@ def decode_answer_messages(feed: str, messages: DataFrame) -> DataFrame:
     return parsed.select(*[F.col(f"f.{field.name}").alias(field.name) for field in schema.fields])
 
 
+def land_answers(
+    spark: SparkSession,
+    feed: str,
+    answers: Topic,
+    table: str,
+    checkpoint: str,
+    trigger: str | None = "availableNow",
+) -> StreamingQuery:
+    """The landing half of a two-hop feed: reads fact messages from an answer
+    topic and appends them to a Parquet table. Commit answer messages carry
+    only the repository and the marker, so the other commit fact columns land
+    as NULL."""
+    messages = read_topic(spark, answers, stream=True)
+    return land_table(decode_answer_messages(feed, messages), table, checkpoint, trigger)
+
+
 def land_table(
     facts: DataFrame, table: str, checkpoint: str, trigger: str | None = "availableNow"
 ) -> StreamingQuery:

@@ -18,7 +18,7 @@ from repolens.operators.facts import commit_facts
 from repolens.sources.topics import Topic, read_topic, run_until_caught_up
 from repolens.streaming.changelog import current_rows, run_keyed_updates
 from repolens.plans.repository import commit_count
-from repolens.streaming.feeds import FeedRun, run_feed
+from repolens.streaming.feeds import FeedRun, land_answers, run_feed
 from repolens.streaming.lateness import late_commits
 
 import brute as B
@@ -152,3 +152,12 @@ def test_quarantine_equals_bad_message_report(spark, data_dir):
         return collections.Counter((r.feed, r.msg_partition, r.msg_offset, r.raw) for r in df.collect())
 
     assert bag(streams.bad_message_quarantine(spark, data_dir)) == bag(batch.bad_message_report(spark, data_dir))
+
+
+def test_two_hop_feed_lands_answer_messages(spark, small_dir, scratch):
+    run = os.path.join(scratch, f"two-hop-{uuid.uuid4().hex}")
+    topic = Topic.folder(f"{run}/answers")
+    source = Topic.folder(small_dir, file_filter="content_feed.parquet")
+    run_until_caught_up(*run_feed(spark, "content", source, FeedRun(f"{run}/facts", f"{run}/ck", answers=topic)))
+    run_until_caught_up(land_answers(spark, "content", topic, f"{run}/landed", f"{run}/ck-landed"))
+    assert _bag(spark.read.parquet(f"{run}/landed")) == _bag(spark.read.parquet(f"{run}/facts"))
