@@ -20,20 +20,33 @@ from repolens.plans import activity, answers, repository
 from repolens.plans.languages import language_facts, repo_languages
 from repolens.schemas import ANSWER_REQUEST, COMMIT_FACT, LANGUAGE_FACT, SIZE_FACT
 from repolens.sources.topics import Topic, read_topic, run_until_caught_up, write_topic
-from repolens.storage import run_folder
+from repolens.storage import is_directory, run_folder
 from repolens.streaming import aggregates
 from repolens.streaming.changelog import current_rows, run_keyed_updates
 from repolens.streaming.feeds import FeedRun, land_table, run_feed
 from repolens.streaming.lateness import run_late_commit_report
 
 
-def feed_topic(data_dir: str, feed: str) -> Topic:
-    """The captured topic of ``feed`` inside a data folder."""
+def feed_topic(spark: SparkSession, data_dir: str, feed: str) -> Topic:
+    """The captured topic of ``feed`` inside a data folder: the table's own
+    folder when it is one, else its single file picked out of the data folder."""
+    path = tables.table_path(data_dir, tables.FEEDS[feed])
+    if is_directory(spark, path):
+        return Topic.folder(path)
     return Topic.folder(data_dir, file_filter=f"{tables.FEEDS[feed]}.parquet")
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    """A table of the data folder read as a stream of its files."""
+    path = tables.table_path(data_dir, table)
+    reader = spark.readStream.schema(schema)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+
+
 def _stream(spark: SparkSession, data_dir: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_topic(spark, feed_topic(data_dir, feed), stream=True, max_files_per_trigger=max_files_per_trigger)
+    return read_topic(spark, feed_topic(spark, data_dir, feed), stream=True, max_files_per_trigger=max_files_per_trigger)
 
 
 def _feed_job(spark: SparkSession, data_dir: str, feed: str, run: str | None) -> DataFrame:
@@ -43,7 +56,7 @@ def _feed_job(spark: SparkSession, data_dir: str, feed: str, run: str | None) ->
         checkpoint=f"{run}/checkpoint",
         answers=Topic.folder(f"{run}/answers"),
     )
-    run_until_caught_up(*run_feed(spark, feed, feed_topic(data_dir, feed), layout))
+    run_until_caught_up(*run_feed(spark, feed, feed_topic(spark, data_dir, feed), layout))
     return spark.read.parquet(layout.table)
 
 
@@ -208,7 +221,7 @@ def stream_request_answers(spark: SparkSession, data_dir: str, run: str | None =
     }
     started = []
     for feed, layout in layouts.items():
-        started += run_feed(spark, feed, feed_topic(data_dir, feed), layout)
+        started += run_feed(spark, feed, feed_topic(spark, data_dir, feed), layout)
     run_until_caught_up(*started)
 
     commit_facts = spark.read.parquet(layouts["commit"].table)
@@ -227,11 +240,7 @@ def stream_request_answers(spark: SparkSession, data_dir: str, run: str | None =
     # table instead of recomputing the aggregates.
     overview.write.parquet(f"{run}/overview")
     answers.top_repository(commit_facts).write.parquet(f"{run}/top")
-    requests = (
-        spark.readStream.schema(ANSWER_REQUEST)
-        .option("pathGlobFilter", "answer_requests.parquet")
-        .parquet(data_dir)
-    )
+    requests = table_stream(spark, data_dir, "answer_requests", ANSWER_REQUEST)
     replies = answers.answer_requests(
         requests, spark.read.parquet(f"{run}/overview"), spark.read.parquet(f"{run}/top")
     )
@@ -252,7 +261,7 @@ def bad_message_quarantine(spark: SparkSession, data_dir: str, run: str | None =
             checkpoint=f"{run}/checkpoints/{feed}",
             quarantine=f"{run}/quarantine/feed={feed}",
         )
-        started += run_feed(spark, feed, feed_topic(data_dir, feed), layout)
+        started += run_feed(spark, feed, feed_topic(spark, data_dir, feed), layout)
     run_until_caught_up(*started)
     return spark.read.parquet(*[f"{run}/quarantine/feed={feed}" for feed in tables.FEEDS]).select(
         "feed", "msg_partition", "msg_offset", "raw"

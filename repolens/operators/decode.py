@@ -59,6 +59,23 @@ def _parse(raw: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+# Decoded columns that queries filter on.
+_FILTERED = ("repo_name", "commit", "author_name", "commit_ts", "corrupt", "id", "size", "ts", "name")
+
+
+def _fenced(df: DataFrame) -> DataFrame:
+    """The decoded columns that queries filter on, each computed exactly once.
+    Filters on them (repo_name IS NOT NULL, commit_ts <= ...) would otherwise
+    be pushed below the projections that compute them, with the whole field
+    extraction inlined into the filter. Those columns pass an always-true test
+    of the partition id, which the optimizer treats as non-deterministic, so
+    the filters stay above."""
+    computed = F.spark_partition_id() >= 0
+    return df.select(
+        *[F.when(computed, F.col(c)).alias(c) if c in _FILTERED else F.col(c) for c in df.columns]
+    )
+
+
 def _person_fields(person: Column, prefix: str) -> list[Column]:
     """The raw fields of a person, as separate columns so that the time rule
     below reads each of them once."""
@@ -112,7 +129,7 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
         as_string(doc, "$.message").alias("message"),
         "corrupt",
     )
-    return fields.select(
+    decoded = fields.select(
         *_KEY,
         "commit",
         "tree",
@@ -128,6 +145,7 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
         "message",
         "corrupt",
     )
+    return _fenced(decoded)
 
 
 def commit_rows(commits: DataFrame) -> DataFrame:
@@ -159,14 +177,16 @@ def decode_commit_people(raw: DataFrame) -> DataFrame:
     fields = people.select(
         *_KEY, F.col("_x.role").alias("role"), "commit", *_person_fields(person, "p")
     )
-    return fields.select(
-        *_KEY,
-        "role",
-        "commit",
-        F.col("p_name").alias("name"),
-        F.col("p_email").alias("email"),
-        _person_time("p").alias("ts"),
-        F.col("_p_tz").alias("tz_offset"),
+    return _fenced(
+        fields.select(
+            *_KEY,
+            "role",
+            "commit",
+            F.col("p_name").alias("name"),
+            F.col("p_email").alias("email"),
+            _person_time("p").alias("ts"),
+            F.col("_p_tz").alias("tz_offset"),
+        )
     )
 
 
@@ -177,7 +197,7 @@ def decode_content_feed(raw: DataFrame) -> DataFrame:
     else is NULL, and sizes beyond 32 bits survive. ``content`` is kept
     byte-exact."""
     doc = F.col("_doc")
-    return _parse(raw, _KEY).select(
+    decoded = _parse(raw, _KEY).select(
         *_KEY,
         as_string(doc, "$.id").alias("id"),
         as_string(doc, "$.sample_repo_name").alias("repo_name"),
@@ -191,6 +211,7 @@ def decode_content_feed(raw: DataFrame) -> DataFrame:
         as_long(doc, "$.copies").alias("copies"),
         "corrupt",
     )
+    return _fenced(decoded)
 
 
 def content_rows(contents: DataFrame) -> DataFrame:
@@ -214,12 +235,13 @@ def decode_language_feed(raw: DataFrame) -> DataFrame:
     ``(name, bytes)`` in message order. A missing or null list is NULL, an empty
     list stays empty, repeated names are kept."""
     doc = F.col("_doc")
-    return _parse(raw, _KEY).select(
+    decoded = _parse(raw, _KEY).select(
         *_KEY,
         as_string(doc, "$.repo_name").alias("repo_name"),
         _language_entries(doc).alias("language"),
         "corrupt",
     )
+    return _fenced(decoded)
 
 
 def _avro_person(person) -> F.Column:

@@ -69,3 +69,9 @@ def has_entries(spark: SparkSession, path: str, ignore_hidden: bool = False) ->
             continue
         return True
     return False
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
