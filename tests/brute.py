@@ -1,5 +1,5 @@
 """Plain-Python versions of the queries, computed row by row from messages
-decoded by :mod:`reference_decode`. They are slow and obvious on purpose: the
+decoded by :mod:`plain_decode`. They are slow and obvious on purpose: the
 tests compare the Spark jobs against them on small tables."""
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ import datetime as dt
 import hashlib
 import json
 
-import reference_decode as R
+import plain_decode as R
 
 UTC = dt.timezone.utc
 

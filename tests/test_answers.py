@@ -7,7 +7,7 @@ import pytest
 from conftest import read_table
 
 import brute as B
-import reference_decode as R
+import plain_decode as R
 from repolens.jobs import batch
 
 

@@ -9,7 +9,7 @@ import pytest
 from conftest import read_table
 from pyspark.sql import functions as F
 
-import reference_decode as R
+import plain_decode as R
 from repolens.operators import decode
 from repolens.schemas import TOPIC_RECORD
 

@@ -22,7 +22,7 @@ from repolens.streaming.feeds import FeedRun, land_answers, run_feed
 from repolens.streaming.lateness import late_commits
 
 import brute as B
-import reference_decode as R
+import plain_decode as R
 from conftest import read_table
 
 
