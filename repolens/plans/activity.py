@@ -26,6 +26,26 @@ def _utc_literal(ts: dt.datetime | str) -> F.Column:
     return F.timestamp_seconds(F.lit(ts.timestamp()))
 
 
+# Partition column of landed commits (see repolens.tables.land_decoded).
+MONTH_PARTITION = "commit_month"
+
+
+def _as_utc(ts: dt.datetime | str) -> dt.datetime:
+    if isinstance(ts, str):
+        ts = dt.datetime.fromisoformat(ts)
+    return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts.astimezone(dt.timezone.utc)
+
+
+def _prune_months(rows: DataFrame, start, end) -> DataFrame:
+    """Adds the month range implied by [start, end) as a filter on the
+    ``commit_month`` partition column, so the scan skips other months."""
+    if start is not None:
+        rows = rows.filter(F.col(MONTH_PARTITION) >= F.lit(_as_utc(start).strftime("%Y-%m")))
+    if end is not None:
+        rows = rows.filter(F.col(MONTH_PARTITION) <= F.lit(_as_utc(end).strftime("%Y-%m")))
+    return rows
+
+
 def commit_frequency(
     commits: DataFrame,
     grain: str = "day",
@@ -43,6 +63,8 @@ def commit_frequency(
         rows = rows.filter(F.col("commit_ts") >= _utc_literal(start))
     if end is not None:
         rows = rows.filter(F.col("commit_ts") < _utc_literal(end))
+    if MONTH_PARTITION in commits.columns:
+        rows = _prune_months(rows, start, end)
     return rows.groupBy(
         "repo_name", period_start(F.col("commit_ts"), grain).alias("period_start")
     ).agg(F.count(F.lit(1)).alias("commits"))

@@ -9,7 +9,9 @@ the topic captures ``commit_feed``, ``content_feed`` and ``language_feed``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from repolens.functions.time import utc_month_start
 from repolens.operators import decode
 from repolens.plans.languages import language_facts
 
@@ -65,3 +67,34 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language facts (repository and name list) of every language message."""
     return language_facts(languages(spark, data_dir))
+
+
+DECODED = {"commit": "decoded_commits", "content": "decoded_contents", "language": "decoded_languages"}
+
+
+def land_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Decodes the three topic captures once and writes them as Parquet tables
+    under ``out_dir`` (``decoded_commits.parquet`` and so on), so that many
+    queries read narrow, typed columns with pruning and pushdown instead of
+    parsing JSON again. Commits are partitioned by the UTC month of their time
+    (undated ones under a NULL partition), which lets time-bounded questions
+    skip whole months; they are never partitioned by repository, which has
+    far too many values. Returns the written paths by feed."""
+    paths = {}
+    decoders = {"commit": commits, "content": contents, "language": languages}
+    for feed, decode_feed in decoders.items():
+        path = table_path(out_dir, DECODED[feed])
+        df = decode_feed(spark, data_dir)
+        writer = df.write.mode("overwrite")
+        if feed == "commit":
+            month = F.date_format(utc_month_start(F.col("commit_ts")), "yyyy-MM")
+            writer = df.withColumn("commit_month", month).write.mode("overwrite").partitionBy("commit_month")
+        writer.parquet(path)
+        paths[feed] = path
+    return paths
+
+
+def decoded(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """A decoded feed written by :func:`land_decoded`: the decoders' columns,
+    plus ``commit_month`` (``yyyy-MM``, the partition column) for commits."""
+    return spark.read.parquet(table_path(folder, DECODED[feed]))

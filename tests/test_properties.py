@@ -109,3 +109,19 @@ def test_random_feeds_match_plain_python(spark, values):
         for r in activity.commit_frequency(commits, "week").collect()
     }
     assert weeks == B.commit_frequency(expected, "week")
+
+
+def test_queries_on_landed_decoded_tables(spark, data_dir, scratch):
+    folder = f"{scratch}/decoded-{abs(hash(data_dir))}"
+    tables.land_decoded(spark, data_dir, folder)
+    landed = tables.decoded(spark, folder, "commit")
+    assert landed.columns == tables.commits(spark, data_dir).columns + ["commit_month"]
+    for query in (repository.top_contributor, repository.commit_count):
+        assert _rows(query(landed)) == _rows(query(tables.commits(spark, data_dir))), query.__name__
+    sizes = repository.repo_size(tables.decoded(spark, folder, "content"))
+    assert _rows(sizes) == _rows(repository.repo_size(tables.contents(spark, data_dir)))
+    bounded = activity.commit_frequency(landed, "month", start="2020-01-01T00:00:00+00:00", end="2020-07-01T00:00:00+00:00")
+    expected = activity.commit_frequency(tables.commits(spark, data_dir), "month", start="2020-01-01T00:00:00+00:00", end="2020-07-01T00:00:00+00:00")
+    assert _rows(bounded) == _rows(expected)
+    plan = bounded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(commit_month#" in plan and "2020-01" in plan
