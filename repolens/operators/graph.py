@@ -93,6 +93,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _jump(state: DataFrame) -> DataFrame:
+    """One pointer-jumping step: every node whose pointer has not reached an
+    anchor moves it to its target's pointer and adds the target's distance."""
+    target = state.select(
+        F.col("node").alias("t"),
+        F.col("ptr").alias("t_ptr"),
+        F.col("dist").alias("t_dist"),
+        F.col("done").alias("t_done"),
+    )
+    pending = state.filter(~F.col("done"))
+    jumped = pending.join(target, pending["ptr"] == target["t"]).select(
+        "node",
+        F.col("t_ptr").alias("ptr"),
+        (F.col("dist") + F.col("t_dist")).alias("dist"),
+        "anchor",
+        F.col("t_done").alias("done"),
+    )
+    return state.filter(F.col("done")).unionByName(jumped)
+
+
+def _relax(anchor_edges: DataFrame, settled: DataFrame, roots: DataFrame) -> DataFrame:
+    """One relaxation step over the anchor graph: an anchor is settled once
+    every anchor it reaches is, at the largest reached generation plus the
+    distance."""
+    known = settled.select(F.col("node").alias("via"), F.col("generation").alias("g"))
+    candidates = anchor_edges.join(known, "via", "left").groupBy("child").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count("g").alias("known"),
+        F.max(F.col("g") + F.col("w")).alias("generation"),
+    )
+    ready = candidates.filter(F.col("edges") == F.col("known")).select(
+        F.col("child").alias("node"), "generation"
+    )
+    return ready.unionByName(roots)
+
+
 def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each node of a DAG, 1 plus the longest path (in edges) to a node
     with no outgoing edge. ``nodes``: column ``node``; ``edges``: ``child``,
@@ -124,24 +160,11 @@ def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     anchors_only = state.select(F.col("node").alias("t"), F.col("anchor").alias("done"))
     state = cut_lineage(state.join(anchors_only, state["ptr"] == anchors_only["t"]).drop("t"))
     # Pointer jumping: follow ptr to the nearest anchor, summing distances.
+    # Two jumps run per checkpoint, each doubling how far pointers reach.
     for _ in range(MAX_ROUNDS):
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
-        target = state.select(
-            F.col("node").alias("t"),
-            F.col("ptr").alias("t_ptr"),
-            F.col("dist").alias("t_dist"),
-            F.col("done").alias("t_done"),
-        )
-        pending = state.filter(~F.col("done"))
-        jumped = pending.join(target, pending["ptr"] == target["t"]).select(
-            "node",
-            F.col("t_ptr").alias("ptr"),
-            (F.col("dist") + F.col("t_dist")).alias("dist"),
-            "anchor",
-            F.col("t_done").alias("done"),
-        )
-        state = cut_lineage(state.filter(F.col("done")).unionByName(jumped))
+        state = cut_lineage(_jump(_jump(state)))
     else:
         raise RuntimeError("pointer jumping did not converge")
 
@@ -157,19 +180,14 @@ def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     roots = anchors.join(anchor_edges, anchors["node"] == anchor_edges["child"], "left_anti")
     settled = cut_lineage(roots.select("node", F.lit(1).cast("bigint").alias("generation")))
     total_anchors = anchors.count()
+    root_rows = roots.select("node", F.lit(1).cast("bigint").alias("generation"))
+    # Two relaxation steps run per checkpoint.
     for _ in range(MAX_ROUNDS):
         if settled.count() == total_anchors:
             break
-        known = settled.select(F.col("node").alias("via"), F.col("generation").alias("g"))
-        candidates = anchor_edges.join(known, "via", "left").groupBy("child").agg(
-            F.count(F.lit(1)).alias("edges"),
-            F.count("g").alias("known"),
-            F.max(F.col("g") + F.col("w")).alias("generation"),
-        )
-        ready = candidates.filter(F.col("edges") == F.col("known")).select(
-            F.col("child").alias("node"), "generation"
+        settled = cut_lineage(
+            _relax(anchor_edges, _relax(anchor_edges, settled, root_rows), root_rows)
         )
-        settled = cut_lineage(ready.unionByName(roots.select("node", F.lit(1).cast("bigint").alias("generation"))))
     else:
         raise RuntimeError("anchor relaxation did not converge")
 
