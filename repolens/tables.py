@@ -32,8 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     has cores (a small file is one Parquet row group, read by one task) over
     all of them, so parsing runs in parallel. Larger inputs already arrive in
     many splits and are returned untouched, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
