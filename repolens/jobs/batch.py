@@ -69,82 +69,102 @@ def feed_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit rows per repository and author name."""
     return repository.author_commit_counts(tables.commits(spark, data_dir))
 
 
 def top_contributor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's author with the most commits."""
     return repository.top_contributor(tables.commits(spark, data_dir))
 
 
 def top_contributors_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each repository's k authors with the most commits, ranked."""
     return repository.top_contributors_k(tables.commits(spark, data_dir), k)
 
 
 def commit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time commit rows per repository."""
     return repository.commit_count(tables.commits(spark, data_dir))
 
 
 def most_commits(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k repositories with the most commits."""
     return repository.most_commits(tables.commits(spark, data_dir), k)
 
 
 def commits_by_author(spark: SparkSession, data_dir: str, name: str = DEFAULT_AUTHOR) -> DataFrame:
+    """Every decoded commit by one author, in any repository."""
     return repository.commits_by_author(tables.commits(spark, data_dir), name)
 
 
 def repo_commits(spark: SparkSession, data_dir: str, repo: str = DEFAULT_REPOSITORY) -> DataFrame:
+    """The commits whose home repository is the given one."""
     return repository.repo_commits(tables.commits(spark, data_dir), repo)
 
 
 def commit_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded commit labelled with its hash and trimmed message."""
     return repository.commit_summaries(tables.commits(spark, data_dir))
 
 
 def repo_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last commit time and active UTC days per repository."""
     return repository.repo_activity_span(tables.commits(spark, data_dir))
 
 
 def contributors_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct author names per repository."""
     return repository.contributors_per_repo(tables.commits(spark, data_dir))
 
 
 def distinct_commit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit rows next to distinct commit hashes per repository."""
     return repository.distinct_commit_count(tables.commits(spark, data_dir))
 
 
 def author_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit rows and repositories per author name."""
     return repository.author_totals(tables.commits(spark, data_dir))
 
 
 def commit_frequency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository and UTC day."""
     return activity.commit_frequency(tables.commits(spark, data_dir), "day")
 
 
 def commit_frequency_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository and Monday-based UTC week."""
     return activity.commit_frequency(tables.commits(spark, data_dir), "week")
 
 
 def commit_frequency_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository and UTC month."""
     return activity.commit_frequency(tables.commits(spark, data_dir), "month")
 
 
 def fork_commit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commits shared by each home repository and fork."""
     return network.fork_commit_overlap(tables.commits(spark, data_dir))
 
 
 def fork_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories grouped into networks linked by shared commits."""
     return network.fork_network(tables.commits(spark, data_dir))
 
 
 def commit_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation number of every distinct commit in the commit graph."""
     return network.commit_generation(tables.commits(spark, data_dir))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per repository (HyperLogLog++)."""
     return approx.approx_distinct_authors(tables.commits(spark, data_dir))
 
 
 def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with at least one percent of all commit rows."""
     return approx.approx_top_authors(tables.commits(spark, data_dir))
 
 
@@ -152,36 +172,44 @@ def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of recorded file sizes per repository."""
     return repository.repo_size(tables.contents(spark, data_dir))
 
 
 def largest_repos(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Repositories ranked by total recorded file size."""
     return repository.largest_repos(tables.contents(spark, data_dir), k)
 
 
 def lines_of_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Physical lines of code per repository."""
     return repository.lines_of_code(tables.contents(spark, data_dir))
 
 
 def most_lines(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k repositories with the most lines of code."""
     return repository.most_lines(tables.contents(spark, data_dir), k)
 
 
 def largest_files(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each repository's k largest distinct files."""
     return files.largest_files(tables.contents(spark, data_dir), k)
 
 
 def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile file size per repository."""
     return approx.approx_file_size_quantiles(tables.contents(spark, data_dir))
 
 
 def file_age(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """First and last dated commit of each file and its age in days."""
     return activity.file_age(
         tables.load(spark, data_dir, "commit_files"), tables.commits(spark, data_dir), as_of
     )
 
 
 def path_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct commits that touched each file of each repository."""
     return activity.path_change_counts(tables.load(spark, data_dir, "commit_files"))
 
 
@@ -189,26 +217,32 @@ def path_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One resolved language list per repository."""
     return languages.repo_languages(tables.language_fact_rows(spark, data_dir))
 
 
 def language_list_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's language list as comma-separated text."""
     return languages.language_list_text(tables.language_fact_rows(spark, data_dir))
 
 
 def language_record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw language record with its names."""
     return languages.language_record_lookup(tables.languages(spark, data_dir))
 
 
 def language_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories and bytes per language."""
     return languages.language_totals(tables.languages(spark, data_dir))
 
 
 def repo_language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and share of bytes per language within each repository."""
     return languages.repo_language_shares(tables.languages(spark, data_dir))
 
 
 def language_commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly commits per repository primary language."""
     primary = languages.primary_languages(tables.languages(spark, data_dir))
     return activity.language_commit_activity(tables.commits(spark, data_dir), primary)
 
@@ -217,6 +251,7 @@ def language_commit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview row per repository."""
     return answers.repo_overview(
         tables.commits(spark, data_dir),
         tables.contents(spark, data_dir),
@@ -225,6 +260,7 @@ def repo_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds know each requested repository name."""
     return answers.repo_exists(
         tables.load(spark, data_dir, "answer_requests"),
         tables.commits(spark, data_dir),
@@ -238,30 +274,37 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_language_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /codeLanguage requests."""
     return answers.code_language_answer(_requests(spark, data_dir), tables.language_fact_rows(spark, data_dir))
 
 
 def most_contributions_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /mostContributions requests."""
     return answers.most_contributions_answer(_requests(spark, data_dir), tables.commits(spark, data_dir))
 
 
 def commit_frequency_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /commitFrequency requests."""
     return answers.commit_frequency_answer(_requests(spark, data_dir), tables.commits(spark, data_dir))
 
 
 def repo_size_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /repoSize requests."""
     return answers.repo_size_answer(_requests(spark, data_dir), tables.contents(spark, data_dir))
 
 
 def lines_of_code_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /linesOfCode requests."""
     return answers.lines_of_code_answer(_requests(spark, data_dir), tables.contents(spark, data_dir))
 
 
 def repo_with_most_commits_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to /repoWithMostCommits requests."""
     return answers.repo_with_most_commits_answer(_requests(spark, data_dir), tables.commits(spark, data_dir))
 
 
 def answer_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request of every route answered in one job."""
     return answers.answer_request_batch(
         _requests(spark, data_dir),
         tables.commits(spark, data_dir),
@@ -275,10 +318,12 @@ def answer_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author names that differ only by case or padding."""
     return names.author_name_variants(tables.commits(spark, data_dir))
 
 
 def request_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested names that match a repository only after normalising."""
     return names.request_name_variants(
         _requests(spark, data_dir),
         tables.commits(spark, data_dir),
@@ -288,4 +333,5 @@ def request_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of commit rows by automation accounts per repository."""
     return names.bot_commit_share(tables.commits(spark, data_dir))
