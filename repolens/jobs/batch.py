@@ -335,3 +335,13 @@ def request_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of commit rows by automation accounts per repository."""
     return names.bot_commit_share(tables.commits(spark, data_dir))
+
+
+def weekly_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors per repository and Monday-based UTC week."""
+    return activity.weekly_active_authors(tables.commits(spark, data_dir))
+
+
+def signed_off_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of commit rows with a sign-off trailer per repository."""
+    return repository.signed_off_share(tables.commits(spark, data_dir))

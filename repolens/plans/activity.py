@@ -84,6 +84,15 @@ def language_commit_activity(commits: DataFrame, primary: DataFrame) -> DataFram
     )
 
 
+def weekly_active_authors(commits: DataFrame) -> DataFrame:
+    """Distinct non-null author names per repository and Monday-based UTC week
+    of dated commit rows: contributor activity next to commit frequency."""
+    dated = commit_rows(commits).filter(F.col("commit_ts").isNotNull() & F.col("author_name").isNotNull())
+    return dated.groupBy(
+        "repo_name", period_start(F.col("commit_ts"), "week").alias("period_start")
+    ).agg(F.count_distinct("author_name").alias("authors"))
+
+
 def file_age(
     commit_files: DataFrame,
     commits: DataFrame,
@@ -157,5 +166,9 @@ SELECT t.repo_name, t.path, min(d.commit_ts) AS first_ts, max(d.commit_ts) AS la
 FROM touched t JOIN dated d ON t.repo_name = d.repo_name AND t."commit" = d."commit"
 GROUP BY t.repo_name, t.path"""
 
+WEEKLY_ACTIVE_AUTHORS_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, date_trunc('week', commit_ts) AS period_start, count(DISTINCT author_name) AS authors
+FROM commit_rows WHERE commit_ts IS NOT NULL AND author_name IS NOT NULL GROUP BY ALL"""
+
 PATH_CHANGE_COUNTS_SQL = """SELECT repo_name, path, count(DISTINCT "commit") AS commits
 FROM commit_files WHERE repo_name IS NOT NULL AND path IS NOT NULL GROUP BY repo_name, path"""

@@ -198,6 +198,22 @@ def repo_commits(commits: DataFrame, repo: str) -> DataFrame:
     )
 
 
+# A sign-off trailer: a message line starting with this text.
+SIGN_OFF = "Signed-off-by: "
+
+
+def signed_off_share(commits: DataFrame) -> DataFrame:
+    """Per repository: commit rows, rows whose message has a line starting
+    with "Signed-off-by: ", and their share."""
+    signed = F.coalesce(F.col("message").rlike(rf"(^|\n){SIGN_OFF}"), F.lit(False))
+    return (
+        commit_rows(commits)
+        .groupBy("repo_name")
+        .agg(F.count(F.lit(1)).alias("commits"), F.count(F.when(signed, 1)).alias("signed_off"))
+        .withColumn("signed_off_share", (F.col("signed_off") / F.col("commits")).cast("double"))
+    )
+
+
 def commit_summaries(commits: DataFrame) -> DataFrame:
     """Every decoded commit labelled with its hash and trimmed message."""
     return commits.filter(~F.col("corrupt")).select(
@@ -285,3 +301,9 @@ SELECT msg_partition, msg_offset, "commit",
        'Commit: ' || coalesce("commit", '') || ', msg:''' ||
        coalesce(regexp_replace(message, '^[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+|[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+$', '', 'g'), '') || '''' AS summary
 FROM decoded_commits WHERE NOT corrupt"""
+
+SIGNED_OFF_SHARE_SQL = f"""WITH {DECODED_COMMITS_SQL}
+SELECT repo_name, count(*) AS commits,
+       count(*) FILTER (WHERE regexp_matches(message, '(^|\n){SIGN_OFF}')) AS signed_off,
+       CAST(signed_off AS DOUBLE) / count(*) AS signed_off_share
+FROM commit_rows GROUP BY repo_name"""
