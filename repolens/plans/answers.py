@@ -174,32 +174,30 @@ def lines_of_code_answer(requests: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def top_repository(commits: DataFrame) -> DataFrame:
-    """The single repository with the most commits, as a one-row table keyed by
-    a constant so requests can be joined to it. Its size is bounded by the
-    ``k = 1`` limit, so broadcasting it is safe."""
+    """The single repository with the most commits (ties by name) as a one-row
+    table (``top_repo``, ``top_commits``); no row when there are no commits."""
     return top_repository_of(commit_count(commits))
 
 
 def top_repository_of(counts: DataFrame) -> DataFrame:
     """:func:`top_repository` from per-repository commit counts."""
     best = top_overall(counts, [F.col("commits").desc(), F.col("repo_name").asc()], 1)
-    return F.broadcast(
-        best.select(
-            F.lit(1).alias("_one"),
-            F.col("repo_name").alias("top_repo"),
-            F.col("commits").alias("top_commits"),
-        )
-    )
+    return best.select(F.col("repo_name").alias("top_repo"), F.col("commits").alias("top_commits"))
+
+
+def _scalar_top(top: DataFrame) -> Column:
+    """The one-row top repository as a scalar subquery returning a struct:
+    computed once and read by every request row, without a join."""
+    return top.select(F.struct("top_repo", "top_commits")).scalar()
 
 
 def repo_with_most_commits_answer(requests: DataFrame, commits: DataFrame) -> DataFrame:
-    asked = _requests_for(requests, REPO_WITH_MOST_COMMITS).withColumn("_one", F.lit(1))
-    rows = asked.join(top_repository(commits), "_one", "left")
-    return rows.select(
+    best = _scalar_top(top_repository(commits))
+    return _requests_for(requests, REPO_WITH_MOST_COMMITS).select(
         "request_id",
-        F.col("top_repo").alias("repo_name"),
-        F.col("top_commits").alias("commits"),
-        most_commits_sentence(F.col("top_repo")).alias("answer"),
+        best.getField("top_repo").alias("repo_name"),
+        best.getField("top_commits").alias("commits"),
+        most_commits_sentence(best.getField("top_repo")).alias("answer"),
     )
 
 
@@ -276,9 +274,8 @@ def answer_requests(requests: DataFrame, overview: DataFrame, top: DataFrame) ->
     (see :func:`repo_overview`) and the one-row most-commits table."""
     keyed = overview.withColumnRenamed("repo_name", "_repo")
     joined = requests.join(keyed, requests["reponame"] == keyed["_repo"], "left").withColumn(
-        "_one", F.lit(1)
+        "top_repo", _scalar_top(top).getField("top_repo")
     )
-    joined = joined.join(top, "_one", "left")
     r, route = F.col("reponame"), F.col("route")
     in_commits = F.col("commits").isNotNull()
     in_contents = F.col("lines").isNotNull()
