@@ -24,14 +24,20 @@ WEEK_START_OFFSET = "4 days"
 def weekly_commits_with_lateness(commits: DataFrame, lateness: str = "30 days") -> DataFrame:
     """Commits per repository and Monday-based UTC week with an event-time
     watermark: a week's state is released, and later rows for it dropped, once
-    the newest commit time seen is more than ``lateness`` past the week's end."""
+    the newest commit time seen is more than ``lateness`` past the week's end.
+    A week that is already that old when its first rows arrive is counted
+    from those rows alone, which stays within the allowed lower bound."""
     dated = commit_rows(commits).filter(F.col("commit_ts").isNotNull())
+    # Grouping on a window of the watermarked column lets Spark evict a week's
+    # state once the watermark passes its end. Rows for an evicted week are
+    # dropped from the next micro-batch on (the late-row watermark trails the
+    # eviction watermark by one batch).
     weekly = (
         dated.withWatermark("commit_ts", lateness)
-        .groupBy("repo_name", F.window("commit_ts", WEEK, WEEK, WEEK_START_OFFSET).alias("w"))
+        .groupBy("repo_name", F.window("commit_ts", WEEK, WEEK, WEEK_START_OFFSET))
         .agg(F.count(F.lit(1)).alias("commits"))
     )
-    return weekly.select("repo_name", F.col("w.start").alias("period_start"), "commits")
+    return weekly.select("repo_name", F.col("window.start").alias("period_start"), "commits")
 
 
 def first_occurrences(commits: DataFrame) -> DataFrame:

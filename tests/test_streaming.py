@@ -161,3 +161,43 @@ def test_two_hop_feed_lands_answer_messages(spark, small_dir, scratch):
     run_until_caught_up(*run_feed(spark, "content", source, FeedRun(f"{run}/facts", f"{run}/ck", answers=topic)))
     run_until_caught_up(land_answers(spark, "content", topic, f"{run}/landed", f"{run}/ck-landed"))
     assert _bag(spark.read.parquet(f"{run}/landed")) == _bag(spark.read.parquet(f"{run}/facts"))
+
+
+def test_weekly_stream_drops_rows_behind_the_watermark(spark, scratch):
+    """Three micro-batches of invented commits: after the watermark has moved
+    past a week, a commit for that week is dropped, while one within the
+    allowance is kept."""
+    import datetime as dt
+    import json
+
+    from repolens.schemas import TOPIC_RECORD
+    from repolens.streaming import aggregates
+    from repolens.streaming.changelog import current_rows, run_keyed_updates
+
+    def message(commit, when):
+        secs = int(when.replace(tzinfo=dt.timezone.utc).timestamp())
+        doc = {"commit": commit, "repo_name": "acme/api", "author": {"name": "ana", "time_sec": secs}}
+        return json.dumps(doc).encode()
+
+    folder = os.path.join(scratch, f"weekly-{uuid.uuid4().hex}")
+    batches = [
+        [message("a", dt.datetime(2024, 1, 2)), message("b", dt.datetime(2024, 6, 4))],
+        [message("fresh", dt.datetime(2024, 5, 22))],
+        [message("late", dt.datetime(2024, 1, 3))],
+    ]
+    for i, values in enumerate(batches):
+        rows = [(i * 10 + j, 0, dt.datetime(2025, 2, 1), None, v) for j, v in enumerate(values)]
+        spark.createDataFrame(rows, TOPIC_RECORD).coalesce(1).write.parquet(os.path.join(folder, f"part={i}"))
+    topic_dir = os.path.join(scratch, f"weekly-topic-{uuid.uuid4().hex}")
+    os.makedirs(topic_dir)
+    for i in range(len(batches)):
+        sub = os.path.join(folder, f"part={i}")
+        name = next(n for n in os.listdir(sub) if n.startswith("part-"))
+        os.rename(os.path.join(sub, name), os.path.join(topic_dir, f"batch-{i}.parquet"))
+
+    stream = read_topic(spark, Topic.folder(topic_dir), stream=True, max_files_per_trigger=1)
+    updates = aggregates.weekly_commits_with_lateness(decode_commit_feed(stream))
+    run = os.path.join(scratch, f"weekly-run-{uuid.uuid4().hex}")
+    run_until_caught_up(run_keyed_updates(updates, f"{run}/table", f"{run}/ck"))
+    got = {r.period_start: r.commits for r in current_rows(spark, f"{run}/table", ["repo_name", "period_start"]).collect()}
+    assert got == {dt.datetime(2024, 1, 1): 1, dt.datetime(2024, 6, 3): 1, dt.datetime(2024, 5, 20): 1}
