@@ -201,3 +201,46 @@ def test_weekly_stream_drops_rows_behind_the_watermark(spark, scratch):
     run_until_caught_up(run_keyed_updates(updates, f"{run}/table", f"{run}/ck"))
     got = {r.period_start: r.commits for r in current_rows(spark, f"{run}/table", ["repo_name", "period_start"]).collect()}
     assert got == {dt.datetime(2024, 1, 1): 1, dt.datetime(2024, 6, 3): 1, dt.datetime(2024, 5, 20): 1}
+
+
+def test_late_commit_report_restart_carries_state(spark, small_dir, sliced_topic, scratch):
+    from repolens.streaming.lateness import run_late_commit_report
+
+    run = os.path.join(scratch, f"late-{uuid.uuid4().hex}")
+
+    def start(trigger):
+        stream = read_topic(spark, sliced_topic, stream=True, max_files_per_trigger=1)
+        return run_late_commit_report(decode_commit_feed(stream), f"{run}/report", f"{run}/state", f"{run}/ck", trigger=trigger)
+
+    _stop_after_first_batch([start("2 seconds")])
+    run_until_caught_up(start("availableNow"))
+    got = spark.read.parquet(f"{run}/report").drop("batch")
+    expected = late_commits(decode_commit_feed(spark.read.parquet(f"{small_dir}/commit_feed.parquet")))
+    assert _bag(got) == _bag(expected)
+
+
+def test_language_merge_ignores_a_repeated_batch(spark, small_dir, scratch):
+    import shutil
+
+    from repolens.plans.languages import language_facts, repo_languages
+    from repolens.operators.decode import decode_language_feed
+    from repolens.streaming.aggregates import merged_language_lists
+
+    topic_dir = os.path.join(scratch, f"languages-{uuid.uuid4().hex}")
+    os.makedirs(topic_dir)
+    source = os.path.join(small_dir, "language_feed.parquet")
+    shutil.copy(source, os.path.join(topic_dir, "batch-0.parquet"))
+    run = os.path.join(scratch, f"merge-{uuid.uuid4().hex}")
+
+    def merge():
+        stream = read_topic(spark, Topic.folder(topic_dir), stream=True)
+        updates = merged_language_lists(language_facts(decode_language_feed(stream)))
+        run_until_caught_up(run_keyed_updates(updates, f"{run}/table", f"{run}/ck"))
+        return _bag(current_rows(spark, f"{run}/table", ["repo_name"]))
+
+    once = merge()
+    # The same messages arrive again as a new file, as after a producer restart.
+    shutil.copy(source, os.path.join(topic_dir, "batch-1.parquet"))
+    assert merge() == once
+    expected = repo_languages(language_facts(decode_language_feed(spark.read.parquet(source))))
+    assert once == _bag(expected)
