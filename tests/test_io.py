@@ -120,3 +120,20 @@ def test_author_extract_appends(spark, small_dir, scratch):
     once = file_jobs.author_commit_extract(spark, small_dir, name="release-bot", folder=folder).count()
     twice = file_jobs.author_commit_extract(spark, small_dir, name="release-bot", folder=folder).count()
     assert twice == 2 * once
+
+
+def test_scan_parquet_reads_only_committed_files(spark, small_dir, scratch):
+    from repolens.streaming.feeds import FeedRun, run_feed
+
+    run = os.path.join(scratch, uuid.uuid4().hex)
+    source = Topic.folder(small_dir, file_filter="content_feed.parquet")
+    layout = FeedRun(table=f"{run}/table", checkpoint=f"{run}/ck")
+    run_until_caught_up(*run_feed(spark, "content", source, layout))
+    landed = files.scan_parquet(spark, layout.table).count()
+    # A file that no batch committed, as a failed or foreign writer leaves it.
+    spark.createDataFrame([("stray/repo", 1)], "repo_name string, size bigint").coalesce(1).write.parquet(f"{run}/stray")
+    stray = next(n for n in os.listdir(f"{run}/stray") if n.endswith(".parquet"))
+    os.replace(f"{run}/stray/{stray}", f"{layout.table}/part-99999-uncommitted.snappy.parquet")
+    table = files.scan_parquet(spark, layout.table)
+    assert table.count() == landed
+    assert table.filter(F.col("repo_name") == "stray/repo").count() == 0
