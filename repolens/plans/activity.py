@@ -103,8 +103,9 @@ def file_age(
     Only commits at or before ``as_of`` count; files naming unknown commits are
     ignored; duplicate file rows and replayed commits change nothing.
 
-    Both sides are reduced before the join: commits to one row per
-    (repository, hash), files to distinct (repository, hash, path)."""
+    Commits are reduced to one row per (repository, hash) before the join.
+    File rows are joined as they are: repeated rows cannot change a minimum or
+    a maximum, so deduplicating them would only add a shuffle."""
     limit = _utc_literal(as_of)
     dated = (
         commit_rows(commits)
@@ -112,10 +113,8 @@ def file_age(
         .groupBy("repo_name", "commit")
         .agg(F.min("commit_ts").alias("first_ts"), F.max("commit_ts").alias("last_ts"))
     )
-    touched = (
-        commit_files.filter(F.col("repo_name").isNotNull() & F.col("path").isNotNull())
-        .select("repo_name", "commit", "path")
-        .distinct()
+    touched = commit_files.filter(F.col("repo_name").isNotNull() & F.col("path").isNotNull()).select(
+        "repo_name", "commit", "path"
     )
     per_file = (
         touched.join(dated, ["repo_name", "commit"])
