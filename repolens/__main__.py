@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m repolens", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet datasets")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", help="output format for --out (parquet, json, ...)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

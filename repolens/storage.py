@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -75,3 +75,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Writes one micro-batch's rows to ``path`` exactly once. A batch that is
+    replayed after a failure finds the success marker of its earlier write and
+    is skipped; nothing already written is ever replaced or removed. Batches
+    are deterministic replays of the same offsets, so the skipped rows equal
+    the written ones."""
+    spark = df.sparkSession
+    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)

@@ -2,8 +2,9 @@
 
 A running aggregate in ``update`` mode emits, per micro-batch, only the keys
 whose values changed. :func:`append_changes` stores each micro-batch's rows in
-its own ``batch=<id>`` folder, overwriting that folder if the batch is ever
-replayed after a failure, so the table receives every batch exactly once.
+its own ``batch=<id>`` folder, written once: a batch replayed after a failure
+finds its finished folder and adds nothing, so the table receives every batch
+exactly once.
 :func:`current_rows` reads the table back with the latest row per key.
 
 This gives a keyed upsert target without a table format: writes touch only
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
-from repolens.storage import has_entries
+from repolens.storage import has_entries, write_batch_once
 
 BATCH_COLUMN = "batch"
 
@@ -32,7 +33,7 @@ def append_changes(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to its own folder."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+        write_batch_once(changes, batch_folder(table, batch_id))
 
     return write
 

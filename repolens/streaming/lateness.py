@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repolens.operators.decode import DECODED_COMMITS_SQL, commit_rows
 from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
-from repolens.storage import has_entries
+from repolens.storage import has_entries, write_batch_once
 
 CHUNK_SIZE = 1_000_000
 SECONDS_PER_DAY = 86400
@@ -93,9 +93,9 @@ def run_late_commit_report(
     trigger: str | None = "availableNow",
 ) -> StreamingQuery:
     """Streams the late-commit report of decoded commits into ``report``.
-    Each micro-batch writes its late rows and its per-partition maximum to
-    folders named after the batch, so a replayed batch overwrites its own
-    output and reads only the state of earlier batches."""
+    Each micro-batch writes its late rows and its per-partition maximum once,
+    to folders named after the batch, so a replayed batch adds nothing and
+    reads only the state of earlier batches."""
     spark = commits.sparkSession
     refuse_fresh_checkpoint(spark, report, checkpoint)
 
@@ -104,14 +104,14 @@ def run_late_commit_report(
         try:
             carry = _carry_before(batch.sparkSession, state, batch_id)
             late = late_commits(batch, lateness_days, carry)
-            late.write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+            write_batch_once(late, f"{report}/batch={batch_id}")
             maxima = (
                 commit_rows(batch)
                 .filter(F.col("commit_ts").isNotNull())
                 .groupBy("msg_partition")
                 .agg(F.max("commit_ts").alias("max_ts"))
             )
-            maxima.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+            write_batch_once(maxima, f"{state}/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -84,16 +84,17 @@ def land_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     parsing JSON again. Commits are partitioned by the UTC month of their time
     (undated ones under a NULL partition), which lets time-bounded questions
     skip whole months; they are never partitioned by repository, which has
-    far too many values. Returns the written paths by feed."""
+    far too many values. Existing tables are never replaced: writing into a
+    folder that already holds them fails. Returns the written paths by feed."""
     paths = {}
     decoders = {"commit": commits, "content": contents, "language": languages}
     for feed, decode_feed in decoders.items():
         path = table_path(out_dir, DECODED[feed])
         df = decode_feed(spark, data_dir)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if feed == "commit":
             month = F.date_format(utc_month_start(F.col("commit_ts")), "yyyy-MM")
-            writer = df.withColumn("commit_month", month).write.mode("overwrite").partitionBy("commit_month")
+            writer = df.withColumn("commit_month", month).write.mode("errorifexists").partitionBy("commit_month")
         writer.parquet(path)
         paths[feed] = path
     return paths

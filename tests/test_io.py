@@ -58,6 +58,7 @@ def test_scan_json_flags_broken_lines(spark, scratch):
 
 def test_append_json_twice_doubles_rows(spark, scratch):
     folder = os.path.join(scratch, uuid.uuid4().hex)
+    # Made-up rows, with a NULL in each column and non-ASCII text.
     rows = [("acme/api", "c1"), (None, "c2"), ("ünï/cødé", None)]
     df = spark.createDataFrame(rows, "repo_name string, commit string")
     files.append_json(df, folder)
@@ -105,6 +106,7 @@ def test_spool_picks_up_each_file_once(spark, scratch):
     incoming = os.path.join(base, "incoming")
     expected = collections.Counter()
     for number in range(3):
+        # Made-up feed lines, one empty, for three dropped files.
         lines = [f'{{"n":{number},"i":{i}}}' for i in range(5)] + [""]
         _write_lines(os.path.join(incoming, f"feed-{number:05d}.jsonl"), lines)
         expected.update((line, f"feed-{number:05d}.jsonl") for line in lines)
