@@ -244,3 +244,17 @@ def test_language_merge_ignores_a_repeated_batch(spark, small_dir, scratch):
     assert merge() == once
     expected = repo_languages(language_facts(decode_language_feed(spark.read.parquet(source))))
     assert once == _bag(expected)
+
+
+def test_replayed_batch_is_written_once(spark, scratch):
+    from repolens.streaming.changelog import append_changes
+
+    table = os.path.join(scratch, f"changes-{uuid.uuid4().hex}")
+    write = append_changes(table)
+    first = spark.createDataFrame([("acme/api", 3)], "repo_name string, commits bigint")
+    write(first, 0)
+    # The replay of batch 0 after a failure carries the same rows again.
+    write(first, 0)
+    write(spark.createDataFrame([("acme/api", 5)], "repo_name string, commits bigint"), 1)
+    assert spark.read.parquet(table).count() == 2
+    assert [tuple(r) for r in current_rows(spark, table, ["repo_name"]).collect()] == [("acme/api", 5)]
