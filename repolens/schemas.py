@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import types as T
 
 # One message as a topic consumer sees it; the layout of captured topic tables
@@ -83,3 +85,74 @@ COMMIT_FILE = T.StructType(
         T.StructField("path", T.StringType()),
     ]
 )
+
+# Decoded feed rows, one per topic message (see repolens.operators.decode).
+DECODED_COMMIT = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("commit", T.StringType()),
+        T.StructField("tree", T.StringType()),
+        T.StructField("parents", T.ArrayType(T.StringType())),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("repo_names", T.ArrayType(T.StringType())),
+        T.StructField("author_name", T.StringType()),
+        T.StructField("author_email", T.StringType()),
+        T.StructField("committer_name", T.StringType()),
+        T.StructField("commit_ts", T.TimestampType()),
+        T.StructField("tz_offset", T.IntegerType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("message", T.StringType()),
+        T.StructField("corrupt", T.BooleanType()),
+    ]
+)
+
+DECODED_CONTENT = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("ref", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("mode", T.IntegerType()),
+        T.StructField("symlink_target", T.StringType()),
+        T.StructField("content", T.StringType()),
+        T.StructField("binary", T.BooleanType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("copies", T.LongType()),
+        T.StructField("corrupt", T.BooleanType()),
+    ]
+)
+
+DECODED_LANGUAGE = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("language", T.ArrayType(LANGUAGE_ENTRY)),
+        T.StructField("corrupt", T.BooleanType()),
+    ]
+)
+
+
+def avro_schema_json(schema: T.StructType, name: str) -> str:
+    """An Avro record schema (JSON text) for a flat or nested Spark schema of
+    strings and arrays of strings, every field nullable."""
+
+    def avro_type(data_type: T.DataType, field: str):
+        if isinstance(data_type, T.StringType):
+            return "string"
+        if isinstance(data_type, T.ArrayType):
+            return {"type": "array", "items": ["string", "null"]}
+        if isinstance(data_type, T.StructType):
+            return {"type": "record", "name": field, "fields": fields(data_type)}
+        raise TypeError(f"no Avro mapping for {data_type}")
+
+    def fields(struct: T.StructType):
+        return [
+            {"name": f.name, "type": ["null", avro_type(f.dataType, f.name.capitalize())], "default": None}
+            for f in struct.fields
+        ]
+
+    return json.dumps({"type": "record", "name": name, "fields": fields(schema)})

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from repolens.functions.json import as_string, is_json_object_text
-from repolens.schemas import AVRO_COMMIT
+from repolens.schemas import AVRO_COMMIT, avro_schema_json
 from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
 
 LINE_SEPARATOR = "\n"
@@ -59,12 +59,13 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 
 def export_avro(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Writes records as Snappy-compressed Avro files with the explicit
-    commit record schema."""
+    """Writes records as Snappy-compressed Avro files, declaring the commit
+    record schema explicitly (people as records of five strings)."""
     (
         records.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in AVRO_COMMIT.fields])
         .write.mode(mode)
         .format(AVRO_FORMAT)
+        .option("avroSchema", avro_schema_json(AVRO_COMMIT, "Commit"))
         .option("compression", AVRO_COMPRESSION)
         .save(path)
     )

@@ -125,3 +125,17 @@ def test_decoding_parses_each_message_once(spark, small_dir):
     rows = decode.commit_rows(decode.decode_commit_feed(raw)).filter(F.col("commit_ts").isNotNull())
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_decoders_produce_the_declared_schemas(spark, small_dir):
+    from repolens.schemas import DECODED_COMMIT, DECODED_CONTENT, DECODED_LANGUAGE
+
+    for feed, decoder, schema in (
+        ("commit_feed", decode.decode_commit_feed, DECODED_COMMIT),
+        ("content_feed", decode.decode_content_feed, DECODED_CONTENT),
+        ("language_feed", decode.decode_language_feed, DECODED_LANGUAGE),
+    ):
+        got = decoder(spark.read.parquet(f"{small_dir}/{feed}.parquet")).schema
+        assert [(f.name, f.dataType.simpleString()) for f in got.fields] == [
+            (f.name, f.dataType.simpleString()) for f in schema.fields
+        ], feed
