@@ -27,6 +27,10 @@ from repolens.streaming.feeds import FeedRun, land_table, run_feed
 from repolens.streaming.lateness import run_late_commit_report
 
 
+# Running aggregates snapshot their change tables every this many batches.
+SNAPSHOT_EVERY = 50
+
+
 def feed_topic(spark: SparkSession, data_dir: str, feed: str) -> Topic:
     """The captured topic of ``feed`` inside a data folder: the table's own
     folder when it is one, else its single file picked out of the data folder."""
@@ -112,7 +116,11 @@ def _running(
     run: str | None,
 ) -> DataFrame:
     run = run or run_folder(spark, job)
-    run_until_caught_up(run_keyed_updates(updates, f"{run}/table", f"{run}/checkpoint"))
+    run_until_caught_up(
+        run_keyed_updates(
+            updates, f"{run}/table", f"{run}/checkpoint", keys=keys, compact_every=SNAPSHOT_EVERY
+        )
+    )
     return current_rows(spark, f"{run}/table", keys, schema)
 
 

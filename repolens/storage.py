@@ -71,6 +71,12 @@ def has_entries(spark: SparkSession, path: str, ignore_hidden: bool = False) ->
     return False
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``."""
+    fs, p = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     fs, p = _fs_path(spark, path)

@@ -258,3 +258,19 @@ def test_replayed_batch_is_written_once(spark, scratch):
     write(spark.createDataFrame([("acme/api", 5)], "repo_name string, commits bigint"), 1)
     assert spark.read.parquet(table).count() == 2
     assert [tuple(r) for r in current_rows(spark, table, ["repo_name"]).collect()] == [("acme/api", 5)]
+
+
+def test_change_table_snapshots(spark, small_dir, sliced_topic, scratch):
+    run = os.path.join(scratch, f"compact-{uuid.uuid4().hex}")
+    stream = read_topic(spark, sliced_topic, stream=True, max_files_per_trigger=1)
+    updates = commit_count(decode_commit_feed(stream))
+    query = run_keyed_updates(updates, f"{run}/table", f"{run}/ck", keys=["repo_name"], compact_every=2)
+    run_until_caught_up(query)
+    assert sorted(os.listdir(f"{run}/table_snapshots")) == ["upto=1", "upto=3"]
+    got = current_rows(spark, f"{run}/table", ["repo_name"])
+    assert _bag(got) == _bag(batch.commit_count(spark, small_dir))
+    # The state as of batch 1 is the count over the first two slices only.
+    first_two = spark.read.parquet(*[os.path.join(sliced_topic.path, f"slice-{i}.parquet") for i in (0, 1)])
+    assert _bag(current_rows(spark, f"{run}/table", ["repo_name"], upto=1)) == _bag(
+        commit_count(decode_commit_feed(first_two))
+    )
