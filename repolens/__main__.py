@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints and stream state")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -56,7 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.data_dir:
         parser.error("give a job name (see --list) and a data folder")
 
-    builder = SparkSession.builder.appName(f"repolens {args.job}")
+    builder = SparkSession.builder.appName(f"repolens {args.job}").config(
+        "spark.ui.enabled", "true" if args.ui else "false"
+    )
     if args.master:
         builder = builder.master(args.master)
     if args.checkpoint_dir:
