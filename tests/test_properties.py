@@ -125,3 +125,15 @@ def test_queries_on_landed_decoded_tables(spark, data_dir, scratch):
     assert _rows(bounded) == _rows(expected)
     plan = bounded._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(commit_month#" in plan and "2020-01" in plan
+
+
+def test_land_decoded_never_replaces_tables(spark, small_dir, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    folder = f"{scratch}/decoded-once-{abs(hash(small_dir))}"
+    tables.land_decoded(spark, small_dir, folder)
+    before = tables.decoded(spark, folder, "commit").count()
+    with pytest.raises(AnalysisException):
+        tables.land_decoded(spark, small_dir, folder)
+    assert tables.decoded(spark, folder, "commit").count() == before
