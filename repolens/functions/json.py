@@ -8,7 +8,7 @@ helpers return plain Columns and stay inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON whitespace as defined by RFC 8259: space, tab, line feed, carriage return.
@@ -17,7 +17,9 @@ JSON_WHITESPACE = " \t\n\r"
 # Largest epoch second that still falls in year 9999 is one below this bound.
 EPOCH_SECONDS_END = 253402300800
 
-_DIGITS = r"^-?[0-9]+$"
+_DIGITS = r"^-?[0-9]+\z"
+# Ends the array in which a message is parsed.
+_END = "end of message"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -27,17 +29,48 @@ def message_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _with_end(text: Column) -> Column:
+    """``text`` parsed as the first element of an array that a marker ends. More
+    text after the object gives more elements or no marker. Strings may have any
+    length."""
+    whole = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+    return F.from_json(whole, "array<variant>", {"maxStringLen": str(2**31 - 1)})
+
+
+def _one_object(text_opens: Column, parsed: Column) -> Column:
+    end = F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string")
+    return F.coalesce(text_opens & (F.size(parsed) == 2) & (end == _END), F.lit(False))
+
+
+def _opens(text: Column) -> Column:
+    return F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object, optionally wrapped in JSON
-    whitespace. A leading byte-order mark, JSON ``null``, arrays, scalars and
-    truncated or mangled text are all false; NULL text is false."""
-    stripped = F.trim(text, F.lit(JSON_WHITESPACE))
-    return F.coalesce(
-        stripped.startswith("{")
-        & stripped.endswith("}")
-        & F.try_parse_json(text).isNotNull(),
-        F.lit(False),
-    )
+    """True when ``text`` is exactly one JSON object, as :func:`with_json_object`
+    defines it; false for NULL."""
+    # exists() has the text parsed once for both tests.
+    return F.exists(F.array(_with_end(text)), lambda parsed: _one_object(_opens(text), parsed))
+
+
+def with_json_object(df: DataFrame, text: str, doc: str, corrupt: str) -> DataFrame:
+    """Replaces string column ``text`` by its parse: VARIANT column ``doc`` and
+    flag ``corrupt``. ``doc`` is NULL and ``corrupt`` true unless the text is
+    exactly one JSON object, optionally wrapped in JSON white space. So a leading
+    byte-order mark, JSON ``null``, arrays, scalars, truncated text and anything
+    after the object are corrupt; strings may have any length."""
+    keep = [c for c in df.columns if c != text]
+    value = F.col(text)
+    staged = df.select(*keep, _with_end(value).alias("_parsed"), _opens(value).alias("_opens"))
+    valid = _one_object(F.col("_opens"), F.col("_parsed"))
+    # Filters on decoded fields (repo_name IS NOT NULL, ...) would otherwise be
+    # pushed below this projection with the parse inlined, parsing every message
+    # once more per filter. Catalyst never pushes a filter through a
+    # non-deterministic projection, and the partition id counts as one, so an
+    # always-true test of it marks this projection as the boundary: each
+    # message is parsed exactly once.
+    parsed_once = valid & (F.spark_partition_id() >= 0)
+    return staged.select(*keep, F.when(parsed_once, F.get("_parsed", F.lit(0))).alias(doc), (~parsed_once).alias(corrupt))
 
 
 def sub(v: Column, path: str) -> Column:
@@ -80,11 +113,9 @@ def as_int(v: Column, path: str = "$") -> Column:
 
 
 def as_string_array(v: Column, path: str) -> Column:
-    """A JSON array at ``path`` as ARRAY<STRING>; NULL when it is not an array."""
-    return F.when(
-        kind(v, path).startswith("ARRAY"),
-        F.try_variant_get(v, path, "array<string>"),
-    )
+    """A JSON array at ``path`` as ARRAY<STRING>, with NULL for elements of another
+    type; NULL when it is not an array."""
+    return F.transform(F.try_variant_get(v, path, "array<variant>"), lambda element: as_string(element, "$"))
 
 
 def string_or_array(v: Column, path: str) -> Column:

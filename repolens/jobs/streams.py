@@ -20,7 +20,7 @@ from repolens.plans import activity, answers, repository
 from repolens.plans.languages import language_facts, repo_languages
 from repolens.schemas import ANSWER_REQUEST, COMMIT_FACT, LANGUAGE_FACT, SIZE_FACT
 from repolens.sources.topics import Topic, read_topic, run_until_caught_up, write_topic
-from repolens.storage import is_directory, run_folder
+from repolens.storage import is_directory, run_folder, write_once
 from repolens.streaming import aggregates
 from repolens.streaming.changelog import current_rows, run_keyed_updates
 from repolens.streaming.feeds import FeedRun, land_table, run_feed
@@ -246,12 +246,10 @@ def stream_request_answers(spark: SparkSession, data_dir: str, run: str | None =
     )
     # The static side is written once, so every micro-batch joins a small
     # table instead of recomputing the aggregates.
-    overview.write.parquet(f"{run}/overview")
-    answers.top_repository(commit_facts).write.parquet(f"{run}/top")
+    overview = write_once(overview, f"{run}/overview")
+    top = write_once(answers.top_repository(commit_facts), f"{run}/top")
     requests = table_stream(spark, data_dir, "answer_requests", ANSWER_REQUEST)
-    replies = answers.answer_requests(
-        requests, spark.read.parquet(f"{run}/overview"), spark.read.parquet(f"{run}/top")
-    )
+    replies = answers.answer_requests(requests, overview, top)
     run_until_caught_up(land_table(replies, f"{run}/answers", f"{run}/checkpoints/answers"))
     return spark.read.parquet(f"{run}/answers")
 

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.json import (
-    JSON_WHITESPACE,
     as_boolean,
     as_int,
     as_long,
@@ -29,6 +28,7 @@ from repolens.functions.json import (
     message_text,
     object_or_first,
     string_or_array,
+    with_json_object,
 )
 from repolens.schemas import AVRO_COMMIT
 
@@ -38,24 +38,8 @@ _KEY = ["msg_partition", "msg_offset"]
 def _parse(raw: DataFrame, keep: list[str]) -> DataFrame:
     """Parses each message once into a VARIANT ``_doc`` (NULL when invalid) and
     a ``corrupt`` flag, keeping the ``keep`` columns."""
-    text = message_text(F.col("value"))
-    stripped = F.trim(F.col("_text"), F.lit(JSON_WHITESPACE))
-    staged = raw.select(*keep, text.alias("_text")).select(
-        *keep,
-        F.try_parse_json("_text").alias("_doc"),
-        (stripped.startswith("{") & stripped.endswith("}")).alias("_object_shape"),
-    )
-    valid = F.col("_doc").isNotNull() & F.coalesce(F.col("_object_shape"), F.lit(False))
-    # Filters on decoded fields (repo_name IS NOT NULL, ...) would otherwise be
-    # pushed below this projection with the parse inlined, parsing every message
-    # once more per filter. Catalyst never pushes a filter through a
-    # non-deterministic projection, and the partition id counts as one, so an
-    # always-true test of it marks this projection as the boundary: each
-    # message is parsed exactly once.
-    parsed_once = valid & (F.spark_partition_id() >= 0)
-    return staged.select(
-        *keep, F.when(parsed_once, F.col("_doc")).alias("_doc"), (~parsed_once).alias("corrupt")
-    )
+    messages = raw.select(*keep, message_text(F.col("value")).alias("_text"))
+    return with_json_object(messages, "_text", "_doc", "corrupt")
 
 
 # Decoded columns that queries filter on.

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from repolens.storage import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises ``df`` with a reliable checkpoint in the session's shared
@@ -71,17 +69,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         nxt = cut_lineage(_small_star(_large_star(current)))
         differs = nxt.withColumn("_new", F.lit(True)).join(
             current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer"
         )
         changed = differs.filter(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # After convergence every component is a star around its smallest node.
     sym = _symmetric(current)
     labels = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
@@ -93,105 +88,82 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One pointer-jumping step: every node whose pointer has not reached an
-    anchor moves it to its target's pointer and adds the target's distance."""
-    target = state.select(
-        F.col("node").alias("t"),
-        F.col("ptr").alias("t_ptr"),
-        F.col("dist").alias("t_dist"),
-        F.col("done").alias("t_done"),
-    )
-    pending = state.filter(~F.col("done"))
-    jumped = pending.join(target, pending["ptr"] == target["t"]).select(
-        "node",
-        F.col("t_ptr").alias("ptr"),
-        (F.col("dist") + F.col("t_dist")).alias("dist"),
-        "anchor",
-        F.col("t_done").alias("done"),
+#: Stands for what all nodes without a parent lead to. No node has this name.
+_GROUND = "\0"
+
+
+def _collapse_chains(links: DataFrame) -> DataFrame:
+    """For each child of the weighted ``links`` (``child, parent, w``), the first
+    node with several parents, or the ground, that it leads to through nodes with
+    one parent: ``node, ptr, dist, single``. A node with several parents leads to
+    itself. Pointers double their reach in every step, so a chain of length L
+    takes log L of them."""
+    state = links.groupBy("child").agg(
+        F.count(F.lit(1)).alias("n"), F.first("parent").alias("only"), F.max("w").alias("w")
     )
-    return state.filter(F.col("done")).unionByName(jumped)
-
-
-def _relax(anchor_edges: DataFrame, settled: DataFrame, roots: DataFrame) -> DataFrame:
-    """One relaxation step over the anchor graph: an anchor is settled once
-    every anchor it reaches is, at the largest reached generation plus the
-    distance."""
-    known = settled.select(F.col("node").alias("via"), F.col("generation").alias("g"))
-    candidates = anchor_edges.join(known, "via", "left").groupBy("child").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count("g").alias("known"),
-        F.max(F.col("g") + F.col("w")).alias("generation"),
+    single = F.col("n") == 1
+    state = state.select(
+        F.col("child").alias("node"),
+        F.when(single, F.col("only")).otherwise(F.col("child")).alias("ptr"),
+        F.when(single, F.col("w")).otherwise(F.lit(0)).cast("bigint").alias("dist"),
+        single.alias("single"),
     )
-    ready = candidates.filter(F.col("edges") == F.col("known")).select(
-        F.col("child").alias("node"), "generation"
+    passed = state.filter("single").select(F.col("node").alias("ptr"), F.lit(True).alias("passes"))
+    state = cut_lineage(
+        state.join(passed, "ptr", "left").select("node", "ptr", "dist", "single", F.col("passes").isNull().alias("done"))
     )
-    return ready.unionByName(roots)
+    pending = state.filter("not done").count()
+    while pending:
+        target = state.filter("single").select(
+            F.col("node").alias("ptr"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"), F.col("done").alias("t_done")
+        )
+        jumped = state.filter("not done").join(target, "ptr").select(
+            "node", F.col("t_ptr").alias("ptr"), (F.col("dist") + F.col("t_dist")).alias("dist"), "single", F.col("t_done").alias("done")
+        )
+        state = cut_lineage(state.filter("done").unionByName(jumped))
+        before, pending = pending, state.filter("not done").count()
+        if pending == before:
+            raise ValueError("the graph has a cycle")
+    return state.drop("done")
 
 
 def longest_root_distance(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each node of a DAG, 1 plus the longest path (in edges) to a node
-    with no outgoing edge. ``nodes``: column ``node``; ``edges``: ``child``,
-    ``parent``, both present in ``nodes``.
-
-    Chains of single-parent nodes are collapsed by pointer jumping, which takes
-    O(log L) rounds for chains of length L. Only "anchors" (nodes with zero or
-    several parents) remain, and their values are settled by relaxation in as
-    many rounds as there are anchors on the longest path. Returns ``node,
-    generation``.
-    """
-    parents = edges.select("child", "parent").distinct()
-    degree = parents.groupBy("child").agg(
-        F.count(F.lit(1)).alias("n"), F.first("parent").alias("only")
-    )
-    state = (
-        nodes.select("node")
-        .distinct()
-        .join(degree, nodes["node"] == degree["child"], "left")
-        .select(
-            "node",
-            F.when(F.col("n") == 1, F.col("only")).otherwise(F.col("node")).alias("ptr"),
-            F.when(F.col("n") == 1, 1).otherwise(0).cast("bigint").alias("dist"),
-            (F.coalesce(F.col("n"), F.lit(0)) != 1).alias("anchor"),
+    with no outgoing edge. ``nodes``: column ``node`` (string); ``edges``:
+    ``child``, ``parent``, both present in ``nodes``. Returns ``node, generation``.
+
+    Only the longest of parallel links between two nodes counts, and a node with
+    one parent is its parent's distance plus a number. Each round therefore
+    merges parallel links and takes all single-parent nodes out of the graph.
+    That turns the nodes above into single-parent nodes in turn: a merged side
+    branch becomes a parallel link, and links to nodes that lead straight down
+    all meet at the ground. Later rounds see only what is left. A cycle raises
+    ValueError."""
+    parents = edges.select(F.col("child").alias("node"), "parent").distinct()
+    links = cut_lineage(
+        nodes.select("node").distinct().join(parents, "node", "left").select(
+            F.col("node").alias("child"), F.coalesce("parent", F.lit(_GROUND)).alias("parent"), F.lit(1).cast("bigint").alias("w")
         )
     )
-    # ``done`` tells whether ``ptr`` is an anchor, so convergence is a filter
-    # on the state itself rather than another join.
-    anchors_only = state.select(F.col("node").alias("t"), F.col("anchor").alias("done"))
-    state = cut_lineage(state.join(anchors_only, state["ptr"] == anchors_only["t"]).drop("t"))
-    # Pointer jumping: follow ptr to the nearest anchor, summing distances.
-    # Two jumps run per checkpoint, each doubling how far pointers reach.
-    for _ in range(MAX_ROUNDS):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
-            break
-        state = cut_lineage(_jump(_jump(state)))
-    else:
-        raise RuntimeError("pointer jumping did not converge")
-
-    # Anchor graph: an anchor with parents p reaches anchor(p) at dist(p) + 1.
-    reach = state.select(F.col("node").alias("parent"), F.col("ptr").alias("via"), "dist")
-    anchors = state.filter(F.col("anchor")).select("node")
-    merge_parents = parents.join(anchors, parents["child"] == anchors["node"], "left_semi")
-    anchor_edges = cut_lineage(
-        merge_parents.join(reach, "parent").select(
-            "child", "via", (F.col("dist") + 1).alias("w")
+    taken = []
+    while not links.isEmpty():
+        state = _collapse_chains(links)
+        out = state.filter("single").drop("single")
+        if out.isEmpty():
+            raise ValueError("the graph has a cycle")
+        taken.append(out)
+        left = state.filter("not single").select(F.col("node").alias("child"))
+        reach = state.select(F.col("node").alias("parent"), "ptr", "dist")
+        links = cut_lineage(
+            links.join(left, "child", "left_semi")
+            .join(reach, "parent", "left")
+            .select("child", F.coalesce("ptr", "parent").alias("parent"), (F.col("w") + F.coalesce("dist", F.lit(0))).alias("w"))
+            .groupBy("child", "parent")
+            .agg(F.max("w").alias("w"))
         )
-    )
-    roots = anchors.join(anchor_edges, anchors["node"] == anchor_edges["child"], "left_anti")
-    settled = cut_lineage(roots.select("node", F.lit(1).cast("bigint").alias("generation")))
-    total_anchors = anchors.count()
-    root_rows = roots.select("node", F.lit(1).cast("bigint").alias("generation"))
-    # Two relaxation steps run per checkpoint.
-    for _ in range(MAX_ROUNDS):
-        if settled.count() == total_anchors:
-            break
-        settled = cut_lineage(
-            _relax(anchor_edges, _relax(anchor_edges, settled, root_rows), root_rows)
-        )
-    else:
-        raise RuntimeError("anchor relaxation did not converge")
-
-    anchor_generation = settled.select(F.col("node").alias("ptr"), F.col("generation").alias("g"))
-    return state.join(anchor_generation, "ptr").select(
-        "node", (F.col("g") + F.col("dist")).alias("generation")
-    )
+    # Each node's pointer was taken out in a later round, so resolve backwards.
+    known = nodes.sparkSession.createDataFrame([(_GROUND, 0)], "ptr string, below long")
+    for out in reversed(taken):
+        found = out.join(known, "ptr").select(F.col("node").alias("ptr"), (F.col("dist") + F.col("below")).alias("below"))
+        known = cut_lineage(known.unionByName(found))
+    return known.filter(F.col("ptr") != _GROUND).select(F.col("ptr").alias("node"), F.col("below").alias("generation"))

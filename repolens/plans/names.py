@@ -24,7 +24,13 @@ def normal_author(name: Column) -> Column:
 
 
 def normal_repository(name: Column) -> Column:
-    return F.lower(strip_unicode_space(F.coalesce(F.try_url_decode(name), name)))
+    return F.lower(strip_unicode_space(name))
+
+
+def url_decoded(name: Column) -> Column:
+    """``name`` with its %XX escapes decoded and ``+`` kept; unchanged if an
+    escape is broken."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def author_name_variants(commits: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def request_name_variants(
         F.min("repo_name").alias("repo_name")
     )
     return (
-        unmatched.withColumn("normalized", normal_repository(F.col("reponame")))
+        unmatched.withColumn("normalized", normal_repository(url_decoded(F.col("reponame"))))
         .join(targets, "normalized")
         .select("reponame", "repo_name", "requests")
     )

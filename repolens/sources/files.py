@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from repolens.functions.json import as_string, is_json_object_text
+from repolens.functions.json import as_string, with_json_object
 from repolens.schemas import AVRO_COMMIT, avro_schema_json
 from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
 
@@ -35,8 +35,7 @@ def scan_json(spark: SparkSession, path: str, fields: Sequence[str] = ("commit",
     absent or not strings) and ``corrupt = false``; any other line is kept
     with ``corrupt = true`` and NULL fields instead of failing the read."""
     lines = scan_text(spark, path).filter(F.col("value") != "")
-    ok = is_json_object_text(F.col("value"))
-    parsed = lines.select(F.when(ok, F.try_parse_json("value")).alias("_doc"), (~ok).alias("corrupt"))
+    parsed = with_json_object(lines.select("value"), "value", "_doc", "corrupt")
     return parsed.select(*[as_string(F.col("_doc"), f"$.{f}").alias(f) for f in fields], "corrupt")
 
 

@@ -112,10 +112,10 @@ def as_messages(df: DataFrame) -> DataFrame:
 
 
 def refuse_fresh_checkpoint(spark: SparkSession, sink_path: str, checkpoint: str) -> None:
-    """Raises when ``checkpoint`` has never committed a batch but the sink
+    """Raises when ``checkpoint`` has never planned a batch but the sink
     folder already holds data: a new checkpoint would restart batch numbering
     and the sink's log would silently skip the first batches."""
-    fresh = not has_entries(spark, f"{checkpoint.rstrip('/')}/commits")
+    fresh = not has_entries(spark, f"{checkpoint.rstrip('/')}/offsets")
     if fresh and has_entries(spark, sink_path, ignore_hidden=False):
         raise RuntimeError(
             f"sink {sink_path} already holds data but checkpoint {checkpoint} is new; "

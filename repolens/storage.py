@@ -83,6 +83,18 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The rows of ``df`` as a table under ``path``, written unless an earlier
+    call finished it. Each attempt has its own folder, so what a stopped one
+    left behind is never read."""
+    spark = df.sparkSession
+    done = [n for n in sorted(list_names(spark, path)) if path_exists(spark, f"{path}/{n}/_SUCCESS")] if path_exists(spark, path) else []
+    if not done:
+        done = [uuid.uuid4().hex]
+        df.write.parquet(f"{path}/{done[0]}")
+    return spark.read.parquet(f"{path}/{done[0]}")
+
+
 def write_batch_once(df: DataFrame, path: str) -> None:
     """Writes one micro-batch's rows to ``path`` exactly once. A batch that is
     replayed after a failure finds the success marker of its earlier write and

@@ -124,7 +124,7 @@ def test_decoding_parses_each_message_once(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/commit_feed.parquet")
     rows = decode.commit_rows(decode.decode_commit_feed(raw)).filter(F.col("commit_ts").isNotNull())
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_decoders_produce_the_declared_schemas(spark, small_dir):
