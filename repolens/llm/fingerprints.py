@@ -9,9 +9,10 @@ fingerprint is thinned to the fraction when it meets one that was.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.llm.common import broadcast_if_small, materialise
 from repolens.llm.shingle_columns import with_shingles
 
 #: One hash in 2**FRACTION_BITS is kept, of texts with over FULL_SIZE distinct shingles.
@@ -69,8 +70,6 @@ def with_next_row(df: DataFrame, key: str, columns: list[str], width: int = 256)
     the next larger ``key`` (a unique integer), the first row following the
     last. Keys are taken in ranges of ``width``, so no task sees all rows; the
     first row of each range is also sent to the range before it."""
-    from pyspark.sql import Window
-
     ranges = df.select(F.floor(F.col(key) / width).alias("range"), F.col(key).alias("first"))
     firsts = ranges.groupBy("range").agg(F.min("first").alias("first")).withColumn("span", F.floor(F.col("range") / 2**16))
     spans = firsts.groupBy("span").agg(F.max("range").alias("last"))
@@ -82,7 +81,7 @@ def with_next_row(df: DataFrame, key: str, columns: list[str], width: int = 256)
     heads = firsts.join(spans, "span").select(F.col("first").alias(key), F.coalesce(before, "before_span").alias("_range"))
 
     rows = df.withColumn("_range", F.floor(F.col(key) / width)).withColumn("_copy", F.lit(False))
-    copies = df.join(heads, key).withColumn("_copy", F.lit(True))
+    copies = df.join(broadcast_if_small(materialise(heads)), key).withColumn("_copy", F.lit(True))
     follow = Window.partitionBy("_range").orderBy("_copy", key)
     both = rows.unionByName(copies)
     for column in columns:
