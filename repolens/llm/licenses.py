@@ -7,6 +7,9 @@ single hash join with the digests of known texts recognises a copy.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,21 +72,38 @@ LICENSE_TEXTS = {
 }
 
 
-def canonical(text: Column) -> Column:
+#: Stands on a line of its own for an empty line.
+EMPTY_LINE = "\f"
+#: What a line about copyright holds; found by a plain search before any pattern is tried.
+COPYRIGHT_SIGNS = ("copyright", "(c)", "©", "all rights reserved")
+
+
+def _canonical_lines(text: Column) -> Column:
     """Lower-case words without punctuation, copyright lines and differences of
-    spelling; null becomes ''."""
-    lines = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?im)^\W*(copyright|\(c\)|©|all rights reserved)\b?[^\n]*$", " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(lines), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    spelling, still in lines. Words and line ends have spaces around them. Empty
+    lines between others hold EMPTY_LINE."""
+    lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(EMPTY_LINE), F.lit(" "))
+    signed = reduce(or_, (F.contains(lower, F.lit(sign)) for sign in COPYRIGHT_SIGNS))
+    without = F.regexp_replace(lower, r"(?m)^[^\w\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", " - ")
+    lines = F.regexp_replace(F.when(signed, without).otherwise(lower), r"\n[ \t\r]*(?=\n)", f"\n{EMPTY_LINE}")
+    words = F.regexp_replace(lines, rf"[^\p{{L}}\p{{N}}\n{EMPTY_LINE}]+", " ")
+    words = F.concat(F.lit(" "), F.replace(words, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelling, form in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {form} "))
-    return F.trim(words)
+    return words
+
+
+def _digest(lines: Column) -> Column:
+    """The digest of canonical lines, however the words are divided into lines."""
+    # Never null, or a join would compute it a second time to filter out nulls.
+    return F.coalesce(F.sha2(F.trim(F.regexp_replace(lines, rf"[ \n{EMPTY_LINE}]+", " ")), 256), F.lit(""))
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] = LICENSE_TEXTS) -> DataFrame:
     """``digest, license`` for each known text."""
     rows = [(name, text) for name, known in texts.items() for text in known]
     frame = spark.createDataFrame(rows, "license string, text string")
-    return frame.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
+    return frame.select(_digest(_canonical_lines(F.col("text"))).alias("digest"), "license").distinct()
 
 
 def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -92,21 +112,29 @@ def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text:
 
     Returns a row for each place: ``doc_id``; ``part``, which is 'text',
     'paragraph' (text between empty lines) or 'line'; ``position``, the number
-    of that part from 1; ``license``; and ``digest``. ``known`` has ``digest,
+    of that part from 1 (every empty line begins a paragraph); ``license``; and
+    ``digest``. ``known`` has ``digest,
     license`` as :func:`known_licenses` gives them. A paragraph of one line
     counts as a line, and a text of one line only as a text. Null and wordless texts have no
     rows; other columns are ignored; repeated rows are reported each."""
-    lines, paragraphs = F.split(text, r"\r?\n"), F.split(text, r"\r?\n[ \t]*\r?\n")
 
     def parts(kind: str, pieces: Column) -> Column:
         return F.transform(pieces, lambda piece, i: F.struct(F.lit(kind).alias("part"), (i + 1).alias("position"), piece.alias("content")))
 
-    units = df.select(
-        F.col(doc_id).alias("doc_id"),
-        F.explode(F.concat(parts("text", F.array(text)), parts("paragraph", paragraphs), parts("line", lines))).alias("unit"),
-        (F.size(lines) > 1).alias("several_lines"),
-    ).select("doc_id", "unit.*", "several_lines")
-    # A part that is also the next larger one is reported once, as the larger.
-    units = units.filter("part = 'text' or several_lines and (part = 'line' or contains(content, '\n'))")
-    digests = units.select("doc_id", "part", "position", F.sha2(canonical(F.col("content")), 256).alias("digest"))
+    several_lines = F.contains("_lines", F.lit("\n"))
+    several_paragraphs = F.contains("_lines", F.lit(EMPTY_LINE))
+    none = F.array().cast("array<string>")
+    units = F.concat(
+        parts("text", F.array("_lines")),
+        parts("paragraph", F.when(several_paragraphs, F.split("_lines", EMPTY_LINE)).otherwise(none)),
+        parts("line", F.when(several_lines, F.split("_lines", "\n")).otherwise(none)),
+    )
+    # explode_outer, since explode() would filter by the array's size first and compute it twice.
+    found = (
+        df.select(F.col(doc_id).alias("doc_id"), _canonical_lines(F.col(text)).alias("_lines"))
+        .select("doc_id", F.explode_outer(units).alias("unit"))
+        .select("doc_id", "unit.*")
+        .filter("part != 'paragraph' or contains(btrim(content, ' \n'), '\n')")
+    )
+    digests = found.select("doc_id", "part", "position", _digest(F.col("content")).alias("digest"))
     return digests.join(broadcast_if_small(known), "digest").select("doc_id", "part", "position", "license", "digest")
