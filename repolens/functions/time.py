@@ -6,12 +6,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
 
+def utc_literal(ts: dt.datetime | str) -> Column:
+    """A timestamp literal read as UTC, whatever the session time zone."""
+    if isinstance(ts, str):
+        ts = dt.datetime.fromisoformat(ts)
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(ts.timestamp()))
+
+
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of the UTC date of ``ts``."""
     return F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY)

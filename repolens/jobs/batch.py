@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from repolens import tables
 from repolens.operators import decode
 from repolens.operators.facts import encode_commit_fact
-from repolens.plans import activity, answers, approx, files, languages, names, network, quality, repository
+from repolens.plans import activity, answers, approx, churn, files, languages, names, network, people, quality, repository
 
 DEFAULT_AUTHOR = "release-bot"
 DEFAULT_REPOSITORY = "orchardlabs/mainline"
 DEFAULT_AS_OF = "2025-01-01T00:00:00+00:00"
+DEFAULT_START = "2024-01-01T00:00:00+00:00"
+DEFAULT_END = DEFAULT_AS_OF
 
 
 # Decoding -------------------------------------------------------------------
@@ -345,3 +347,39 @@ def weekly_active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def signed_off_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of commit rows with a sign-off trailer per repository."""
     return repository.signed_off_share(tables.commits(spark, data_dir))
+
+
+# People and churn -------------------------------------------------------------
+
+
+def author_first_commit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's first and last dated commit per repository."""
+    return people.author_first_commit(tables.commits(spark, data_dir))
+
+
+def author_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's commits grouped into work sessions."""
+    return people.author_work_sessions(tables.commits(spark, data_dir))
+
+
+def commit_co_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits per repository and co-author named in messages, merges included."""
+    merges = decode.decode_commit_feed(tables.spread(tables.load(spark, data_dir, "merge_feed")))
+    return people.commit_co_authors(tables.commits(spark, data_dir).unionByName(merges))
+
+
+def code_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines added and deleted per file and author."""
+    return churn.code_churn(tables.load(spark, data_dir, "file_changes"), tables.commits(spark, data_dir))
+
+
+def bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest people who own more than half of a repository's files."""
+    return churn.bus_factor(code_churn(spark, data_dir))
+
+
+def file_churn_ranking(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, k: int = 10
+) -> DataFrame:
+    """Each repository's most frequently changed files in a time window."""
+    return churn.file_churn_ranking(tables.load(spark, data_dir, "commit_files"), tables.commits(spark, data_dir), start, end, k)

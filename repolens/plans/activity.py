@@ -12,20 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.functions.time import period_start, utc_date
+from repolens.functions.time import period_start, utc_date, utc_literal
 from repolens.operators.decode import DECODED_COMMITS_SQL, commit_rows
 from repolens.operators.relational import where_equals
 
 
-def _utc_literal(ts: dt.datetime | str) -> F.Column:
-    """A timestamp literal read as UTC, whatever the session time zone."""
-    if isinstance(ts, str):
-        ts = dt.datetime.fromisoformat(ts)
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_seconds(F.lit(ts.timestamp()))
-
-
 # Partition column of landed commits (see repolens.tables.land_decoded).
 MONTH_PARTITION = "commit_month"
 
@@ -60,9 +51,9 @@ def commit_frequency(
         F.col("commit_ts").isNotNull()
     )
     if start is not None:
-        rows = rows.filter(F.col("commit_ts") >= _utc_literal(start))
+        rows = rows.filter(F.col("commit_ts") >= utc_literal(start))
     if end is not None:
-        rows = rows.filter(F.col("commit_ts") < _utc_literal(end))
+        rows = rows.filter(F.col("commit_ts") < utc_literal(end))
     if MONTH_PARTITION in commits.columns:
         rows = _prune_months(rows, start, end)
     return rows.groupBy(
@@ -106,7 +97,7 @@ def file_age(
     Commits are reduced to one row per (repository, hash) before the join.
     File rows are joined as they are: repeated rows cannot change a minimum or
     a maximum, so deduplicating them would only add a shuffle."""
-    limit = _utc_literal(as_of)
+    limit = utc_literal(as_of)
     dated = (
         commit_rows(commits)
         .filter(F.col("commit_ts").isNotNull() & (F.col("commit_ts") <= limit))
