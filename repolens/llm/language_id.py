@@ -15,13 +15,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.common import map_texts
+from repolens.llm.common import broadcast_if_small, map_texts, materialise
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
-#: Labelled documents of each language that training uses at most.
+#: Different labelled texts of each language that training uses at most.
 SAMPLE = 1500
 UNKNOWN = "und"
 
@@ -120,15 +120,20 @@ def has_letter(text: str) -> Column:
 
 
 def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> ByteNetwork | None:
-    """A network trained on at most ``sample`` documents of each language, those
-    of smallest hash, with one window from each. Rows without a language or a
+    """A network trained on at most ``sample`` different texts of each language,
+    those of smallest hash, with one window from each. Rows without a language or a
     letter are left out; None if no row is left."""
     length = F.greatest(F.char_length(text) - WINDOW, F.lit(0))
     part = F.substring(F.col(text), (F.pmod(F.xxhash64(text), length + 1) + 1).cast("int"), F.lit(WINDOW))
     rows = labelled.filter(F.col(lang).isNotNull() & has_letter(text)).select(
         F.col(lang).alias("lang"), F.xxhash64(text, F.lit(1)).alias("order"), part.alias("part")
     )
-    ranked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part")))
+    # Hashes are spread evenly, so the smallest ones of a common language lie in a
+    # known share of their range. Only that share is sorted, and each text once.
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"))
+    place = F.col("order") / 2.0**64 + 0.5
+    low = rows.join(broadcast_if_small(materialise(texts)), "lang").filter(place * F.col("texts") <= 2 * sample).select(rows.columns).distinct()
+    ranked = low.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part")))
     chosen = ranked.filter(F.col("n") <= sample).select("lang", "part").orderBy("lang", "part").collect()
     if not chosen:
         return None
