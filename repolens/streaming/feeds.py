@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from repolens.functions.text import physical_lines
@@ -33,6 +34,8 @@ from repolens.sources.topics import (
     write_topic,
 )
 
+FORMER_COMMIT_NUMBER = "commitNumber"
+
 DECODERS = {
     "commit": decode_commit_feed,
     "content": decode_content_feed,
@@ -50,10 +53,19 @@ def answer_messages(feed: str, facts: DataFrame) -> DataFrame:
 
 def decode_answer_messages(feed: str, messages: DataFrame) -> DataFrame:
     """Fact rows read back from answer messages (fields absent from a message
-    are NULL); the landing side of a two-hop feed."""
+    are NULL); the landing side of a two-hop feed. Numbers may be quoted, and
+    commit numbers may have their former name ``commitNumber``."""
     schema = FACT_SCHEMAS[feed]
-    parsed = messages.select(F.from_json(F.col("value").cast("string"), schema).alias("f"))
-    return parsed.select(*[F.col(f"f.{field.name}").alias(field.name) for field in schema.fields])
+    numbers = {f.name for f in schema if isinstance(f.dataType, T.IntegralType)}
+    read = T.StructType([T.StructField(f.name, T.StringType() if f.name in numbers else f.dataType) for f in schema])
+    read = read.add(FORMER_COMMIT_NUMBER, T.StringType())
+    parsed = messages.select(F.from_json(F.col("value").cast("string"), read).alias("f"))
+
+    def field(name: str) -> Column:
+        value = F.col(f"f.{name}")
+        return F.coalesce(value, F.col(f"f.{FORMER_COMMIT_NUMBER}")) if name == "commit_number" else value
+
+    return parsed.select(*[field(f.name).try_cast(f.dataType).alias(f.name) if f.name in numbers else field(f.name) for f in schema])
 
 
 def land_answers(
