@@ -54,8 +54,9 @@ def document_token_ids(spark: SparkSession, data_dir: str, model: str | None = N
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Scores every document with a language model of nine tenths of them."""
-    return lattice_score.score_documents(load(spark, data_dir, "documents"), _part(10) == 0, model or default_model())
+    """Scores every document with language models of nine tenths of them, one for
+    each language among those."""
+    return lattice_score.score_documents(load(spark, data_dir, "documents"), _part(10) == 0, model or default_model(), label="lang")
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

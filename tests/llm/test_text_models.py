@@ -33,17 +33,42 @@ def test_lattice_sums_over_all_segmentations(model):
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    counts = np.arange(library.vocab_size(), 0, -1).astype(float)
-    lattice = Lattice(model, counts, 100, 7, 10)
-    share = (counts + 0.1) / (counts + 0.1).sum()
+    falling = np.arange(library.vocab_size(), 0, -1).astype(float)
+    lattice = Lattice(model, np.array([falling[::-1], falling]), np.array([50, 100]), np.array([5, 7]), np.array([10, 10]))
+    share = (falling + 0.1) / (falling + 0.1).sum()
     ids = {library.id_to_piece(i): i for i in range(library.vocab_size())}
-    for word in ("then", "ing", "a", "éa"):
+    words = ["then", "ing", "a", "éa"]
+    for word, spelled in zip(words, lattice.spell([w.encode() for w in words]), strict=True):
         text, total = "▁" + word, 0.0
         for cuts in itertools.product((0, 1), repeat=len(text) - 1):
             ends = [0, *(i + 1 for i, c in enumerate(cuts) if c), len(text)]
             pieces = [text[a:b] for a, b in zip(ends, ends[1:], strict=False)]
             total += math.prod(share[ids[p]] if p in ids else 0.0 for p in pieces)
-        assert lattice.word(word.encode(), 0) - lattice.spelled == pytest.approx(math.log10(total))
+        assert spelled[1] == pytest.approx(math.log(total)) and spelled[0] != pytest.approx(spelled[1])
+
+
+def test_lattice_scores_long_words_in_blocks(model, monkeypatch):
+    import sentencepiece
+
+    size = sentencepiece.SentencePieceProcessor(model_file=model).vocab_size()
+    lattice = Lattice(model, np.arange(size, 0, -1.0)[None], np.array([100]), np.array([7]), np.array([10]))
+    words = ["therefore𓀀漢".encode() * 40, b"", "▁x".encode(), b"\xff", b"other"]
+    whole = lattice.spell(words)
+    monkeypatch.setattr("repolens.llm.lattice_score.BLOCK", 30)
+    assert np.isfinite(whole).all() and lattice.spell(words) == pytest.approx(whole)
+
+
+def test_documents_choose_the_lattice_that_fits(spark, model):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(WORDS[lang].split(), k=20)), lang) for i, lang in enumerate(list(WORDS) * 30)]
+    frame = spark.createDataFrame([*rows, (998, "der und", None)], "doc_id long, text string, lang string")
+    held_out = F.col("doc_id") % 10 == 0
+    one = {r.doc_id: r for r in score_documents(frame, held_out, model).collect()}
+    each = {r.doc_id: r for r in score_documents(frame, held_out, model, label="lang").collect()}
+    assert all(each[i].score > one[i].score for i, _, _ in rows)
+    unlabelled = frame.withColumn("lang", F.when(~held_out, F.col("lang")))
+    again = {r.doc_id: r.score for r in score_documents(unlabelled, held_out, model, label="lang").collect()}
+    assert again == pytest.approx({i: r.score for i, r in each.items()})
 
 
 def test_scores_of_documents(texts, model):
