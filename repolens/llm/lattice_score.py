@@ -17,8 +17,9 @@ a lattice of its own. A document's probability is the weighted sum over them, so
 that the text alone decides which one counts. A smoothed word unigram is
 computed beside the model as a baseline.
 
-Word counts are joined to documents by word. The commonest words, a bounded
-number, are sent to every task instead, so that no hot word reaches the join.
+Word counts are joined to documents by word. Words above a fixed share of the
+corpus, whose number that share bounds, are sent to every task instead, so that
+no hot word reaches the join.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ SMOOTHING = 0.1
 LATTICES = 8
 #: The part of a word's frequency that comes from the documents of all labels.
 SHARED = 0.02
-#: The commonest words, kept in every task's memory.
-HEAD_WORDS = 50_000
+#: Words that make up at least this part of all training words are kept in every
+#: task's memory. There can't be more than 500,000 of them.
+HEAD_SHARE = 1 / 500_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 400_000
 #: Characters that go through the recursion together.
@@ -239,7 +241,7 @@ def score_documents(
 
     lattice_of = (model, _piece_counts(counts, model, kinds), words, once, train_docs)
     lattice = Lattice(*lattice_of)
-    common = counts.orderBy(all_kinds.desc(), "word").limit(HEAD_WORDS).collect()
+    common = counts.filter((all_kinds > 0) & (all_kinds >= float(words.sum()) * HEAD_SHARE)).collect()
     head = {bytes(r.word): i for i, r in enumerate(common)}
     head_counts = np.array([r.c for r in common], np.int64).reshape(-1, kinds)
     seen = head_counts.sum(axis=1, keepdims=True)
