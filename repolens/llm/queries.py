@@ -70,7 +70,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     lists the records read back from them."""
     folder = run_folder(spark, "warc")
     warc.write_warc(load(spark, data_dir, "pages"), folder)
-    return warc.read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_warc(spark, folder, payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ class _File:
 
 
 def _batch(rows: list[tuple], like: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(like.names, r, strict=True)) for r in rows], schema=like)
+    """The first values of each row, as many as ``like`` has columns."""
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows, strict=True), like, strict=False)], schema=like)
 
 
 def write_warc(
@@ -101,7 +102,7 @@ def write_warc(
         F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"),
     )
     pages = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload").cast("long"))
-    long = pages.filter(F.col("size") >= LEAST_SHARED).select("id", "digest")
+    long = materialise(pages.filter(F.col("size") >= LEAST_SHARED).select("id", "digest"))
     groups = long.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last").drop("last")
     revisits = materialise(long.join(groups, "digest").filter("id != first").distinct())
 
@@ -188,15 +189,16 @@ def _parsed(record: bytes) -> tuple:
     )
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFrame:
     """The records of the archives that :func:`write_warc` left in ``folder``:
     ``page_id, url, record_type, payload_bytes, payload_digest, refers_to,
     payload`` (null for revisits). A stored payload that does not match its
-    digest stops the job."""
+    digest stops the job. With ``payload`` false, payloads are checked but not
+    returned."""
     ship_package(spark)
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_bytes", pa.int64()),
-        ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),
+        ("payload_digest", pa.string()), ("refers_to", pa.int64()), *[("payload", pa.binary())] * payload,
     ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,5 +214,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return files.repartitionById(parts, "range").select("file").mapInArrow(
         read,
-        "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary",
+        "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
+        + ", payload binary" * payload,
     )
