@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from repolens import tables
 from repolens.operators import decode
 from repolens.operators.facts import encode_commit_fact
-from repolens.plans import activity, answers, approx, churn, files, languages, names, network, people, quality, repository
+from repolens.plans import (
+    activity, answers, approx, churn, coupling, files, former, languages, names, network, people, quality, repository,
+)
 
 DEFAULT_AUTHOR = "release-bot"
 DEFAULT_REPOSITORY = "orchardlabs/mainline"
@@ -383,3 +385,20 @@ def file_churn_ranking(
 ) -> DataFrame:
     """Each repository's most frequently changed files in a time window."""
     return churn.file_churn_ranking(tables.load(spark, data_dir, "commit_files"), tables.commits(spark, data_dir), start, end, k)
+
+
+def file_coupling(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """Pairs of files that tend to change in the same commits."""
+    return coupling.file_coupling(tables.load(spark, data_dir, "commit_files"), least)
+
+
+def lines_of_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's lines of code at the end of every month with changes."""
+    versions = tables.load(spark, data_dir, "file_versions")
+    return coupling.lines_of_code_history(versions, tables.commits(spark, data_dir), tables.contents(spark, data_dir))
+
+
+def former_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories on which the former installation's facts and the feeds differ."""
+    facts = former.former_facts(tables.load(spark, data_dir, "fact_feed"))
+    return former.reconcile(facts, commit_count(spark, data_dir), repo_size(spark, data_dir), repo_languages(spark, data_dir))

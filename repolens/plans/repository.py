@@ -260,14 +260,14 @@ LARGEST_REPOS_SQL = f"""WITH {DECODED_CONTENTS_SQL}, sizes AS (
 SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, repo_name) AS INTEGER) AS rank, repo_name, total_bytes
 FROM sizes WHERE total_bytes IS NOT NULL ORDER BY total_bytes DESC, repo_name LIMIT 10"""
 
-_LINES = """CASE WHEN "binary" IS TRUE OR content IS NULL OR content = '' THEN 0
+LINES_SQL = """CASE WHEN "binary" IS TRUE OR content IS NULL OR content = '' THEN 0
      ELSE length(content) - length(replace(content, chr(10), '')) + CASE WHEN suffix(content, chr(10)) THEN 0 ELSE 1 END END"""
 
 LINES_OF_CODE_SQL = f"""WITH {DECODED_CONTENTS_SQL}
-SELECT repo_name, CAST(sum({_LINES}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name"""
+SELECT repo_name, CAST(sum({LINES_SQL}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name"""
 
 MOST_LINES_SQL = f"""WITH {DECODED_CONTENTS_SQL}, totals AS (
-    SELECT repo_name, CAST(sum({_LINES}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name
+    SELECT repo_name, CAST(sum({LINES_SQL}) AS BIGINT) AS lines FROM content_rows GROUP BY repo_name
 )
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, repo_name) AS INTEGER) AS rank, repo_name, lines
 FROM totals ORDER BY lines DESC, repo_name LIMIT 1"""

@@ -172,8 +172,13 @@ def publish_lines(spark: SparkSession, lines_path: str, topic: Topic) -> None:
     """Publishes every line of a text file (or folder of text files) unchanged
     as one message with a NULL key, Snappy-compressed. Publishing twice sends
     every line twice; line order across topic partitions is not kept."""
-    lines = spark.read.option("lineSep", "\n").text(lines_path)
-    messages = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    publish(spark.read.option("lineSep", "\n").text(lines_path), topic)
+
+
+def publish(rows: DataFrame, topic: Topic) -> None:
+    """Appends the ``value`` of every row to ``topic`` as one message with a NULL
+    key, Snappy-compressed."""
+    messages = rows.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if topic.is_kafka:
         (
             messages.write.format("kafka")
