@@ -94,7 +94,9 @@ def split_points(df: DataFrame, key: Column, parts: int, sample: int = 20_000) -
     of smallest hash, so equal inputs give equal ranges, however they are
     partitioned. Ranges only balance work; they never change a result."""
     keys = df.select(key.alias("key")).filter(F.col("key").isNotNull())
-    rows = keys.orderBy(F.xxhash64("key"), "key").limit(sample).collect()
+    # Each task offers its own sample. Merging them in a task, not in the driver,
+    # leaves the driver with `sample` rows however many tasks there are.
+    rows = keys.orderBy(F.xxhash64("key"), "key").limit(sample).repartition(1).collect()
     values = sorted(r.key for r in rows)
     return sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
 
