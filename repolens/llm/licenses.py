@@ -1,7 +1,7 @@
 """Licence texts and notices recognised by the digest of their canonical form.
 
 Two copies of a licence differ in case, punctuation, line breaks, copyright
-lines and a few spellings. The canonical form removes these differences, so a
+notices and a few spellings. The canonical form removes these differences, so a
 single hash join with the digests of known texts recognises a copy.
 """
 
@@ -74,17 +74,29 @@ LICENSE_TEXTS = {
 
 #: Stands on a line of its own for an empty line.
 EMPTY_LINE = "\f"
-#: What a line about copyright holds; found by a plain search before any pattern is tried.
+#: What a copyright notice holds; found by a plain search before any pattern is tried.
 COPYRIGHT_SIGNS = ("copyright", "(c)", "©", "all rights reserved")
+#: Lines that are copyright notices: with a sign or a year, with a holder alone at
+#: the start of a paragraph, or reserving all rights. Sentences of a licence can be
+#: wrapped before the word 'copyright' or begin with '(c)' in a list; these stay.
+COPYRIGHT_NOTICE = (
+    r"(?m)^[^\w\n]*(?:"
+    r"copyright[^\w\n]*(?:\(c\)|©|\d{4}|yyyy|year\b)[^\n]*"
+    r"|\(c\)[^\w\n]*(?:copyright\b|\d{4}|yyyy|year\b)[^\n]*"
+    r"|©[^\n]*"
+    r"|all rights reserved[^\w\n]*"
+    r"|(?<=(?:\A|\n[ \t\r]{0,9}\n)[^\w\n]{0,9})copyright[^\w\n]+(?!(?:and|or|holders?|owners?|notices?|laws?|licen[sc]es?)\b)\w[^\n]*"
+    r")$"
+)
 
 
 def _canonical_lines(text: Column) -> Column:
-    """Lower-case words without punctuation, copyright lines and differences of
+    """Lower-case words without punctuation, copyright notices and differences of
     spelling, still in lines. Words and line ends have spaces around them. Empty
     lines between others hold EMPTY_LINE."""
     lower = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(EMPTY_LINE), F.lit(" "))
     signed = reduce(or_, (F.contains(lower, F.lit(sign)) for sign in COPYRIGHT_SIGNS))
-    without = F.regexp_replace(lower, r"(?m)^[^\w\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", " - ")
+    without = F.regexp_replace(lower, COPYRIGHT_NOTICE, " - ")
     lines = F.regexp_replace(F.when(signed, without).otherwise(lower), r"\n[ \t\r]*(?=\n)", f"\n{EMPTY_LINE}")
     words = F.regexp_replace(lines, rf"[^\p{{L}}\p{{N}}\n{EMPTY_LINE}]+", " ")
     words = F.concat(F.lit(" "), F.replace(words, F.lit("\n"), F.lit(" \n ")), F.lit(" "))

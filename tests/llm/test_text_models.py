@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -100,3 +101,11 @@ def test_licenses_in_texts_and_lines(spark, texts):
     ]
     found = sorted((r.doc_id, r.part, r.position, r.license) for r in find_licenses(texts(values), known_licenses(spark)).collect())
     assert found == [(0, "paragraph", 2, "MIT"), (0, "text", 1, "MIT"), (1, "line", 2, "MIT"), (2, "text", 1, "MIT"), (6, "paragraph", 2, "MIT")]
+
+
+def test_licenses_however_lines_break(spark, texts):
+    known = [(name, " ".join(LICENSE_TEXTS[name][0].split())) for name in ("MIT", "ISC", "Apache-2.0")]
+    notices = ["Copyright (c) 2020 A. Person", "(C) 2020 A. Person", "© A. Person", "Copyright A. Person", "Copyright 2020 A. Person\nAll rights reserved."]
+    cases = [(name, f"{notice}\n\n{textwrap.fill(text, width, break_long_words=False)}") for name, text in known for notice in notices for width in (12, 30, 51, 64, 72, 79, 100)]
+    found = find_licenses(texts([text for _, text in cases]), known_licenses(spark)).filter("part = 'text'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)]
