@@ -13,8 +13,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.common import broadcast_if_small
-
 #: Words that licences spell in two ways, and the form used here.
 SPELLINGS = {
     "licence": "license",
@@ -72,6 +70,14 @@ LICENSE_TEXTS = {
 }
 
 
+#: Titles that stand above licences, in canonical form, and the most lines that one has.
+TITLES = (
+    "mit license", "the mit license", "the mit license mit", "mit license mit", "expat license", "license", "isc license",
+    "the isc license", "isc license isc", "the isc license isc", "apache license", "apache license version 2 0",
+)
+TITLE_LINES = 5
+#: So many first words of a known text are searched for in documents.
+OPENING_WORDS = 6
 #: Stands on a line of its own for an empty line.
 EMPTY_LINE = "\f"
 #: What a copyright notice holds; found by a plain search before any pattern is tried.
@@ -105,48 +111,111 @@ def _canonical_lines(text: Column) -> Column:
     return words
 
 
-def _digest(lines: Column) -> Column:
-    """The digest of canonical lines, however the words are divided into lines."""
-    # Never null, or a join would compute it a second time to filter out nulls.
-    return F.coalesce(F.sha2(F.trim(F.regexp_replace(lines, rf"[ \n{EMPTY_LINE}]+", " ")), 256), F.lit(""))
+def _flat(lines: Column) -> Column:
+    """The words of canonical lines with single spaces between them."""
+    return F.trim(F.regexp_replace(lines, rf"[ \n{EMPTY_LINE}]+", " "))
 
 
 def known_licenses(spark: SparkSession, texts: dict[str, list[str]] = LICENSE_TEXTS) -> DataFrame:
-    """``digest, license`` for each known text."""
+    """For each known text its ``license``, the ``digest`` of its canonical form,
+    the ``opening`` words of that and its numbers of words and characters,
+    ``n_words`` and ``n_chars``."""
     rows = [(name, text) for name, known in texts.items() for text in known]
-    frame = spark.createDataFrame(rows, "license string, text string")
-    return frame.select(_digest(_canonical_lines(F.col("text"))).alias("digest"), "license").distinct()
+    flat = spark.createDataFrame(rows, "license string, text string").select("license", _flat(_canonical_lines(F.col("text"))).alias("flat"))
+    return flat.select(
+        F.sha2("flat", 256).alias("digest"),
+        "license",
+        F.substring_index("flat", " ", OPENING_WORDS).alias("opening"),
+        F.size(F.split("flat", " ")).alias("n_words"),
+        F.char_length("flat").alias("n_chars"),
+    ).distinct()
+
+
+def _numbered_lines(lines: Column) -> Column:
+    """The lines that have words, as ``line, paragraph, words``; both numbers
+    count from 1, and every empty line begins a paragraph."""
+    paragraphs = F.transform(
+        F.split(lines, EMPTY_LINE),
+        lambda p, k: F.transform(F.split(p, "\n"), lambda line: F.struct((k + 1).alias("paragraph"), F.trim(line).alias("words"))),
+    )
+    # An empty line is cut in two by its mark, so each paragraph before adds one to the index.
+    numbered = F.transform(
+        F.flatten(paragraphs),
+        lambda x, i: F.struct((i + 2 - x["paragraph"]).alias("line"), x["paragraph"].alias("paragraph"), x["words"].alias("words")),
+    )
+    return F.filter(numbered, lambda x: x["words"] != "")
 
 
 def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Recognises known licences that make up a whole text, or a whole line or
-    paragraph of it.
+    """Recognises known licences that make up a whole text, or whole lines of it,
+    however the words are divided into lines and paragraphs.
 
     Returns a row for each place: ``doc_id``; ``part``, which is 'text',
-    'paragraph' (text between empty lines) or 'line'; ``position``, the number
-    of that part from 1 (every empty line begins a paragraph); ``license``; and
-    ``digest``. ``known`` has ``digest,
-    license`` as :func:`known_licenses` gives them. A paragraph of one line
-    counts as a line, and a text of one line only as a text. Null and wordless texts have no
-    rows; other columns are ignored; repeated rows are reported each."""
-
-    def parts(kind: str, pieces: Column) -> Column:
-        return F.transform(pieces, lambda piece, i: F.struct(F.lit(kind).alias("part"), (i + 1).alias("position"), piece.alias("content")))
-
-    several_lines = F.contains("_lines", F.lit("\n"))
-    several_paragraphs = F.contains("_lines", F.lit(EMPTY_LINE))
-    none = F.array().cast("array<string>")
-    units = F.concat(
-        parts("text", F.array("_lines")),
-        parts("paragraph", F.when(several_paragraphs, F.split("_lines", EMPTY_LINE)).otherwise(none)),
-        parts("line", F.when(several_lines, F.split("_lines", "\n")).otherwise(none)),
+    'paragraph' (one or more, between empty lines) or 'line' (one or more);
+    ``position``, the number of the first such part from 1 (every empty line
+    begins a paragraph); ``license``; and ``digest``. ``known`` is what
+    :func:`known_licenses` gives. Titles such as 'MIT License' and copyright
+    notices may surround a whole text. A paragraph of one line counts as a line,
+    and a text of one line only as a text. A whole text of several paragraphs
+    has a row for them too. Null and wordless texts have no rows; other columns
+    are ignored; repeated rows are reported each."""
+    lines = df.select(F.col(doc_id).alias("doc_id"), _canonical_lines(F.col(text)).alias("_lines"))
+    # Few texts hold the opening words of a licence; only these are taken apart.
+    opened = lines.withColumn("_flat", _flat(F.col("_lines"))).join(F.broadcast(known), F.contains("_flat", F.col("opening")))
+    numbered = opened.select(
+        "doc_id", "license", "digest", "opening", "n_words", "n_chars", _numbered_lines(F.col("_lines")).alias("lines"),
+        F.contains("_lines", F.lit("\n")).alias("several_lines"), F.contains("_lines", F.lit(EMPTY_LINE)).alias("several_paragraphs"),
+    )
+
+    # A licence of n words fills n lines at most. Each line end takes one character, as a space does.
+    first_word = F.concat(F.substring_index("opening", " ", 1), F.lit(" "))
+    starts = F.filter(
+        F.transform("lines", lambda x, i: F.when(F.startswith(F.concat(x["words"], F.lit(" ")), first_word), i)), lambda i: i.isNotNull()
     )
+    passages = F.transform(
+        starts,
+        lambda i: F.struct(i.alias("start"), F.array_join(F.slice(F.col("lines.words"), i + 1, F.col("n_words")), "\n").alias("words")),
+    )
+    copies = F.filter(
+        passages,
+        lambda x: F.substring(F.concat(x["words"], F.lit("\n")), F.col("n_chars") + 1, F.lit(1)).eqNullSafe("\n")
+        & (F.sha2(F.translate(F.substring(x["words"], F.lit(1), F.col("n_chars")), "\n", " "), 256) == F.col("digest")),
+    )
+    spans = F.transform(
+        copies,
+        lambda x: F.struct(x["start"].alias("start"), (x["start"] + F.size(F.split(F.substring(x["words"], F.lit(1), F.col("n_chars")), "\n"))).alias("end")),
+    )
+
+    def line(i: Column) -> Column:
+        return F.get("lines", i)
+
+    def outside(start: Column, length: Column) -> Column:
+        """Whether nothing but a title stands in these lines."""
+        return (length == 0) | ((length <= TITLE_LINES) & F.array_join(F.slice(F.col("lines.words"), start + 1, F.least(length, F.lit(TITLE_LINES))), " ").isin(*TITLES))
+
+    def places(x: Column) -> Column:
+        start, end = x["start"], x["end"]
+        whole = outside(F.lit(0), start) & (end == F.size("lines"))
+        one_line = end == start + 1
+        paragraphs = (
+            F.col("several_paragraphs") & ~one_line
+            & ~line(start - 1)["paragraph"].eqNullSafe(line(start)["paragraph"])
+            & ~line(end)["paragraph"].eqNullSafe(line(end - 1)["paragraph"])
+        )
+        none = F.lit(None).cast("struct<part:string,position:int>")
+
+        def place(part: str, position: Column) -> Column:
+            return F.struct(F.lit(part).alias("part"), position.cast("int").alias("position"))
+
+        return F.array(
+            F.when(whole, place("text", F.lit(1))).otherwise(none),
+            F.when(paragraphs, place("paragraph", line(start)["paragraph"]))
+            .when(F.col("several_lines") & (one_line | ~whole), place("line", line(start)["line"]))
+            .otherwise(none),
+        )
+
     # explode_outer, since explode() would filter by the array's size first and compute it twice.
-    found = (
-        df.select(F.col(doc_id).alias("doc_id"), _canonical_lines(F.col(text)).alias("_lines"))
-        .select("doc_id", F.explode_outer(units).alias("unit"))
-        .select("doc_id", "unit.*")
-        .filter("part != 'paragraph' or contains(btrim(content, ' \n'), '\n')")
+    found = numbered.select("*", spans.alias("spans")).select(
+        "doc_id", "license", "digest", F.explode_outer(F.flatten(F.transform("spans", places))).alias("place")
     )
-    digests = found.select("doc_id", "part", "position", _digest(F.col("content")).alias("digest"))
-    return digests.join(broadcast_if_small(known), "digest").select("doc_id", "part", "position", "license", "digest")
+    return found.filter("place is not null").select("doc_id", "place.part", "place.position", "license", "digest")

@@ -109,3 +109,19 @@ def test_licenses_however_lines_break(spark, texts):
     cases = [(name, f"{notice}\n\n{textwrap.fill(text, width, break_long_words=False)}") for name, text in known for notice in notices for width in (12, 30, 51, 64, 72, 79, 100)]
     found = find_licenses(texts([text for _, text in cases]), known_licenses(spark)).filter("part = 'text'").collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
+def test_licenses_of_several_paragraphs(spark, texts):
+    words = " ".join(LICENSE_TEXTS["MIT"][0].split())
+    mit = words.replace("conditions: The", "conditions:\n\nThe").replace("Software. THE", "Software.\n\nTHE")
+    wrapped = "\n\n".join(textwrap.fill(p, 70) for p in mit.split("\n\n"))
+    values = [
+        f"MIT License\n\nCopyright (c) 2020 A. Person\n\n{wrapped}\n",
+        f"Intro\n\n{wrapped}\n\nMore.\n{wrapped}\n\n{words}\n\nEnd",
+        f"Intro {wrapped}",
+        f"{wrapped} More.",
+        wrapped.replace("\n\nTHE", "\n\nBut\n\nTHE"),
+    ]
+    found = sorted((r.doc_id, r.part, r.position, r.license) for r in find_licenses(texts(values), known_licenses(spark)).collect())
+    again = values[1][: values[1].index("More.")].count("\n") + 2
+    assert found == [(0, "paragraph", 3, "MIT"), (0, "text", 1, "MIT"), (1, "line", again, "MIT"), (1, "line", values[1].split("\n").index(words) + 1, "MIT"), (1, "paragraph", 2, "MIT")]
