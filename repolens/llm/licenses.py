@@ -8,6 +8,7 @@ single hash join with the digests of known texts recognises a copy.
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,13 @@ SPELLINGS = {
     "organisation": "organization",
     "merchantibility": "merchantability",
     "acknowledgement": "acknowledgment",
+    "https": "http",
     "noninfringement": "non infringement",
     "favour": "favor",
     "whilst": "while",
 }
 
-#: Known licence texts and notices by SPDX identifier.
+#: Short licence texts and notices by SPDX identifier. Long texts are in TEXT_FOLDER.
 LICENSE_TEXTS = {
     "MIT": [
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -70,12 +72,15 @@ LICENSE_TEXTS = {
 }
 
 
-#: Titles that stand above licences, in canonical form, and the most lines that one has.
+#: Where this package has full licence texts, and the line between the parts of one.
+TEXT_FOLDER = "license_texts"
+PART_LINE = "\n%%\n"
+#: Titles that stand above short licences, in canonical form, and the most lines of any title.
 TITLES = (
     "mit license", "the mit license", "the mit license mit", "mit license mit", "expat license", "license", "isc license",
     "the isc license", "isc license isc", "the isc license isc", "apache license", "apache license version 2 0",
 )
-TITLE_LINES = 5
+TITLE_LINES = 20
 #: So many first words of a known text are searched for in documents.
 OPENING_WORDS = 6
 #: Stands on a line of its own for an empty line.
@@ -91,7 +96,7 @@ COPYRIGHT_NOTICE = (
     r"|\(c\)[^\w\n]*(?:copyright\b|\d{4}|yyyy|year\b)[^\n]*"
     r"|©[^\n]*"
     r"|all rights reserved[^\w\n]*"
-    r"|(?<=(?:\A|\n[ \t\r]{0,9}\n)[^\w\n]{0,9})copyright[^\w\n]+(?!(?:and|or|holders?|owners?|notices?|laws?|licen[sc]es?)\b)\w[^\n]*"
+    r"|(?<=(?:\A|\n[ \t\r]{0,9}\n)[^\w\n]{0,9})copyright[ \t]+(?!(?:and|or|holders?|owners?|notices?|laws?|licen[sc]es?)\b)\w[^\n]*"
     r")$"
 )
 
@@ -116,18 +121,35 @@ def _flat(lines: Column) -> Column:
     return F.trim(F.regexp_replace(lines, rf"[ \n{EMPTY_LINE}]+", " "))
 
 
-def known_licenses(spark: SparkSession, texts: dict[str, list[str]] = LICENSE_TEXTS) -> DataFrame:
+def full_texts() -> list[tuple[str, str, str]]:
+    """``(license, text, title)`` of the licences in TEXT_FOLDER. A file has the
+    title, the terms and any appendices, with PART_LINE between them; the terms
+    count as a text of their own, and so do they with each further appendix. What
+    follows '@' in a file's name tells apart several wordings of one licence."""
+    texts = []
+    for file in sorted((files(__package__) / TEXT_FOLDER).iterdir(), key=lambda f: f.name):
+        title, *parts = file.read_text(encoding="utf-8").split(PART_LINE)
+        name = file.name.removesuffix(".txt").split("@")[0]
+        texts += [(name, "\n".join(parts[: i + 1]), title) for i in range(len(parts))]
+    return texts
+
+
+def known_licenses(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """For each known text its ``license``, the ``digest`` of its canonical form,
-    the ``opening`` words of that and its numbers of words and characters,
-    ``n_words`` and ``n_chars``."""
-    rows = [(name, text) for name, known in texts.items() for text in known]
-    flat = spark.createDataFrame(rows, "license string, text string").select("license", _flat(_canonical_lines(F.col("text"))).alias("flat"))
+    the ``opening`` words of that, its numbers of words and characters,
+    ``n_words`` and ``n_chars``, and the ``title`` that may stand above it.
+    ``texts`` replaces the texts of this package."""
+    rows = [(name, text, "") for name, known in (texts or LICENSE_TEXTS).items() for text in known]
+    rows += [] if texts else full_texts()
+    canonical = [_flat(_canonical_lines(F.col(c))).alias(name) for c, name in (("text", "flat"), ("title", "title"))]
+    flat = spark.createDataFrame(rows, "license string, text string, title string").select("license", *canonical)
     return flat.select(
         F.sha2("flat", 256).alias("digest"),
         "license",
         F.substring_index("flat", " ", OPENING_WORDS).alias("opening"),
         F.size(F.split("flat", " ")).alias("n_words"),
         F.char_length("flat").alias("n_chars"),
+        "title",
     ).distinct()
 
 
@@ -163,7 +185,7 @@ def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text:
     # Few texts hold the opening words of a licence; only these are taken apart.
     opened = lines.withColumn("_flat", _flat(F.col("_lines"))).join(F.broadcast(known), F.contains("_flat", F.col("opening")))
     numbered = opened.select(
-        "doc_id", "license", "digest", "opening", "n_words", "n_chars", _numbered_lines(F.col("_lines")).alias("lines"),
+        "doc_id", "license", "digest", "opening", "n_words", "n_chars", "title", _numbered_lines(F.col("_lines")).alias("lines"),
         F.contains("_lines", F.lit("\n")).alias("several_lines"), F.contains("_lines", F.lit(EMPTY_LINE)).alias("several_paragraphs"),
     )
 
@@ -189,13 +211,14 @@ def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text:
     def line(i: Column) -> Column:
         return F.get("lines", i)
 
-    def outside(start: Column, length: Column) -> Column:
-        """Whether nothing but a title stands in these lines."""
-        return (length == 0) | ((length <= TITLE_LINES) & F.array_join(F.slice(F.col("lines.words"), start + 1, F.least(length, F.lit(TITLE_LINES))), " ").isin(*TITLES))
+    def only_title(n: Column) -> Column:
+        """Whether the first ``n`` lines hold nothing but a title."""
+        above = F.array_join(F.slice(F.col("lines.words"), F.lit(1), F.least(n, F.lit(TITLE_LINES))), " ")
+        return (n == 0) | ((n <= TITLE_LINES) & ((above == F.col("title")) | above.isin(*TITLES)))
 
     def places(x: Column) -> Column:
         start, end = x["start"], x["end"]
-        whole = outside(F.lit(0), start) & (end == F.size("lines"))
+        whole = only_title(start) & (end == F.size("lines"))
         one_line = end == start + 1
         paragraphs = (
             F.col("several_paragraphs") & ~one_line

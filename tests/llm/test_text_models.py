@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.language_id import identify_language, train_network
 from repolens.llm.lattice_score import Lattice, score_documents
-from repolens.llm.licenses import LICENSE_TEXTS, find_licenses, known_licenses
+from repolens.llm.licenses import LICENSE_TEXTS, find_licenses, full_texts, known_licenses
 
 WORDS = {"en": "the of and with is that from", "de": "der und nicht mit das ein für", "fr": "les des une pour est dans être"}
 
@@ -125,3 +125,15 @@ def test_licenses_of_several_paragraphs(spark, texts):
     found = sorted((r.doc_id, r.part, r.position, r.license) for r in find_licenses(texts(values), known_licenses(spark)).collect())
     again = values[1][: values[1].index("More.")].count("\n") + 2
     assert found == [(0, "paragraph", 3, "MIT"), (0, "text", 1, "MIT"), (1, "line", again, "MIT"), (1, "line", values[1].split("\n").index(words) + 1, "MIT"), (1, "paragraph", 2, "MIT")]
+
+
+def test_full_licenses_at_several_widths(spark, texts):
+    known = full_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "BSD-3-Clause", "MPL-2.0", "CC-BY-SA-4.0"} <= {name for name, _, _ in known}
+    terms = {(name, text[:2000]): (name, text, title) for name, text, title in reversed(known)}.values()
+    cases = [(name, f"{title}\n\n{text}") for name, text, title in terms]
+    for name, text, title in terms:
+        paragraphs = [" ".join(p.split()) for p in text.split("\n\n")]
+        cases += [(name, f"{title}\n\n" + "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in paragraphs)) for width in (20, 47, 72)]
+    found = find_licenses(texts([text for _, text in cases]), known_licenses(spark)).filter("part = 'text'").collect()
+    assert sorted({(r.doc_id, r.license) for r in found}) == [(i, name) for i, (name, _) in enumerate(cases)]
