@@ -4,7 +4,8 @@ A fingerprint holds every shingle hash that lies below a fixed fraction of the
 hash range. Fingerprints of parts therefore merge into that of the whole by a
 union, and a short and a very long text can be compared, which sketches of a
 fixed size do not allow. Texts of few shingles keep all hashes; such a
-fingerprint is thinned to the fraction when it meets one that was.
+fingerprint is thinned to the fraction when it meets one that was, unless the
+texts are at hand to compare all shingles.
 """
 
 from __future__ import annotations
@@ -59,6 +60,24 @@ def likeness(a: str, b: str) -> Column:
     return F.when(smaller > 0, both / smaller).otherwise(same)
 
 
+def with_likeness(df: DataFrame, name: str, a: str, b: str, text_a: str, text_b: str) -> DataFrame:
+    """Adds column ``name``: the :func:`likeness` of fingerprint columns ``a`` and
+    ``b``, which belong to the texts in ``text_a`` and ``text_b``. A text with all
+    its hashes has too few to thin them, so when the other was thinned, all
+    shingles of that one are taken from its text and the result is exact."""
+    whole, found = f"_whole_of_{name}", f"_found_of_{name}"
+    thinned_a, thinned_b = F.col(a)["thinned"], F.col(b)["thinned"]
+    short = F.when(thinned_a, F.col(b)["hashes"]).otherwise(F.col(a)["hashes"])
+    unequal = (thinned_a != thinned_b) & (F.size(short) > 0)
+    long_text = F.when(unequal & thinned_a, F.col(text_a)).when(unequal, F.col(text_b))
+    exact = F.size(F.array_intersect(short, F.col(found))) / F.size(short)
+    return (
+        with_shingles(df.withColumn(whole, long_text), whole, found)
+        .withColumn(name, F.when(unequal, exact).otherwise(likeness(a, b)))
+        .drop(whole, found)
+    )
+
+
 def fingerprint_text(name: str) -> Column:
     """A fingerprint column as text: ``full`` or ``part`` and the hashes in hexadecimal."""
     hashes = F.array_join(F.transform(F.col(name)["hashes"], lambda h: F.hex(h)), ",")
