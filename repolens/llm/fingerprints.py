@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.common import broadcast_if_small, materialise
+from repolens.llm.common import broadcast_if_small, materialise, split_points
 from repolens.llm.shingle_columns import with_shingles
 
 #: One hash in 2**FRACTION_BITS is kept, of texts with over FULL_SIZE distinct shingles.
 FRACTION_BITS = 3
 FULL_SIZE = 256
+#: Ranges that keys are cut into at most.
+MOST_RANGES = 10_000
 
 
 def _thinned(hashes: Column) -> Column:
@@ -84,22 +86,29 @@ def fingerprint_text(name: str) -> Column:
     return F.concat(F.when(F.col(name)["thinned"], "part:").otherwise("full:"), hashes)
 
 
+def _range_of(key: str, points: list[int]) -> Column:
+    """How many of the ascending ``points`` are at most ``key``, by binary search."""
+    if not points:
+        return F.lit(0)
+    array = F.split(F.lit(",".join(map(str, points))), ",").cast("array<long>")
+    steps = F.array(*(F.lit(2**i) for i in reversed(range(len(points).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(array, n + step - 1) <= F.col(key), n + step).otherwise(n))
+
+
 def with_next_row(df: DataFrame, key: str, columns: list[str], width: int = 256) -> DataFrame:
     """Adds ``next_<column>`` for each of ``columns``: its value in the row of
     the next larger ``key`` (a unique integer), the first row following the
-    last. Keys are taken in ranges of ``width``, so no task sees all rows; the
-    first row of each range is also sent to the range before it."""
-    ranges = df.select(F.floor(F.col(key) / width).alias("range"), F.col(key).alias("first"))
-    firsts = ranges.groupBy("range").agg(F.min("first").alias("first")).withColumn("span", F.floor(F.col("range") / 2**16))
-    spans = firsts.groupBy("span").agg(F.max("range").alias("last"))
-    in_order = Window.orderBy("span")  # one row for 2**24 keys
-    spans = spans.select(
-        "span", F.coalesce(F.lag("last").over(in_order), F.max("last").over(Window.partitionBy(F.lit(1)))).alias("before_span")
-    )
-    before = F.lag("range").over(Window.partitionBy("span").orderBy("range"))
-    heads = firsts.join(spans, "span").select(F.col("first").alias(key), F.coalesce(before, "before_span").alias("_range"))
-
-    rows = df.withColumn("_range", F.floor(F.col(key) / width)).withColumn("_copy", F.lit(False))
+    last. Keys are taken in ranges of about ``width`` rows, or more in large
+    tables, so no task sees all rows, however sparse the keys are; the first row
+    of each range is also sent to the range before it."""
+    size = df.agg(F.count(key).alias("rows"), F.min(key).alias("first")).first()
+    # Without a point at the first key, every range has rows and follows the one numbered before it.
+    points = [p for p in split_points(df, F.col(key), max(1, min(size.rows // width, MOST_RANGES))) if p > size.first]
+    in_range = _range_of(key, points)
+    firsts = df.groupBy(in_range.alias("range")).agg(F.min(key).alias(key))
+    heads = firsts.select(key, F.pmod(F.col("range") - 1, F.lit(len(points) + 1)).alias("_range"))
+
+    rows = df.withColumn("_range", in_range).withColumn("_copy", F.lit(False))
     copies = df.join(broadcast_if_small(materialise(heads)), key).withColumn("_copy", F.lit(True))
     follow = Window.partitionBy("_range").orderBy("_copy", key)
     both = rows.unionByName(copies)
