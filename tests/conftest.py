@@ -9,7 +9,6 @@ import os
 import sys
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -49,10 +48,6 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def read_table(data_dir: str, name: str) -> dict:
-    return pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pydict()
-
-
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="repolens-test-")

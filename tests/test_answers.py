@@ -4,7 +4,7 @@ version built from the brute-force per-repository results."""
 from __future__ import annotations
 
 import pytest
-from conftest import read_table
+from table_files import read_table
 
 import brute as B
 import plain_decode as R

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import collections
 
-from conftest import read_table
+from table_files import read_table
 
 import brute as B
 import plain_decode as R

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import read_table
+from table_files import read_table
 
 import brute as B
 import plain_decode as R

@@ -23,7 +23,7 @@ from repolens.streaming.lateness import late_commits
 
 import brute as B
 import plain_decode as R
-from conftest import read_table
+from table_files import read_table
 
 
 def _hashable(row):
