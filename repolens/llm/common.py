@@ -67,14 +67,20 @@ def text_batches(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple
 
 
 def map_texts(
-    df: DataFrame, text: str, schema: str, function: Callable[[], Callable[[list[str]], Sequence[Sequence]]]
+    df: DataFrame,
+    text: str,
+    schema: str,
+    function: Callable[[], Callable[[list[str]], Sequence[Sequence]]],
+    finish: Callable[[], None] = lambda: None,
+    keep_text: bool = False,
 ) -> DataFrame:
-    """Replaces column ``text`` by columns of ``schema`` computed from it; the
-    other columns stay. ``function`` is called once in each task and returns
-    what turns a list of texts into one list of values for each new column."""
+    """Replaces column ``text`` by columns of ``schema`` computed from it, or adds
+    them with ``keep_text``; the other columns stay. ``function`` is called once in each task and returns
+    what turns a list of texts into one list of values for each new column;
+    ``finish`` is called when the task has used up its rows."""
     ship_package(df.sparkSession)
     added = StructType.fromDDL(schema)
-    kept = [f for f in df.schema.fields if f.name != text]
+    kept = [f for f in df.schema.fields if keep_text or f.name != text]
     arrow = to_arrow_schema(StructType(kept + added.fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +90,7 @@ def map_texts(
             columns = [part.column(f.name).cast(arrow.field(f.name).type) for f in kept]
             columns += [pa.array(v, arrow.field(f.name).type) for f, v in zip(added.fields, values, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        finish()
 
     return df.mapInArrow(run, StructType(kept + added.fields))
 

@@ -9,7 +9,7 @@ all of its windows together.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,9 @@ EMBEDDING = 8
 #: Different labelled texts of each language that training uses at most.
 SAMPLE = 1500
 UNKNOWN = "und"
+#: Share of held-out texts that may score below the bound for recognised texts.
+OUTLIERS = 0.0005
+MARGIN = 0.9
 
 
 def windows(text: str) -> np.ndarray:
@@ -142,11 +145,12 @@ def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     return network
 
 
-def identify_language(df: DataFrame, network: ByteNetwork | None, text: str = "text") -> DataFrame:
+def identify_language(df: DataFrame, network: ByteNetwork | None, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Replaces column ``text`` by ``lang_pred`` and ``score`` (0 to 1, the
     network's probability for it), from all windows of the whole text. A text
     that is null or has no letter, or any text without a network, is ``und``
-    with score 0. Other columns and rows stay as they are."""
+    with score 0. Other columns and rows stay as they are. With ``keep_text``
+    texts that have a letter stay too, and others become null."""
 
     def start():
         def work(texts: list[str]):
@@ -166,4 +170,22 @@ def identify_language(df: DataFrame, network: ByteNetwork | None, text: str = "t
         return work
 
     source = df.drop("lang_pred", "score").withColumn(text, F.when(has_letter(text), F.col(text)))
-    return map_texts(source, text, "lang_pred string, score double", start)
+    return map_texts(source, text, "lang_pred string, score double", start, keep_text=keep_text)
+
+
+def recognised(held_out: DataFrame, network: ByteNetwork, text: str = "text", lang: str = "lang") -> Callable[[Column, Column], Column]:
+    """Tells texts in a language the network has learned from others, whose scores
+    are lower: returns a test of ``(text, score)``.
+
+    The least score that counts comes from the labelled texts of ``held_out``,
+    which the network must not have been trained on: MARGIN times what all but
+    the share OUTLIERS of them reach. Texts of one window score lower and have
+    a bound of their own. Without held-out texts everything is recognised."""
+
+    def is_long(column: Column | str) -> Column:
+        return F.octet_length(column) > WINDOW
+
+    labelled = held_out.filter(F.col(lang).isNotNull() & has_letter(text)).select(F.col(text).alias("text"), is_long(text).alias("long"))
+    scores = identify_language(labelled, network).groupBy("long").agg(F.percentile_approx("score", OUTLIERS, 10_000).alias("least"))
+    least = {r.long: MARGIN * r.least for r in scores.collect()}
+    return lambda value, score: score >= F.when(is_long(value), least.get(True, 0.0)).otherwise(least.get(False, 0.0))

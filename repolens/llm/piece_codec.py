@@ -33,12 +33,15 @@ from repolens.llm.common import map_texts, ship_package
 
 #: How the vocabulary writes a space.
 SPACE = "▁"
-#: Units and pairs that a task remembers before it starts afresh.
-REMEMBERED = 300_000
+#: Units and pairs that a task remembers before it starts afresh: about 40 MB each.
+REMEMBERED = 200_000
+#: Characters of the longest unit that is worth remembering.
+LONGEST_REMEMBERED = 40
 
 
 class _Memo(dict):
-    """A dictionary that computes what it lacks, and empties itself when full."""
+    """A dictionary that computes what it lacks, and empties itself when full.
+    Long texts are computed each time, so its size in bytes is bounded too."""
 
     def __init__(self, compute, limit: int = REMEMBERED):
         super().__init__()
@@ -46,6 +49,8 @@ class _Memo(dict):
 
     def __missing__(self, key):
         value = self.compute(key)
+        if isinstance(key, str) and len(key) > LONGEST_REMEMBERED:
+            return value
         if len(self) >= self.limit:
             self.clear()
         self[key] = value
@@ -89,7 +94,7 @@ class PieceCodec:
         line = "" if any("\n" in p for p in ordinary) else "\n"
         self.units = re.compile(f"{SPACE}*\\w+(?=[{SPACE}{marks}{line}])|{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + f"|{line}+" * bool(line))
         self.start = len(self.pieces)  # stands before the first token and is compatible with all
-        self.compatible = _Memo(self._compatible, 3 * REMEMBERED)
+        self.compatible = _Memo(self._compatible, 2 * REMEMBERED)
         self.encoded = _Memo(self._encode_unit)
         byte_values = {i: bytes([b]) for b, i in self.byte_ids.items()}
         self.output = [
@@ -169,6 +174,12 @@ class PieceCodec:
         units = self.units.findall(SPACE + text.replace(" ", SPACE)) if text else []
         return struct.pack("<I", self.bos) + b"".join(map(self.encoded.__getitem__, units)) + struct.pack("<I", self.eos)
 
+    def forget(self) -> None:
+        """Drops what was remembered. Spark reuses Python processes, which would
+        otherwise keep it while later stages need the memory."""
+        self.encoded.clear()
+        self.compatible.clear()
+
     def decode(self, ids: bytes) -> str:
         """The text of packed ids, without the space that encoding put first.
         Bytes that form no character become U+FFFD."""
@@ -182,13 +193,20 @@ def codec(model: str) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode_pieces(df: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode_pieces(df: DataFrame, model: str, text: str = "text", keep_text: bool = False) -> DataFrame:
     """Replaces column ``text`` by ``token_ids``: the ids of the whole text,
     begin and end ids included, as packed little-endian unsigned 32-bit
-    integers. A null text is encoded like an empty one. Other columns, rows
+    integers. With ``keep_text`` the text stays beside them. A null text is encoded like an empty one. Other columns, rows
     and repeats stay as they are; an empty table gives an empty table.
     ``model`` must be readable on every executor under the same path."""
-    return map_texts(df.drop("token_ids"), text, "token_ids binary", lambda: lambda texts: [list(map(codec(model).encode, texts))])
+    return map_texts(
+        df.drop("token_ids"),
+        text,
+        "token_ids binary",
+        lambda: lambda texts: [list(map(codec(model).encode, texts))],
+        lambda: codec(model).forget(),
+        keep_text,
+    )
 
 
 def decode_pieces(df: DataFrame, model: str, ids: str = "token_ids") -> DataFrame:
