@@ -1,5 +1,5 @@
 """Runnable jobs: each takes a SparkSession and a folder of ``<table>.parquet``
-tables (``documents``, ``pages``, ``benchmark``) and returns one DataFrame.
+tables (``documents``, ``pages``, ``benchmark``, ``labels``) and returns one DataFrame.
 Jobs with a vocabulary take its path; by default it lies in the folder that the
 environment variable TOKENIZER_DIR names."""
 
@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm import (
-    decontamination, fingerprints, language_id, lattice_score, licenses, near_duplicates, piece_codec, token_counts,
-    url_rules, warc,
+    decontamination, fill_in_middle, fingerprints, language_id, lattice_score, lexical_search, licenses, near_duplicates,
+    piece_codec, quality_rules, token_counts, url_rules, warc,
 )
 from repolens.storage import run_folder
 from repolens.tables import load
 
 TOKEN_LIMIT = 4096
+#: Documents of fewer words, or with more of them in repeated passages (per cent), are poor whatever the learned rules say.
+LEAST_WORDS, MOST_REPEATED = 20, 30
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
@@ -117,3 +119,39 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that occur in documents."""
     return decontamination.find_contained(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are good enough to train on, by fixed limits and by rules
+    learned from the ``labels`` table."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn_rules(docs, load(spark, data_dir, "labels"))
+    judged = quality_rules.with_statistics(docs).drop("text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    return (
+        judged.select("doc_id", *[f"statistics.{c}" for c in counts], quality_rules.is_good(rules).alias("good"))
+        .withColumn("base_failed", failed)
+        .select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("good")).alias("kept"))
+    )
+
+
+def matched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item."""
+    return lexical_search.best_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle form and restored from it; returns
+    digests of both, to compare runs and implementations."""
+    rearranged = fill_in_middle.fill_in_middle(load(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("text"), F.col("form"))
+    return rearranged.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(restored, "UTF-8"), 256).alias("restored_sha256"),
+    )
