@@ -18,6 +18,11 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+# What a producer says about a message, beside its value.
+HEADERS = T.StructField(
+    "headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+)
+
 LANGUAGE_ENTRY = T.StructType(
     [T.StructField("name", T.StringType()), T.StructField("bytes", T.LongType())]
 )

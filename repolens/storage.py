@@ -11,10 +11,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: File with notes about a folder; readers of tables skip such names.
+NOTES = "_notes"
+
+# Folders that write_batch_once wrote in this process.
+_written: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -95,13 +101,50 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{done[0]}")
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
-    """Writes one micro-batch's rows to ``path`` exactly once. A batch that is
-    replayed after a failure finds the success marker of its earlier write and
-    is skipped; nothing already written is ever replaced or removed. Batches
-    are deterministic replays of the same offsets, so the skipped rows equal
-    the written ones."""
-    spark = df.sparkSession
-    if path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
+def write_batch_once(df: DataFrame, path: str, notes: Callable[[DataFrame], str] | None = None) -> bool:
+    """Writes the rows of ``df`` as folder ``path``, unless it is there already.
+
+    The rows go to a hidden folder beside it, which then takes its final name in
+    one step. So ``path`` is complete whenever it exists, and a call repeated
+    after a crash adds nothing twice. (Object stores without such a step need a
+    file system client that provides it.) ``notes`` may return a text about the
+    written rows, to be kept with them; see :func:`read_notes`. Returns whether
+    this call wrote the folder."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    if path_exists(spark, path):
+        return False
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    fs, source = _fs_path(spark, attempt)
+    if notes:
+        out = fs.create(_fs_path(spark, f"{attempt}/{NOTES}")[1])
+        out.write(bytearray(notes(spark.read.schema(df.schema).parquet(attempt)).encode()))
+        out.close()
+    if not fs.rename(source, _fs_path(spark, path)[1]):
+        raise RuntimeError(f"{attempt} could not be renamed to {path}")
+    _written.add(path)
+    return True
+
+
+def read_notes(spark: SparkSession, path: str) -> str | None:
+    """The notes kept with a folder that :func:`write_batch_once` wrote."""
+    notes = f"{path.rstrip('/')}/{NOTES}"
+    if not path_exists(spark, notes):
+        return None
+    fs, source = _fs_path(spark, notes)
+    opened = fs.open(source)
+    try:
+        return bytes(opened.readAllBytes()).decode()
+    finally:
+        opened.close()
+
+
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Deletes a folder that this process wrote with :func:`write_batch_once`.
+    Anything else is left alone: then the result is false."""
+    path = path.rstrip("/")
+    if path not in _written:
+        return False
+    fs, target = _fs_path(spark, path)
+    _written.discard(path)
+    return bool(fs.delete(target, True))

@@ -134,15 +134,18 @@ def run_feed(
     run: FeedRun,
     trigger: str | None = "availableNow",
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Starts the feed job of ``feed`` ('commit', 'content' or 'language'):
     facts land in ``run.table``; answer messages go to ``run.answers`` when
     given; for contents, line counts land in ``run.lines_table`` when given;
     undecodable messages are copied, bytes unchanged, to ``run.quarantine``
     when given, while their NULL facts keep the fact table one row per message.
+    A micro-batch takes at most ``max_offsets_per_trigger`` messages of a Kafka
+    topic, or ``max_files_per_trigger`` files of a folder topic.
     Returns the started queries (see
     :func:`repolens.sources.topics.run_until_caught_up`)."""
-    raw = read_topic(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger)
+    raw = read_topic(spark, source, stream=True, max_files_per_trigger=max_files_per_trigger, max_offsets_per_trigger=max_offsets_per_trigger)
     decoded = DECODERS[feed](raw)
     facts = FACT_BUILDERS[feed](decoded)
     queries = [land_table(facts, run.table, run.sink_checkpoint("table"), trigger)]
