@@ -8,6 +8,8 @@ helpers return plain Columns and stay inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ EPOCH_SECONDS_END = 253402300800
 _DIGITS = r"^-?[0-9]+\z"
 # Ends the array in which a message is parsed.
 _END = "end of message"
+#: Bytes of JSON that surely fit in a VARIANT value, which holds 128 MiB.
+VARIANT_BYTES = 100 * 2**20
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -34,7 +39,21 @@ def _with_end(text: Column) -> Column:
     text after the object gives more elements or no marker. Strings may have any
     length."""
     whole = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    return F.from_json(whole, "array<variant>", {"maxStringLen": str(2**31 - 1)})
+    return F.from_json(whole, "array<variant>", _ANY_LENGTH)
+
+
+def _long_object(text: Column, long: str | None = None, others: Sequence[str] = ()) -> Column:
+    """The object in a ``text`` too long for VARIANT, as a struct of string ``long``
+    and VARIANT ``others``; NULL unless the text is exactly one JSON object."""
+    kinds = {_END: "string"} | dict.fromkeys(others, "variant") | ({long: "string"} if long else {})
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in kinds.items())
+    whole = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    parsed = F.from_json(whole, f"array<struct<{schema}>>", _ANY_LENGTH)
+
+    def is_one_object(elements: Column) -> Column:
+        return _opens(text) & (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].isNotNull()
+
+    return F.get(F.get(F.filter(F.array(parsed), is_one_object), F.lit(0)), F.lit(0))
 
 
 def _one_object(text_opens: Column, parsed: Column) -> Column:
@@ -46,23 +65,42 @@ def _opens(text: Column) -> Column:
     return F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
 
 
+def _is_long(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text) > VARIANT_BYTES, F.lit(False))
+
+
 def is_json_object_text(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object, as :func:`with_json_object`
     defines it; false for NULL."""
     # exists() has the text parsed once for both tests.
-    return F.exists(F.array(_with_end(text)), lambda parsed: _one_object(_opens(text), parsed))
+    fits = F.exists(F.array(_with_end(text)), lambda parsed: _one_object(_opens(text), parsed))
+    return F.when(_is_long(text), _long_object(text).isNotNull()).otherwise(fits)
 
 
-def with_json_object(df: DataFrame, text: str, doc: str, corrupt: str) -> DataFrame:
+def with_json_object(
+    df: DataFrame, text: str, doc: str, corrupt: str, long: str | None = None, others: Sequence[str] = ()
+) -> DataFrame:
     """Replaces string column ``text`` by its parse: VARIANT column ``doc`` and
     flag ``corrupt``. ``doc`` is NULL and ``corrupt`` true unless the text is
     exactly one JSON object, optionally wrapped in JSON white space. So a leading
     byte-order mark, JSON ``null``, arrays, scalars, truncated text and anything
-    after the object are corrupt; strings may have any length."""
+    after the object are corrupt.
+
+    VARIANT values end at 128 MiB. Where one field may be longer, ``long`` names
+    it and ``others`` the fields to keep beside it. Column ``_long`` then has that
+    field of messages over VARIANT_BYTES, whose ``doc`` lacks it."""
     keep = [c for c in df.columns if c != text]
     value = F.col(text)
-    staged = df.select(*keep, _with_end(value).alias("_parsed"), _opens(value).alias("_opens"))
+    parsed = _with_end(value)
+    staged = df.select(
+        *keep,
+        (F.when(~_is_long(value), parsed) if long else parsed).alias("_parsed"),
+        _opens(value).alias("_opens"),
+        *[F.when(_is_long(value), _long_object(value, long, others)).alias("_whole") for _ in (long,) if long],
+    )
     valid = _one_object(F.col("_opens"), F.col("_parsed"))
+    if long:
+        valid = valid | F.col("_whole").isNotNull()
     # Filters on decoded fields (repo_name IS NOT NULL, ...) would otherwise be
     # pushed below this projection with the parse inlined, parsing every message
     # once more per filter. Catalyst never pushes a filter through a
@@ -70,7 +108,11 @@ def with_json_object(df: DataFrame, text: str, doc: str, corrupt: str) -> DataFr
     # always-true test of it marks this projection as the boundary: each
     # message is parsed exactly once.
     parsed_once = valid & (F.spark_partition_id() >= 0)
-    return staged.select(*keep, F.when(parsed_once, F.get("_parsed", F.lit(0))).alias(doc), (~parsed_once).alias(corrupt))
+    found = F.get("_parsed", F.lit(0))
+    if long:
+        found = F.coalesce(found, F.when(F.col("_whole").isNotNull(), F.to_variant_object(F.struct(*[F.col("_whole")[f].alias(f) for f in others]))))
+    extra = [F.col("_whole")[long].alias("_long")] if long else []
+    return staged.select(*keep, F.when(parsed_once, found).alias(doc), (~parsed_once).alias(corrupt), *extra)
 
 
 def sub(v: Column, path: str) -> Column:

@@ -35,11 +35,18 @@ from repolens.schemas import AVRO_COMMIT
 _KEY = ["msg_partition", "msg_offset"]
 
 
-def _parse(raw: DataFrame, keep: list[str]) -> DataFrame:
+def _parse(raw: DataFrame, keep: list[str], long: str | None = None, others: tuple[str, ...] = ()) -> DataFrame:
     """Parses each message once into a VARIANT ``_doc`` (NULL when invalid) and
-    a ``corrupt`` flag, keeping the ``keep`` columns."""
+    a ``corrupt`` flag, keeping the ``keep`` columns. See
+    :func:`repolens.functions.json.with_json_object` for ``long`` and ``others``."""
     messages = raw.select(*keep, message_text(F.col("value")).alias("_text"))
-    return with_json_object(messages, "_text", "_doc", "corrupt")
+    return with_json_object(messages, "_text", "_doc", "corrupt", long, others)
+
+
+# Fields of a file message besides its content.
+_FILE_FIELDS = (
+    "id", "size", "binary", "copies", "sample_repo_name", "sample_ref", "sample_path", "sample_mode", "sample_symlink_target",
+)
 
 
 # Decoded columns that queries filter on.
@@ -178,9 +185,9 @@ def decode_content_feed(raw: DataFrame) -> DataFrame:
 
     ``size`` and ``copies`` accept JSON integers and digit strings; anything
     else is NULL, and sizes beyond 32 bits survive. ``content`` is kept
-    byte-exact."""
+    byte-exact, and a message may be as long as Spark's strings."""
     doc = F.col("_doc")
-    decoded = _parse(raw, _KEY).select(
+    decoded = _parse(raw, _KEY, "content", _FILE_FIELDS).select(
         *_KEY,
         as_string(doc, "$.id").alias("id"),
         as_string(doc, "$.sample_repo_name").alias("repo_name"),
@@ -188,7 +195,7 @@ def decode_content_feed(raw: DataFrame) -> DataFrame:
         as_string(doc, "$.sample_path").alias("path"),
         as_int(doc, "$.sample_mode").alias("mode"),
         as_string(doc, "$.sample_symlink_target").alias("symlink_target"),
-        as_string(doc, "$.content").alias("content"),
+        F.coalesce("_long", as_string(doc, "$.content")).alias("content"),
         as_boolean(doc, "$.binary").alias("binary"),
         as_long(doc, "$.size").alias("size"),
         as_long(doc, "$.copies").alias("copies"),

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.functions.json import as_int, as_long, as_string, as_string_array, kind, message_text, with_json_object
 from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_CONTENTS_SQL, duck_long, duck_string
+from repolens.operators.relational import where_equals
+from repolens.plans import answers
 from repolens.plans.languages import CHOSEN_LANGUAGES_SQL, repo_languages
 
 #: The value that each topic's messages carry.
@@ -55,6 +57,24 @@ def reconcile(former: DataFrame, commits: DataFrame, sizes: DataFrame, languages
     return _side_by_side([totals, lists, commits, sizes, languages]).filter(differs).select("repo_name", *[c for p in pairs for c in p])
 
 
+def answers_from_tables(spark: SparkSession, folder: str, requests: DataFrame, repo: str | None = None) -> DataFrame:
+    """Answers requests for commit counts, sizes and languages from the folder of
+    Parquet tables that the former installation landed: ``commit.parquet``,
+    ``repoSize.parquet`` and ``language.parquet``. With ``repo``, only requests
+    for exactly that name are answered, and only its facts are read."""
+    commits, sizes, languages = (
+        where_equals(spark.read.parquet(f"{folder}/{name}.parquet"), "repo_name", repo) for name in ("commit", "repoSize", "language")
+    )
+    asked = where_equals(requests, "reponame", repo)
+    answered = {
+        answers.COMMIT_FREQUENCY: answers.commit_frequency_answer(asked, commits),
+        answers.REPO_SIZE: answers.repo_size_answer(asked, sizes),
+        answers.CODE_LANGUAGE: answers.code_language_answer(asked, languages),
+    }
+    columns = [a.select("request_id", F.lit(route).alias("route"), "reponame", "found", "answer") for route, a in answered.items()]
+    return reduce(DataFrame.unionByName, columns)
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 
 _DOCS_SQL = """former_doc AS (

@@ -8,7 +8,7 @@ exactly: case, padding and Unicode form all distinguish names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.functions.text import commit_summary, physical_lines
@@ -110,11 +110,13 @@ def largest_repos(contents: DataFrame, k: int = 10) -> DataFrame:
 def lines_of_code(contents: DataFrame, repo: str | None = None) -> DataFrame:
     """Physical lines held in each repository's file contents (binary, NULL and
     empty contents count 0; CRLF counts once per line)."""
-    return (
-        content_rows(where_equals(contents, "repo_name", repo))
-        .groupBy("repo_name")
-        .agg(F.sum(physical_lines(F.col("content"), F.col("binary"))).cast("bigint").alias("lines"))
-    )
+    return summed_lines(contents, physical_lines(F.col("content"), F.col("binary")), repo)
+
+
+def summed_lines(files: DataFrame, lines: Column, repo: str | None = None) -> DataFrame:
+    """Total of ``lines`` over the files of each repository."""
+    rows = content_rows(where_equals(files, "repo_name", repo))
+    return rows.groupBy("repo_name").agg(F.sum(lines).cast("bigint").alias("lines"))
 
 
 def most_lines(contents: DataFrame, k: int = 1) -> DataFrame:

@@ -5,6 +5,7 @@ Lines are split on LF only, so a CR inside a line stays part of it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,32 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEPARATOR).text(path)
 
 
-def scan_json(spark: SparkSession, path: str, fields: Sequence[str] = ("commit", "tree", "subject")) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, fields: Sequence[str] | None = ("commit", "tree", "subject")) -> DataFrame:
     """JSON lines read into rows: one row per non-empty line. A line that is
     exactly one JSON object gives its top-level string ``fields`` (NULL when
     absent or not strings) and ``corrupt = false``; any other line is kept
-    with ``corrupt = true`` and NULL fields instead of failing the read."""
+    with ``corrupt = true`` and NULL fields instead of failing the read.
+
+    With ``fields=None`` the fields and their types are found by reading all lines
+    first, nested ones included. A field whose values have types that don't go
+    together is a VARIANT; one that is always null is a string."""
     lines = scan_text(spark, path).filter(F.col("value") != "")
     parsed = with_json_object(lines.select("value"), "value", "_doc", "corrupt")
+    if fields is None:
+        return _typed(parsed)
     return parsed.select(*[as_string(F.col("_doc"), f"$.{f}").alias(f) for f in fields], "corrupt")
 
 
+def _typed(parsed: DataFrame) -> DataFrame:
+    """The fields of VARIANT objects ``_doc`` as columns of the types they have."""
+    merged = parsed.agg(F.schema_of_variant_agg("_doc")).first()[0]
+    if not merged.startswith("OBJECT<"):  # no line is an object with fields
+        return parsed.select("corrupt")
+    # An object type reads as a struct; a field that is null throughout has type VOID.
+    kind = re.sub(r"(`(?:[^`]|``)*`)|OBJECT<|\bVOID\b", lambda m: m[1] or {"OBJECT<": "STRUCT<", "VOID": "STRING"}[m[0]], merged)
+    return parsed.select(F.try_variant_get("_doc", "$", kind).alias("_row"), "corrupt").select("_row.*", "corrupt")
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The current state of a Parquet table. For a table written by a
     streaming sink, only files committed in its ``_spark_metadata`` log are
@@ -46,6 +63,24 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+#: Bytes of a clustered table's row groups, the parts that a reader can skip.
+ROW_GROUP_BYTES = 16 * 2**20
+
+
+def write_clustered(df: DataFrame, path: str, column: str) -> None:
+    """Writes ``df`` as a new Parquet table in the order of string ``column``, so
+    that a filter on one value reads few row groups: those whose range and Bloom
+    filter admit it. A frequent value is spread over several files."""
+    spread = F.xxhash64(*df.columns)
+    (
+        df.repartitionByRange(F.col(column), spread)
+        .sortWithinPartitions(column)
+        .write.option("parquet.block.size", ROW_GROUP_BYTES)
+        .option(f"parquet.bloom.filter.enabled#{column}", True)
+        .parquet(path)
+    )
+
+
 def append_json(df: DataFrame, path: str) -> None:
     """Appends rows as JSON lines to a folder; a rerun adds them again. NULL
     fields are left out of the lines and read back as NULL."""

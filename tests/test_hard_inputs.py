@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.operators.decode import decode_commit_feed, decode_content_feed
+from repolens.operators.decode import decode_commit_feed, decode_content_feed, is_decodable
 from repolens.operators.graph import longest_root_distance
 from repolens.plans.quality import bad_messages
 from repolens.sources.topics import refuse_fresh_checkpoint
@@ -76,3 +76,16 @@ def test_an_unfinished_table_is_written_again(spark, tmp_path):
     (tmp_path / "t" / "stopped").mkdir(parents=True)
     first = write_once(spark.range(3), str(tmp_path / "t")).count()
     assert (first, write_once(spark.range(9), str(tmp_path / "t")).count()) == (3, 3)
+
+
+def test_long_messages_decode_like_short_ones(spark, data_dir, monkeypatch):
+    raw = spark.read.parquet(f"{data_dir}/content_feed.parquet")
+    # Made-up endings that make a message invalid, and a field of the wrong type.
+    odd = [b'{"id":"a"} {', b'{"id":"a"},{"end of message":""}', b'[{"id":"a"}]', b' {"id":7,"size":"8","content":"x"}\n', b"{}", None]
+    extra = [(i, 99, None, None, v) for i, v in enumerate(odd)]
+    raw = raw.unionByName(spark.createDataFrame(extra, raw.schema))
+    expected = decode_content_feed(raw).collect()
+    flags = raw.select(is_decodable(F.col("value")).alias("ok")).collect()
+    monkeypatch.setattr("repolens.functions.json.VARIANT_BYTES", 1)
+    assert sorted(decode_content_feed(raw).collect(), key=repr) == sorted(expected, key=repr)
+    assert raw.select(is_decodable(F.col("value")).alias("ok")).collect() == flags
