@@ -24,7 +24,9 @@ from repolens.storage import is_directory, run_folder, write_once
 from repolens.streaming import aggregates
 from repolens.streaming.changelog import current_rows, run_keyed_updates
 from repolens.streaming.feeds import FeedRun, land_table, run_feed
+from repolens.streaming.file_feed import file_facts, land_file_changes
 from repolens.streaming.lateness import run_late_commit_report
+from repolens.streaming.leaders import run_leader_report
 
 
 # Running aggregates snapshot their change tables every this many batches.
@@ -217,6 +219,25 @@ def stream_late_commits(spark: SparkSession, data_dir: str, run: str | None = No
     return spark.read.parquet(report).select(*columns)
 
 
+def stream_leader_changes(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Every change of a repository's top contributor while the commits stream in."""
+    run = run or run_folder(spark, "stream_leader_changes")
+    raw = _stream(spark, data_dir, "commit")
+    commits = decode_commit_feed(raw, keep=["msg_ts"])
+    run_until_caught_up(run_leader_report(commits, f"{run}/report", f"{run}/counts", f"{run}/checkpoint"))
+    columns = ["msg_partition", "msg_offset", "repo_name", "author_name", "commits", "previous_author"]
+    return spark.read.parquet(f"{run}/report").select(*columns)
+
+
+def file_feed_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """File and commit topics -> landed file facts: who changed which file when."""
+    run = run or run_folder(spark, "file_feed_job")
+    files = table_stream(spark, data_dir, "commit_files", "repo_name string, `commit` string, path string")
+    commits = decode_commit_feed(_stream(spark, data_dir, "commit"))
+    run_until_caught_up(land_file_changes(files, commits, f"{run}/table", f"{run}/checkpoint"))
+    return file_facts(spark.read.parquet(f"{run}/table"))
+
+
 def stream_request_answers(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Requests answered as they stream in, against fact tables landed first."""
     run = run or run_folder(spark, "stream_request_answers")

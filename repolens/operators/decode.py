@@ -14,6 +14,8 @@ numbers or strings of digits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,9 @@ def _committer(doc: Column) -> Column:
     return F.coalesce(object_or_first(doc, "$.committer"), object_or_first(doc, "$.commiter"))
 
 
-def decode_commit_feed(raw: DataFrame) -> DataFrame:
+def decode_commit_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Normalised commits: one row per message, keyed by (msg_partition, msg_offset).
+    Columns of ``raw`` named in ``keep`` stay too.
 
     ``repo_names`` lists the home repository first and then its forks;
     ``repo_name`` is the home repository. ``commit_ts`` is the author time from
@@ -98,9 +101,9 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
     Decoding runs in stages (parse, locate people, read fields, derive times)
     so each intermediate value is computed once per row.
     """
-    doc = F.col("_doc")
-    located = _parse(raw, _KEY).select(
-        *_KEY,
+    doc, key = F.col("_doc"), [*_KEY, *keep]
+    located = _parse(raw, key).select(
+        *key,
         "corrupt",
         "_doc",
         object_or_first(doc, "$.author").alias("_author"),
@@ -108,7 +111,7 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
     )
     ok = ~F.col("corrupt")
     fields = located.select(
-        *_KEY,
+        *key,
         as_string(doc, "$.commit").alias("commit"),
         as_string(doc, "$.tree").alias("tree"),
         F.when(ok, string_or_array(doc, "$.parent")).alias("parents"),
@@ -120,7 +123,7 @@ def decode_commit_feed(raw: DataFrame) -> DataFrame:
         "corrupt",
     )
     decoded = fields.select(
-        *_KEY,
+        *key,
         "commit",
         "tree",
         "parents",

@@ -101,7 +101,9 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{done[0]}")
 
 
-def write_batch_once(df: DataFrame, path: str, notes: Callable[[DataFrame], str] | None = None) -> bool:
+def write_batch_once(
+    df: DataFrame, path: str, notes: Callable[[DataFrame], str] | None = None, options: dict | None = None
+) -> bool:
     """Writes the rows of ``df`` as folder ``path``, unless it is there already.
 
     The rows go to a hidden folder beside it, which then takes its final name in
@@ -114,7 +116,7 @@ def write_batch_once(df: DataFrame, path: str, notes: Callable[[DataFrame], str]
     if path_exists(spark, path):
         return False
     attempt = f"{path.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    df.write.options(**(options or {})).parquet(attempt)
     fs, source = _fs_path(spark, attempt)
     if notes:
         out = fs.create(_fs_path(spark, f"{attempt}/{NOTES}")[1])
