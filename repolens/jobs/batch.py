@@ -3,6 +3,8 @@ one query's result. See :mod:`repolens.tables` for the folder layout."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ DEFAULT_REPOSITORY = "orchardlabs/mainline"
 DEFAULT_AS_OF = "2025-01-01T00:00:00+00:00"
 DEFAULT_START = "2024-01-01T00:00:00+00:00"
 DEFAULT_END = DEFAULT_AS_OF
+#: Calls of functions about to change.
+DEFAULT_TEXTS = ("buffer.state(", "key.parent(")
 
 
 # Decoding -------------------------------------------------------------------
@@ -398,6 +402,24 @@ def lines_of_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupling.lines_of_code_history(versions, tables.commits(spark, data_dir), tables.contents(spark, data_dir))
 
 
+def code_diff(spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, repo: str | None = None) -> DataFrame:
+    """Files added, changed or deleted between two moments."""
+    versions = tables.load(spark, data_dir, "file_versions")
+    return coupling.code_diff(versions, tables.commits(spark, data_dir), tables.contents(spark, data_dir), start, end, repo)
+
+
+def code_handover(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """Files whose main author has stopped committing, and who could take over."""
+    commits = tables.commits(spark, data_dir)
+    versions = coupling.dated_versions(tables.load(spark, data_dir, "file_versions"), commits)
+    return churn.code_handover(code_churn(spark, data_dir), commits, versions, as_of, days)
+
+
+def code_text_search(spark: SparkSession, data_dir: str, texts: Sequence[str] = DEFAULT_TEXTS) -> DataFrame:
+    """Lines of code that contain one of the given texts."""
+    return files.code_text_search(tables.contents(spark, data_dir), texts)
+
+
 def former_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories on which the former installation's facts and the feeds differ."""
     facts = former.former_facts(tables.load(spark, data_dir, "fact_feed"))

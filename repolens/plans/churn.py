@@ -43,6 +43,28 @@ def code_churn(changes: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def code_handover(churn: DataFrame, commits: DataFrame, versions: DataFrame, as_of: dt.datetime | str, days: int = 365) -> DataFrame:
+    """Files whose owner made no commit in the ``days`` before ``as_of``, and who
+    could take them over: of the authors who did, the one with the most lines.
+
+    ``churn`` are :func:`code_churn` rows, ``versions`` dated file versions. A
+    file's owner added the most lines to it (ties: smallest name). Files that
+    were deleted are left out; those without versions stay."""
+    named, until = churn.filter(F.col("author_name").isNotNull()), utc_literal(as_of)
+    seen = commits.filter(F.col("author_name").isNotNull() & (F.col("commit_ts") <= until)).groupBy("author_name").agg(F.max("commit_ts").alias("last_ts"))
+    active = F.coalesce(F.col("last_ts") >= until - F.make_dt_interval(F.lit(days)), F.lit(False))
+    most_lines = F.struct(-F.coalesce("lines_added", F.lit(0)), "author_name")
+    owner = F.struct("author_name", "last_ts", active.alias("active"))
+    files = named.join(seen, "author_name", "left").groupBy("repo_name", "path").agg(
+        F.min_by(owner, most_lines).alias("owner"), F.min_by("author_name", F.when(active, most_lines)).alias("successor")
+    )
+    latest = versions.groupBy("repo_name", "path").agg(F.max_by(F.struct("blob_id"), F.struct("ts", "version_id")).alias("latest"))
+    deleted = latest.filter("latest.blob_id IS NULL")
+    return files.filter(~F.col("owner.active")).join(deleted, ["repo_name", "path"], "left_anti").select(
+        "repo_name", "path", F.col("owner.author_name").alias("owner"), F.col("owner.last_ts").alias("owner_last_ts"), "successor"
+    )
+
+
 def bus_factor(churn: DataFrame) -> DataFrame:
     """On how few people each repository depends, from :func:`code_churn` rows.
 

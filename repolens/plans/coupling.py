@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions.text import physical_lines
-from repolens.functions.time import utc_month_start
+from repolens.functions.time import utc_literal, utc_month_start
 from repolens.operators.decode import DECODED_COMMITS_SQL, DECODED_CONTENTS_SQL
-from repolens.operators.relational import first_per_group
+from repolens.operators.relational import first_per_group, where_equals
 from repolens.plans.repository import LINES_SQL
 
 
@@ -32,6 +34,43 @@ def file_coupling(files: DataFrame, least: int = 3) -> DataFrame:
     )
 
 
+def dated_versions(versions: DataFrame, commits: DataFrame) -> DataFrame:
+    """File versions with ``ts``, the first time given for their commit. Those
+    without a time, repository or path are left out."""
+    times = commits.filter(F.col("commit").isNotNull()).groupBy("commit").agg(F.min("commit_ts").alias("ts")).filter("ts IS NOT NULL")
+    return versions.select("version_id", "repo_name", "path", "commit", "blob_id").dropna(subset=["repo_name", "path"]).join(times, "commit")
+
+
+def blob_lines(contents: DataFrame) -> DataFrame:
+    """The ``lines`` of each captured content, by its ``blob_id``."""
+    return first_per_group(
+        contents.filter(F.col("id").isNotNull()).select(
+            F.col("id").alias("blob_id"), "msg_partition", "msg_offset", physical_lines(F.col("content"), F.col("binary")).alias("lines")
+        ),
+        ["blob_id"], F.struct("msg_partition", "msg_offset"), F.struct("lines"),
+    )
+
+
+def code_diff(
+    versions: DataFrame, commits: DataFrame, contents: DataFrame, start: dt.datetime | str, end: dt.datetime | str, repo: str | None = None
+) -> DataFrame:
+    """Files whose content at ``end`` differs from that at ``start``: added,
+    changed or deleted, with the lines before and after. Lines of content that was
+    never captured are null. A file that changed back gives no row."""
+    ts, order = F.col("ts"), F.struct("ts", "version_id")
+    dated = dated_versions(where_equals(versions, "repo_name", repo), commits).filter(ts <= utc_literal(end))
+    blob = F.struct("blob_id")  # max_by() passes over null values, but not over structs of them
+    states = dated.groupBy("repo_name", "path").agg(
+        F.max_by(blob, F.when(ts <= utc_literal(start), order))["blob_id"].alias("old_blob"), F.max_by(blob, order)["blob_id"].alias("new_blob")
+    )
+    changed = states.filter(~F.col("old_blob").eqNullSafe(F.col("new_blob")))
+    lines = blob_lines(contents)
+    for side in ("old", "new"):
+        changed = changed.join(lines.select(F.col("blob_id").alias(f"{side}_blob"), F.col("lines").alias(f"{side}_lines")), f"{side}_blob", "left")
+    change = F.when(F.col("old_blob").isNull(), "added").when(F.col("new_blob").isNull(), "deleted").otherwise("changed")
+    return changed.select("repo_name", "path", change.alias("change"), "old_blob", "new_blob", "old_lines", "new_lines")
+
+
 def lines_of_code_history(versions: DataFrame, commits: DataFrame, contents: DataFrame) -> DataFrame:
     """Lines of code and number of files of each repository at the end of every
     UTC month in which a file changed.
@@ -44,15 +83,7 @@ def lines_of_code_history(versions: DataFrame, commits: DataFrame, contents: Dat
     Only a file's last version in a month matters. Its difference to the file's
     version before is added up by month, so no month is filled in for files that
     didn't change."""
-    times = commits.filter(F.col("commit").isNotNull()).groupBy("commit").agg(F.min("commit_ts").alias("ts")).filter("ts IS NOT NULL")
-    blobs = first_per_group(
-        contents.filter(F.col("id").isNotNull()).select(
-            F.col("id").alias("blob_id"), "msg_partition", "msg_offset", physical_lines(F.col("content"), F.col("binary")).alias("lines")
-        ),
-        ["blob_id"], F.struct("msg_partition", "msg_offset"), F.struct("lines"),
-    )
-    placed = versions.select("version_id", "repo_name", "path", "commit", "blob_id").dropna(subset=["repo_name", "path"])
-    known = placed.join(times, "commit").join(blobs, "blob_id", "left").filter("blob_id IS NULL OR lines IS NOT NULL")
+    known = dated_versions(versions, commits).join(blob_lines(contents), "blob_id", "left").filter("blob_id IS NULL OR lines IS NOT NULL")
     last = known.groupBy("repo_name", "path", utc_month_start(F.col("ts")).alias("period_start")).agg(
         F.max_by(
             F.struct(F.coalesce("lines", F.lit(0)).alias("lines"), F.col("blob_id").isNotNull().cast("long").alias("files")),

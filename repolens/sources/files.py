@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from repolens.functions.json import as_string, with_json_object
 from repolens.schemas import AVRO_COMMIT, avro_schema_json
-from repolens.sources.topics import apply_trigger, refuse_fresh_checkpoint
+from repolens.sources.topics import Topic, apply_trigger, read_topic, refuse_fresh_checkpoint, run_until_caught_up, write_topic
+from repolens.storage import file_sizes, list_names, move_into
 
 LINE_SEPARATOR = "\n"
 # Spark's built-in Avro source, addressed by class name so it resolves
@@ -112,14 +113,15 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 def spool_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the lines of every new file dropped into ``folder``, each
     tagged with its file's name (``value, source_file``). The file source
-    remembers the files it has read in its checkpoint, so none is read twice."""
-    reader = spark.readStream.option("lineSep", LINE_SEPARATOR)
+    remembers the files it has read in its checkpoint, so none is read twice.
+    Names must not be used again; a file may have any age."""
+    reader = spark.readStream.option("lineSep", LINE_SEPARATOR).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(folder)
-    return lines.select(
-        "value", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file")
-    )
+    # Spark gives names as parts of a URI; in one, unlike in a form, a plus stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.select("value", name.alias("source_file"))
 
 
 def land_lines(lines: DataFrame, table: str, checkpoint: str, trigger: str | None = "availableNow") -> StreamingQuery:
@@ -132,3 +134,28 @@ def land_lines(lines: DataFrame, table: str, checkpoint: str, trigger: str | Non
         .outputMode("append")
     )
     return apply_trigger(writer, trigger).start()
+
+
+def publish_spool(spark: SparkSession, folder: str, topic: Topic, archive: str, checkpoint: str) -> None:
+    """Publishes each line of the files in ``folder`` as one message, with a header
+    that names its file, then moves these files to ``archive``.
+
+    A file moves only after all its lines are published. When the job stops in
+    between and is called again, the checkpoint knows the files that are done:
+    they are moved without being read again."""
+    waiting = [n for n in list_names(spark, folder) if not n.startswith(("_", "."))]
+    if not waiting:
+        return
+    header = F.struct(F.lit("source_file").alias("key"), F.col("source_file").cast("binary").alias("value"))
+    run_until_caught_up(write_topic(spool_lines(spark, folder).select("value", F.array(header).alias("headers")), topic, checkpoint))
+    for name in waiting:
+        move_into(spark, f"{folder}/{name}", archive)
+
+
+def archived_files(spark: SparkSession, topic: Topic, archive: str) -> DataFrame:
+    """One row per archived file: its name, its size in bytes, and the number of
+    ``lines`` that the topic holds from it."""
+    files = spark.createDataFrame(file_sizes(spark, archive), "source_file string, bytes long")
+    sent = read_topic(spark, topic, stream=False, headers=True)
+    counts = sent.groupBy(F.get("headers", F.lit(0))["value"].cast("string").alias("source_file")).agg(F.count(F.lit(1)).alias("lines"))
+    return files.join(counts, "source_file", "left").select("source_file", "bytes", F.coalesce("lines", F.lit(0)).alias("lines"))

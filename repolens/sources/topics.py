@@ -192,14 +192,14 @@ def write_topic(
     trigger: str | None = "availableNow",
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Appends a stream of ``value`` (and optional ``key``) rows to ``topic``
+    """Appends a stream of ``value`` (and optional ``key`` and ``headers``) rows to ``topic``
     under one checkpoint. The folder transport is exactly-once; Kafka is
     at-least-once, so a restart may repeat some messages there. A new
     checkpoint publishes the whole stream again, at new positions."""
     if topic.is_kafka:
         key = F.col("key") if "key" in stream.columns else F.lit(None).cast("binary")
         writer = (
-            stream.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
+            stream.select(key.alias("key"), F.col("value").cast("binary").alias("value"), *["headers"] * ("headers" in stream.columns))
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", topic.servers)
             .option("topic", topic.name)

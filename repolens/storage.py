@@ -83,6 +83,21 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Name and size in bytes of every file in folder ``path``, empty ones included."""
+    fs, p = _fs_path(spark, path)
+    return [(s.getPath().getName(), s.getLen()) for s in fs.listStatus(p) if s.isFile()]
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Moves a file into ``folder`` on the same file system, keeping its name."""
+    fs, source = _fs_path(spark, path)
+    target = _fs_path(spark, f"{folder}/{source.getName()}")[1]
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise RuntimeError(f"{path} could not be moved to {folder}")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     fs, p = _fs_path(spark, path)

@@ -7,6 +7,7 @@ import collections
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from repolens.jobs import files as file_jobs
@@ -139,3 +140,30 @@ def test_scan_parquet_reads_only_committed_files(spark, small_dir, scratch):
     table = files.scan_parquet(spark, layout.table)
     assert table.count() == landed
     assert table.filter(F.col("repo_name") == "stray/repo").count() == 0
+
+
+def test_spool_files_are_published_then_archived(spark, tmp_path, monkeypatch):
+    folder, archive, topic = tmp_path / "in", tmp_path / "done", Topic.folder(str(tmp_path / "topic"))
+    # Made-up feed files: an empty line, no last line feed, no lines at all, an odd name.
+    contents = {"a.jsonl": "1\n\n2\n", "b +%41é.jsonl": '{"n":1}', "c.jsonl": "", "d.jsonl": "1\n"}
+    folder.mkdir()
+    for name in ("a.jsonl", "b +%41é.jsonl", "c.jsonl"):
+        (folder / name).write_text(contents[name])
+    job = (spark, str(folder), topic, str(archive), str(tmp_path / "ck"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "move_into", stop)
+        with pytest.raises(KeyboardInterrupt):
+            files.publish_spool(*job)
+    assert len(os.listdir(folder)) == 3
+    (folder / "d.jsonl").write_text(contents["d.jsonl"])
+    os.utime(folder / "d.jsonl", (0, 0))
+    for _ in range(2):
+        files.publish_spool(*job)
+    assert os.listdir(folder) == []
+    assert {p.name: p.read_text() for p in archive.iterdir() if not p.name.startswith(".")} == contents
+    found = {r.source_file: (r.bytes, r.lines) for r in files.archived_files(spark, topic, str(archive)).collect()}
+    assert found == {n: (len(c.encode()), len(c.splitlines())) for n, c in contents.items()}
