@@ -1,11 +1,10 @@
 """Document fingerprints that estimate how much of one text another contains.
 
-A fingerprint holds every shingle hash that lies below a fixed fraction of the
-hash range. Fingerprints of parts therefore merge into that of the whole by a
-union, and a short and a very long text can be compared, which sketches of a
-fixed size do not allow. Texts of few shingles keep all hashes; such a
-fingerprint is thinned to the fraction when it meets one that was, unless the
-texts are at hand to compare all shingles.
+A fingerprint holds every shingle hash that lies in a fixed fraction of the hash
+range, however long the text is. So fingerprints of parts merge into that of the
+whole by a union, and a short and a very long text can be compared, which
+sketches of a fixed size do not allow. A text without a hash in that fraction
+keeps its smallest one, so that different short texts still differ.
 """
 
 from __future__ import annotations
@@ -16,74 +15,50 @@ from pyspark.sql import functions as F
 from repolens.llm.common import broadcast_if_small, materialise, split_points
 from repolens.llm.shingle_columns import with_shingles
 
-#: One hash in 2**FRACTION_BITS is kept, of texts with over FULL_SIZE distinct shingles.
-FRACTION_BITS = 3
-FULL_SIZE = 256
+#: One hash in 2**FRACTION_BITS is kept.
+FRACTION_BITS = 2
 #: Ranges that keys are cut into at most.
 MOST_RANGES = 10_000
 
 
-def _thinned(hashes: Column) -> Column:
-    return F.filter(hashes, lambda h: F.shiftrightunsigned(h, 64 - FRACTION_BITS) == 0)
+def _kept(hashes: Column) -> Column:
+    """The distinct ``hashes`` below the fraction, or else the smallest one."""
+    top = F.lit(-(2**63))  # hashes count as unsigned numbers, which flipping the top bit puts in order
+    below = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 64 - FRACTION_BITS) == 0)
+    smallest = F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(top))).bitwiseXOR(top)
+    few = F.when(F.size(hashes) > 0, F.array(smallest)).otherwise(hashes)
+    return F.filter(F.array(F.array_sort(F.array_distinct(below)), few), lambda found: F.size(found) > 0)
+
+
+def _first(found: Column) -> Column:
+    return F.coalesce(F.get(found, F.lit(0)), F.array().cast("array<long>"))
 
 
 def with_fingerprint(df: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Adds column ``name``, a struct of ``thinned`` (boolean) and ``hashes``
-    (ascending), for the whole text in column ``text``. Null and wordless texts
-    have no hashes. Equal texts have equal fingerprints."""
-    held, all_hashes = f"_held_of_{name}", f"_all_of_{name}"
-    long_text = F.size(held) > FULL_SIZE
-    return (
-        with_shingles(df, text, all_hashes)
-        .withColumn(held, F.array_sort(F.array_distinct(all_hashes)))
-        .withColumn(
-            name,
-            F.struct(
-                long_text.alias("thinned"),
-                F.when(long_text, _thinned(F.col(held))).otherwise(F.col(held)).alias("hashes"),
-            ),
-        )
-        .drop(held, all_hashes)
-    )
+    """Adds column ``name``, an ascending array of hashes, for the whole text in
+    column ``text``. Null and wordless texts have none. Equal texts have equal
+    fingerprints."""
+    hashes = f"_all_of_{name}"
+    return with_shingles(df, text, hashes).withColumn(name, _first(_kept(F.col(hashes)))).drop(hashes)
+
+
+def merged(a: str, b: str) -> Column:
+    """The fingerprint of two texts together, from fingerprint columns ``a`` and
+    ``b``. Shingles that would span both texts aren't in it."""
+    return _first(_kept(F.array_union(a, b)))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated containment (0 to 1) of the smaller text of fingerprint
-    columns ``a`` and ``b`` in the larger. Without hashes to compare it is 1
-    for equal fingerprints, else 0."""
-
-    def seen_from(x: str, y: str) -> Column:
-        hashes = F.col(x)["hashes"]
-        return F.when(F.col(y)["thinned"] & ~F.col(x)["thinned"], _thinned(hashes)).otherwise(hashes)
-
-    both = F.size(F.array_intersect(F.col(a)["hashes"], F.col(b)["hashes"]))
-    smaller = F.least(F.size(seen_from(a, b)), F.size(seen_from(b, a)))
-    same = (F.col(a) == F.col(b)).cast("double")
-    return F.when(smaller > 0, both / smaller).otherwise(same)
-
-
-def with_likeness(df: DataFrame, name: str, a: str, b: str, text_a: str, text_b: str) -> DataFrame:
-    """Adds column ``name``: the :func:`likeness` of fingerprint columns ``a`` and
-    ``b``, which belong to the texts in ``text_a`` and ``text_b``. A text with all
-    its hashes has too few to thin them, so when the other was thinned, all
-    shingles of that one are taken from its text and the result is exact."""
-    whole, found = f"_whole_of_{name}", f"_found_of_{name}"
-    thinned_a, thinned_b = F.col(a)["thinned"], F.col(b)["thinned"]
-    short = F.when(thinned_a, F.col(b)["hashes"]).otherwise(F.col(a)["hashes"])
-    unequal = (thinned_a != thinned_b) & (F.size(short) > 0)
-    long_text = F.when(unequal & thinned_a, F.col(text_a)).when(unequal, F.col(text_b))
-    exact = F.size(F.array_intersect(short, F.col(found))) / F.size(short)
-    return (
-        with_shingles(df.withColumn(whole, long_text), whole, found)
-        .withColumn(name, F.when(unequal, exact).otherwise(likeness(a, b)))
-        .drop(whole, found)
-    )
+    """Estimated containment (0 to 1) of the smaller text of fingerprint columns
+    ``a`` and ``b`` in the larger. Two texts without words are alike; a text
+    with and one without words are not."""
+    both, smaller = F.size(F.array_intersect(a, b)), F.least(F.size(a), F.size(b))
+    return F.when(smaller > 0, both / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
 def fingerprint_text(name: str) -> Column:
-    """A fingerprint column as text: ``full`` or ``part`` and the hashes in hexadecimal."""
-    hashes = F.array_join(F.transform(F.col(name)["hashes"], lambda h: F.hex(h)), ",")
-    return F.concat(F.when(F.col(name)["thinned"], "part:").otherwise("full:"), hashes)
+    """A fingerprint column as text: its hashes in hexadecimal."""
+    return F.array_join(F.transform(F.col(name), lambda h: F.hex(h)), ",")
 
 
 def _range_of(key: str, points: list[int]) -> Column:

@@ -91,15 +91,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.floor(chars / 4).cast("int")
     edited = F.concat(F.expr("substring(text, 1, n_chars - cut)"), F.expr("substring(next_text, 1, cut)"))
     rows = rows.withColumn("n_chars", chars).withColumn("cut", cut).withColumn("n_chars_int", F.col("n_chars").cast("int"))
-    rows = fingerprints.with_likeness(rows, "near_next", "own", "next_own", "text", "next_text")
-    rows = fingerprints.with_fingerprint(rows.withColumn("edited", edited).drop("next_text", "next_own"), "edited", "changed")
-    return fingerprints.with_likeness(rows, "near_edited", "own", "changed", "text", "edited").select(
+    rows = rows.withColumn("near_next", fingerprints.likeness("own", "next_own")).withColumn("edited", edited)
+    return fingerprints.with_fingerprint(rows.drop("text", "next_text", "next_own"), "edited", "changed").select(
         "doc_id",
         "n_chars",
         F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
         fingerprints.fingerprint_text("own").alias("fingerprint"),
         fingerprints.fingerprint_text("changed").alias("edited_fingerprint"),
-        "near_edited",
+        fingerprints.likeness("own", "changed").alias("near_edited"),
         "near_next",
     )
 
