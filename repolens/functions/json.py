@@ -24,7 +24,8 @@ _DIGITS = r"^-?[0-9]+\z"
 _END = "end of message"
 #: Bytes of JSON that surely fit in a VARIANT value, which holds 128 MiB.
 VARIANT_BYTES = 100 * 2**20
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: Strings of any length, and none of the forms that Spark takes beyond JSON: 'a', NaN.
+_STRICT = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -39,7 +40,7 @@ def _with_end(text: Column) -> Column:
     text after the object gives more elements or no marker. Strings may have any
     length."""
     whole = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
-    return F.from_json(whole, "array<variant>", _ANY_LENGTH)
+    return F.from_json(whole, "array<variant>", _STRICT)
 
 
 def _long_object(text: Column, long: str | None = None, others: Sequence[str] = ()) -> Column:
@@ -48,7 +49,7 @@ def _long_object(text: Column, long: str | None = None, others: Sequence[str] =
     kinds = {_END: "string"} | dict.fromkeys(others, "variant") | ({long: "string"} if long else {})
     schema = ", ".join(f"`{name}`: {kind}" for name, kind in kinds.items())
     whole = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    parsed = F.from_json(whole, f"array<struct<{schema}>>", _ANY_LENGTH)
+    parsed = F.from_json(whole, f"array<struct<{schema}>>", _STRICT)
 
     def is_one_object(elements: Column) -> Column:
         return _opens(text) & (F.size(elements) == 2) & F.get(elements, F.lit(1))[_END].isNotNull()

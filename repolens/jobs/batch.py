@@ -12,7 +12,7 @@ from repolens import tables
 from repolens.operators import decode
 from repolens.operators.facts import encode_commit_fact
 from repolens.plans import (
-    activity, answers, approx, churn, coupling, files, former, languages, names, network, people, quality, repository,
+    activity, answers, approx, churn, coupling, fields, files, former, languages, names, network, people, quality, repository,
 )
 
 DEFAULT_AUTHOR = "release-bot"
@@ -73,6 +73,11 @@ def feed_replay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_replay_report(tables.feeds(spark, data_dir))
 
 
+def feed_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types of values that the messages of each feed hold."""
+    return fields.field_report(tables.feeds(spark, data_dir))
+
+
 # Commits --------------------------------------------------------------------
 
 

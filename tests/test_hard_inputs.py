@@ -37,6 +37,11 @@ def test_text_after_the_object_is_corrupt(spark):
     assert bad_messages(raw).count() == len(bad)
 
 
+def test_only_json_is_decoded(spark):
+    bad = ["{'commit':'a'}", '{"commit":NaN}', '{"size":-Infinity}', '{"size":+INF}', '{"commit":"it\\\'s"}']
+    assert bad_messages(messages(spark, bad)).count() == len(bad)
+
+
 def test_integers_and_names_are_typed_strictly(spark):
     raw = messages(spark, ['{"id":"a","size":"12\\n"}', '{"id":"b","size":"12"}'])
     assert [r["size"] for r in decode_content_feed(raw).orderBy("id").collect()] == [None, 12]
