@@ -7,6 +7,7 @@ single hash join with the digests of known texts recognises a copy.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from importlib.resources import files
 from operator import or_
@@ -75,13 +76,12 @@ LICENSE_TEXTS = {
 #: Where this package has full licence texts, and the line between the parts of one.
 TEXT_FOLDER = "license_texts"
 PART_LINE = "\n%%\n"
-#: Titles that stand above short licences, in canonical form, and the most lines of any title.
+#: Titles that stand above short licences, in canonical form.
 TITLES = (
     "mit license", "the mit license", "the mit license mit", "mit license mit", "expat license", "license", "isc license",
     "the isc license", "isc license isc", "the isc license isc", "apache license", "apache license version 2 0",
 )
-TITLE_LINES = 20
-#: So many first words of a known text are searched for in documents.
+#: So many first words tell where a known text may begin; fewer if one is shorter.
 OPENING_WORDS = 6
 #: Stands on a line of its own for an empty line.
 EMPTY_LINE = "\f"
@@ -168,6 +168,15 @@ def _numbered_lines(lines: Column) -> Column:
     return F.filter(numbered, lambda x: x["words"] != "")
 
 
+def _openings(lines: Column, words: int) -> Column:
+    """For each line that has words, the next ``words`` words from its start on
+    (fewer at the end of the text), with single spaces between them."""
+    word, gap = rf"[^ \n{EMPTY_LINE}]++", rf"[ \n{EMPTY_LINE}]++"
+    found = F.regexp_extract_all(lines, F.lit(rf"(?:\A|\n) *+(?=({word}(?:{gap}{word}){{0,{words - 1}}}))"), F.lit(1))
+    # One pass over all of them is faster than one for each.
+    return F.split(F.regexp_replace(F.array_join(found, "\r"), gap, " "), "\r")
+
+
 def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Recognises known licences that make up a whole text, or whole lines of it,
     however the words are divided into lines and paragraphs.
@@ -176,69 +185,75 @@ def find_licenses(df: DataFrame, known: DataFrame, doc_id: str = "doc_id", text:
     'paragraph' (one or more, between empty lines) or 'line' (one or more);
     ``position``, the number of the first such part from 1 (every empty line
     begins a paragraph); ``license``; and ``digest``. ``known`` is what
-    :func:`known_licenses` gives. Titles such as 'MIT License' and copyright
+    :func:`known_licenses` gives; the driver reads the lengths and openings in it.
+    Titles such as 'MIT License' and copyright
     notices may surround a whole text. A paragraph of one line counts as a line,
     and a text of one line only as a text. A whole text of several paragraphs
     has a row for them too. Null and wordless texts have no rows; other columns
-    are ignored; repeated rows are reported each."""
-    lines = df.select(F.col(doc_id).alias("doc_id"), _canonical_lines(F.col(text)).alias("_lines"))
-    # Few texts hold the opening words of a licence; only these are taken apart.
-    opened = lines.withColumn("_flat", _flat(F.col("_lines"))).join(F.broadcast(known), F.contains("_flat", F.col("opening")))
+    are ignored; repeated rows are reported each.
+
+    A passage that opens like a known text is cut to the length of that text. Its
+    digest is then looked up among the known ones by a hash join."""
+    bounds = known.agg(F.min("n_words").alias("least"), F.max(F.size(F.split("title", " "))).alias("title")).first()
+    opening_words = min(OPENING_WORDS, bounds.least or 1)
+    title_words = max(bounds.title or 0, *(len(t.split()) for t in TITLES))
+    lengths = known.groupBy(F.substring_index("opening", " ", opening_words).alias("opening")).agg(
+        F.sort_array(F.collect_set(F.struct("n_words", "n_chars"))).alias("lengths")
+    )
+    by_opening = {r.opening: [n.asDict() for n in r.lengths] for r in lengths.collect()}
+    lengths_of = F.from_json(F.lit(json.dumps(by_opening)), "map<string,array<struct<n_words:int,n_chars:int>>>")
+
+    # Few texts have a line that opens like a licence; only these are taken apart.
+    # The partition id keeps the filter from being moved below, where it would make every line canonical again.
+    canonical = F.when(F.spark_partition_id() >= 0, _canonical_lines(F.col(text)))
+    lines = df.select(F.col(doc_id).alias("doc_id"), canonical.alias("_lines"))
+    opened = lines.withColumn("openings", _openings(F.col("_lines"), opening_words)).filter(
+        F.arrays_overlap("openings", F.array(*map(F.lit, by_opening)).cast("array<string>"))
+    )
     numbered = opened.select(
-        "doc_id", "license", "digest", "opening", "n_words", "n_chars", "title", _numbered_lines(F.col("_lines")).alias("lines"),
+        "doc_id", "openings", _numbered_lines(F.col("_lines")).alias("lines"),
         F.contains("_lines", F.lit("\n")).alias("several_lines"), F.contains("_lines", F.lit(EMPTY_LINE)).alias("several_paragraphs"),
     )
 
     # A licence of n words fills n lines at most. Each line end takes one character, as a space does.
-    first_word = F.concat(F.substring_index("opening", " ", 1), F.lit(" "))
-    starts = F.filter(
-        F.transform("lines", lambda x, i: F.when(F.startswith(F.concat(x["words"], F.lit(" ")), first_word), i)), lambda i: i.isNotNull()
-    )
-    passages = F.transform(
-        starts,
-        lambda i: F.struct(i.alias("start"), F.array_join(F.slice(F.col("lines.words"), i + 1, F.col("n_words")), "\n").alias("words")),
-    )
-    copies = F.filter(
-        passages,
-        lambda x: F.substring(F.concat(x["words"], F.lit("\n")), F.col("n_chars") + 1, F.lit(1)).eqNullSafe("\n")
-        & (F.sha2(F.translate(F.substring(x["words"], F.lit(1), F.col("n_chars")), "\n", " "), 256) == F.col("digest")),
-    )
-    spans = F.transform(
-        copies,
-        lambda x: F.struct(x["start"].alias("start"), (x["start"] + F.size(F.split(F.substring(x["words"], F.lit(1), F.col("n_chars")), "\n"))).alias("end")),
-    )
+    starts = F.filter(F.transform("openings", lambda x, i: F.struct(i.alias("start"), lengths_of[x].alias("lengths"))), lambda x: x["lengths"].isNotNull())
+    passages = F.flatten(F.transform(starts, lambda x: F.transform(x["lengths"], lambda n: F.struct(
+        x["start"].alias("start"), n["n_chars"].alias("n_chars"),
+        F.concat(F.array_join(F.slice("lines", x["start"] + 1, n["n_words"])["words"], "\n"), F.lit("\n")).alias("words"),
+    ))))
+    ended = F.filter(passages, lambda x: F.substring(x["words"], x["n_chars"] + 1, F.lit(1)) == "\n")
+    cut = F.transform(ended, lambda x: F.struct(x["start"].alias("start"), F.substring(x["words"], F.lit(1), x["n_chars"]).alias("words")))
 
     def line(i: Column) -> Column:
         return F.get("lines", i)
 
-    def only_title(n: Column) -> Column:
-        """Whether the first ``n`` lines hold nothing but a title."""
-        above = F.array_join(F.slice(F.col("lines.words"), F.lit(1), F.least(n, F.lit(TITLE_LINES))), " ")
-        return (n == 0) | ((n <= TITLE_LINES) & ((above == F.col("title")) | above.isin(*TITLES)))
-
-    def places(x: Column) -> Column:
-        start, end = x["start"], x["end"]
-        whole = only_title(start) & (end == F.size("lines"))
-        one_line = end == start + 1
+    def described(x: Column) -> Column:
+        """Where a passage is, and what joins and places it."""
+        start, one_line = x["start"], ~F.contains(x["words"], F.lit("\n"))
+        end = start + F.size(F.split(x["words"], "\n"))
         paragraphs = (
             F.col("several_paragraphs") & ~one_line
             & ~line(start - 1)["paragraph"].eqNullSafe(line(start)["paragraph"])
             & ~line(end)["paragraph"].eqNullSafe(line(end - 1)["paragraph"])
         )
-        none = F.lit(None).cast("struct<part:string,position:int>")
-
-        def place(part: str, position: Column) -> Column:
-            return F.struct(F.lit(part).alias("part"), position.cast("int").alias("position"))
-
-        return F.array(
-            F.when(whole, place("text", F.lit(1))).otherwise(none),
-            F.when(paragraphs, place("paragraph", line(start)["paragraph"]))
-            .when(F.col("several_lines") & (one_line | ~whole), place("line", line(start)["line"]))
-            .otherwise(none),
+        # A title of n words fills n lines at most, so it can't stand above a later start.
+        above = F.when((end == F.size("lines")) & (start <= title_words), F.array_join(F.slice("lines", F.lit(1), start)["words"], " "))
+        return F.struct(
+            F.sha2(F.translate(x["words"], "\n", " "), 256).alias("digest"), above.alias("above"), one_line.alias("one_line"),
+            paragraphs.alias("paragraphs"), line(start)["paragraph"].alias("paragraph"), line(start)["line"].alias("line"),
         )
 
     # explode_outer, since explode() would filter by the array's size first and compute it twice.
-    found = numbered.select("*", spans.alias("spans")).select(
-        "doc_id", "license", "digest", F.explode_outer(F.flatten(F.transform("spans", places))).alias("place")
+    found = numbered.select("doc_id", "several_lines", F.explode_outer(F.transform(cut, described)).alias("x")).select("doc_id", "several_lines", "x.*")
+    joined = found.join(known.select("digest", "license", "title"), "digest")
+
+    whole = F.coalesce(F.col("above").isin("", *TITLES) | (F.col("above") == F.col("title")), F.lit(False))
+
+    def place(part: str, position: Column) -> Column:
+        return F.struct(F.lit(part).alias("part"), position.cast("int").alias("position"))
+
+    inside = F.when(F.col("paragraphs"), place("paragraph", F.col("paragraph"))).when(
+        F.col("several_lines") & (F.col("one_line") | ~whole), place("line", F.col("line"))
     )
-    return found.filter("place is not null").select("doc_id", "place.part", "place.position", "license", "digest")
+    places = F.explode(F.array_compact(F.array(F.when(whole, place("text", F.lit(1))), inside)))
+    return joined.select("doc_id", "license", "digest", places.alias("place")).select("doc_id", "place.part", "place.position", "license", "digest")

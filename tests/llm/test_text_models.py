@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repolens.llm.language_id import identify_language, train_network
 from repolens.llm.lattice_score import Lattice, score_documents
-from repolens.llm.licenses import LICENSE_TEXTS, find_licenses, full_texts, known_licenses
+from repolens.llm.licenses import LICENSE_TEXTS, TITLES, find_licenses, full_texts, known_licenses
 
 WORDS = {"en": "the of and with is that from", "de": "der und nicht mit das ein für", "fr": "les des une pour est dans être"}
 
@@ -137,3 +139,39 @@ def test_full_licenses_at_several_widths(spark, texts):
         cases += [(name, f"{title}\n\n" + "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in paragraphs)) for width in (20, 47, 72)]
     found = find_licenses(texts([text for _, text in cases]), known_licenses(spark)).filter("part = 'text'").collect()
     assert sorted({(r.doc_id, r.license) for r in found}) == [(i, name) for i, (name, _) in enumerate(cases)]
+
+
+def test_licenses_equal_a_search_of_all_passages(spark, texts):
+    # Words and licences are made up for this test.
+    licenses = {"A": ["a b", "a b c a b"], "B": ["b c a"], "C": ["c c c c c c c c a"], "D": ["a b c a c"]}
+    known = {text: name for name, passages in licenses.items() for text in passages}
+    draw = random.Random(3)
+    values = ["".join(draw.choice(["a", "b", "c", "A", "c"]) + draw.choice([" ", " ", ", ", "\n", "\n", "\n\n"]) for _ in range(draw.randint(1, 30))) for _ in range(300)]
+    values += ["License\n\na\nb", "The MIT\nLicense\n(MIT)\nb c a\n", "\n" * 40 + "a b"]
+    expected = collections.Counter()
+    for number, value in enumerate(values):
+        text = re.sub(r"[^\w\n]+", " ", value.lower())
+        inner = re.sub(r"\n(?=\n)", "\n\f", text)
+        lines = [(i, inner.split("\n")[:i].count("\f") + 1, line.strip()) for i, line in enumerate(inner.split("\n"), 1) if line.strip(" \f")]
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                name = known.get(" ".join(line for _, _, line in lines[i:j]))
+                if not name:
+                    continue
+                whole = j == len(lines) and " ".join(line for _, _, line in lines[:i]) in ("", *TITLES)
+                alone = (i == 0 or lines[i - 1][1] != lines[i][1]) and (j == len(lines) or lines[j][1] != lines[j - 1][1])
+                if whole:
+                    expected[number, "text", 1, name] += 1
+                if j > i + 1 and alone and "\f" in inner:
+                    expected[number, "paragraph", lines[i][1], name] += 1
+                elif "\n" in inner and (j == i + 1 or not whole):
+                    expected[number, "line", lines[i][0], name] += 1
+    found = find_licenses(texts(values), known_licenses(spark, licenses)).collect()
+    assert collections.Counter((r.doc_id, r.part, r.position, r.license) for r in found) == expected
+    assert {"text", "paragraph", "line"} == {part for _, part, _, _ in expected}
+
+
+def test_license_plan_joins_by_digest(spark, texts, capsys):
+    find_licenses(texts(["a"]), known_licenses(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "digest" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
