@@ -9,6 +9,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,6 +109,11 @@ def split_points(df: DataFrame, key: Column, parts: int, sample: int = 20_000) -
     return sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
 
 
-def range_of(points: list) -> Callable:
-    """The number of the range a key falls into, from 0; null keys are in 0."""
-    return lambda key: 0 if key is None else bisect_right(points, key)
+def range_of(points: list, key: Column) -> Column:
+    """The number of the range that ``key`` falls into, from 0; null keys are in 0."""
+
+    @F.pandas_udf("int")
+    def number(keys: pd.Series) -> pd.Series:
+        return pd.Series([0 if null else bisect_right(points, k) for k, null in zip(keys, keys.isna(), strict=True)], dtype="int32")
+
+    return number(key)

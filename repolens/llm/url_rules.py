@@ -78,12 +78,11 @@ def judge_urls(df: DataFrame, rules: DataFrame, row_id: str = "page_id", url: st
         .select(F.lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
         .distinct()
     )
-    number = F.udf(range_of(points), "int")
     start = reversed_host(F.col("host"))
-    covered = F.explode(F.sequence(number(start), number(F.concat(start, F.lit(LAST)))))
+    covered = F.explode(F.sequence(range_of(points, start), range_of(points, F.concat(start, F.lit(LAST)))))
     columns = ["range", "key", "is_url", "place", "id", "host", "path", "verdict"]
     intervals = known.select(covered.alias("range"), start.alias("key"), F.lit(False).alias("is_url"), F.lit("").alias("place"), F.lit(None).cast("long").alias("id"), "host", "path", "verdict")
-    urls = pages.select(number(place).alias("range"), reversed_host(F.col("host")).alias("key"), F.lit(True).alias("is_url"), place.alias("place"), "id", "host", "path", F.lit(None).cast("string").alias("verdict"))
+    urls = pages.select(range_of(points, place).alias("range"), reversed_host(F.col("host")).alias("key"), F.lit(True).alias("is_url"), place.alias("place"), "id", "host", "path", F.lit(None).cast("string").alias("verdict"))
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():

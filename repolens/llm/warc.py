@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -54,11 +55,16 @@ def _record(page_id: int, url: str, date: str, digest: str, size: int, payload:
     return member.compress(head.encode("utf-8", "replace") + block + b"\r\n\r\n") + member.flush()
 
 
+def _storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there. Spark's names for S3 are taken too."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 class _File:
     """A WARC file being written under a temporary name."""
 
     def __init__(self, folder: str, part: int, number: int):
-        self.system, base = fs.FileSystem.from_uri(folder)
+        self.system, base = _storage(folder)
         self.part, self.name = part, f"pages-{part:06d}-{number:06d}.warc.gz"
         self.temporary = f"_{self.name}.{uuid.uuid4().hex}"
         self.out = self.system.open_output_stream(f"{base}/{self.temporary}", compression=None)
@@ -107,9 +113,9 @@ def write_warc(
     revisits = materialise(long.join(groups, "digest").filter("id != first").distinct())
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    number = F.udf(range_of(split_points(pages, F.col("id"), parts)), "int")
+    points = split_points(pages, F.col("id"), parts)
     marked = pages.join(broadcast_if_small(revisits), ["id", "digest"], "left")
-    placed = marked.withColumn("payload", F.when(F.col("first").isNull(), F.col("payload"))).withColumn("range", number("id"))
+    placed = marked.withColumn("payload", F.when(F.col("first").isNull(), F.col("payload"))).withColumn("range", range_of(points, F.col("id")))
     columns = ["range", "id", "url", "digest", "size", "payload", "first"]
     schema = pa.schema([("range", pa.int32()), *[(n, pa.string()) for n in ("file", "temporary")], ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())])
 
@@ -130,7 +136,7 @@ def write_warc(
             yield _batch([file.close()], schema)
 
     files = placed.select(columns).repartitionById(parts, "range").sortWithinPartitions("range", "id", "digest", "url").mapInArrow(write, MANIFEST)
-    fs_of, base = fs.FileSystem.from_uri(folder)
+    fs_of, base = _storage(folder)
     fs_of.create_dir(base, recursive=True)
     manifest = f"{folder.rstrip('/')}/manifest"
     files.write.parquet(manifest)
@@ -143,7 +149,7 @@ def commit_files(spark: SparkSession, folder: str) -> None:
     stop: a file that has its final name already is left alone."""
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = _storage(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 temporary, final = f"{base}/{row['temporary']}", f"{base}/{row['file']}"
@@ -202,7 +208,7 @@ def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFra
     ])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(folder)
+        system, base = _storage(folder)
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 with system.open_input_stream(f"{base}/{name}", compression=None) as stream:
