@@ -94,7 +94,9 @@ def land_decoded(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
         writer = df.write.mode("errorifexists")
         if feed == "commit":
             month = F.date_format(utc_month_start(F.col("commit_ts")), "yyyy-MM")
-            writer = df.withColumn("commit_month", month).write.mode("errorifexists").partitionBy("commit_month")
+            # Without this, every task would write a file for each month. A large month is split over several tasks.
+            by_month = df.withColumn("commit_month", month).hint("rebalance", "commit_month")
+            writer = by_month.write.mode("errorifexists").partitionBy("commit_month")
         writer.parquet(path)
         paths[feed] = path
     return paths

@@ -114,6 +114,8 @@ def test_random_feeds_match_plain_python(spark, values):
 def test_queries_on_landed_decoded_tables(spark, data_dir, scratch):
     folder = f"{scratch}/decoded-{abs(hash(data_dir))}"
     tables.land_decoded(spark, data_dir, folder)
+    files = tables.decoded(spark, folder, "commit").select("commit_month", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("commit_month").distinct().count()
     landed = tables.decoded(spark, folder, "commit")
     assert landed.columns == tables.commits(spark, data_dir).columns + ["commit_month"]
     for query in (repository.top_contributor, repository.commit_count):
