@@ -5,13 +5,15 @@ number of files, and one file may hold millions of messages. So the backlog of a
 folder topic is planned by message positions: each batch takes a range of
 offsets from every partition, in proportion to what waits there. The plan is
 kept in the checkpoint folder before its first batch starts, and every batch
-lands in one step. A job that stops continues where it was.
+lands in one step, several of them side by side. A job that stops continues with
+the batches that are missing.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
@@ -23,6 +25,8 @@ from repolens.sources.topics import Topic, apply_trigger, read_topic, run_until_
 from repolens.storage import list_names, path_exists, read_notes, write_batch_once
 
 PLAN, BATCH = "plan-", "batch="
+#: Batches that are landed at the same time.
+AT_ONCE = 8
 
 
 def _groups(starts: dict[int, int], ends: dict[int, int], most: int) -> list[list[list[int]]]:
@@ -98,11 +102,16 @@ def catch_up(spark: SparkSession, topic: Topic, table: str, checkpoint: str, mos
         landed = set(list_names(spark, table)) if path_exists(spark, table) else set()
         files = spark.read.parquet(path)
         next_batch, done = plan["first_batch"], dict(plan["done"])
-        for ranges in _batches(plan["groups"]):
-            if f"{BATCH}{next_batch}" not in landed:
-                holding = [unquote(r.file) for r in files.filter(_within(ranges, "first", "last")).select("file").distinct().collect()]
-                # Gaps in the offsets may leave a batch without messages.
-                if holding:
-                    rows = read_topic(spark, Topic.files(holding), stream=False).filter(_within(ranges, "msg_offset", "msg_offset"))
-                    write_batch_once(rows.dropDuplicates(["msg_partition", "msg_offset"]), f"{table}/{BATCH}{next_batch}")
-            next_batch += 1
+
+        def land(batch: tuple[int, list[tuple[int, int, int]]]) -> None:
+            number, ranges = batch
+            holding = {unquote(r.file) for r in files.filter(_within(ranges, "first", "last")).select("file").collect()}
+            # Gaps in the offsets may leave a batch without messages.
+            if holding:
+                rows = read_topic(spark, Topic.files(sorted(holding)), stream=False).filter(_within(ranges, "msg_offset", "msg_offset"))
+                write_batch_once(rows.dropDuplicates(["msg_partition", "msg_offset"]), f"{table}/{BATCH}{number}")
+
+        batches = list(enumerate(_batches(plan["groups"]), next_batch))
+        next_batch += len(batches)
+        with ThreadPoolExecutor(AT_ONCE) as pool:
+            list(pool.map(land, [b for b in batches if f"{BATCH}{b[0]}" not in landed]))

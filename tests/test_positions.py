@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,24 @@ def test_backlog_survives_stops(spark, small_dir, tmp_path, monkeypatch):
     assert all(a[2] <= b[2] for a, b in zip(rows, rows[1:], strict=False) if a[0] == b[0])
 
 
+def test_batches_land_side_by_side(spark, tmp_path, monkeypatch):
+    from repolens.streaming import backlog
+
+    topic, table = Topic.folder(str(tmp_path / "topic")), str(tmp_path / "table")
+    publish(spark.range(40).select(F.col("id").cast("string").alias("value")).coalesce(1), topic)
+    all_four = threading.Barrier(4)
+
+    def meeting(df, path, notes=None):
+        if "/batch=" in path:
+            all_four.wait(60)
+        return storage.write_batch_once(df, path, notes)
+
+    monkeypatch.setattr(backlog, "write_batch_once", meeting)
+    catch_up(spark, topic, table, str(tmp_path / "ck"), most=10)
+    found = spark.read.parquet(table).select("msg_offset", "batch").collect()
+    assert sorted(map(tuple, found)) == [(i, i // 10) for i in range(40)]
+
+
 def test_erasure(spark):
     # Invented people.
     rows = [
