@@ -118,6 +118,30 @@ def test_spool_picks_up_each_file_once(spark, scratch):
     assert collections.Counter((r.value, r.source_file) for r in back.collect()) == expected
 
 
+def _most_tasks(spark, query):
+    """Tasks of the largest stage that a streaming query ran."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup(str(query.runId))]
+    return max(tracker.getStageInfo(i).numTasks for job in jobs for i in job.stageIds if tracker.getStageInfo(i))
+
+
+def _dropped(folder, count=60):
+    """Made-up feed files of one line each."""
+    for number in range(count):
+        _write_lines(os.path.join(folder, f"feed-{number:05d}.jsonl"), [f'{{"n":{number}}}'])
+
+
+def test_many_spool_files_take_few_tasks(spark, tmp_path, monkeypatch):
+    queries, land = [], files.land_lines
+    monkeypatch.setattr(files, "land_lines", lambda *a: queries.append(land(*a)) or queries[-1])
+    _dropped(str(tmp_path / "in"))
+    before = spark.conf.get(files.LISTING_TASKS)
+    files.land_spool(spark, *[str(tmp_path / n) for n in ("in", "table", "ck")])
+    assert spark.read.parquet(str(tmp_path / "table")).select("source_file").distinct().count() == 60
+    assert _most_tasks(spark, queries[0]) < 30
+    assert spark.conf.get(files.LISTING_TASKS) == before
+
+
 def test_author_extract_appends(spark, small_dir, scratch):
     folder = os.path.join(scratch, uuid.uuid4().hex)
     once = file_jobs.author_commit_extract(spark, small_dir, name="release-bot", folder=folder).count()
