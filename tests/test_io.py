@@ -142,6 +142,22 @@ def test_many_spool_files_take_few_tasks(spark, tmp_path, monkeypatch):
     assert spark.conf.get(files.LISTING_TASKS) == before
 
 
+def test_many_published_files_take_few_tasks(spark, tmp_path, monkeypatch):
+    queries, write = [], files.write_topic
+    monkeypatch.setattr(files, "write_topic", lambda *a: queries.append(write(*a)) or queries[-1])
+    _dropped(str(tmp_path / "in"))
+    topic, archive = Topic.folder(str(tmp_path / "topic")), str(tmp_path / "done")
+    files.publish_spool(spark, str(tmp_path / "in"), topic, archive, str(tmp_path / "ck"))
+    assert {r.lines for r in files.archived_files(spark, topic, archive).collect()} == {1}
+    assert _most_tasks(spark, queries[0]) < 30
+    # A made-up file with the name of an archived one: it stays where it is.
+    _write_lines(str(tmp_path / "in" / "feed-00000.jsonl"), ["other"])
+    with pytest.raises(RuntimeError):
+        files.publish_spool(spark, str(tmp_path / "in"), topic, archive, str(tmp_path / "ck"))
+    assert (tmp_path / "in" / "feed-00000.jsonl").exists()
+    assert (tmp_path / "done" / "feed-00000.jsonl").read_text() == '{"n":0}\n'
+
+
 def test_author_extract_appends(spark, small_dir, scratch):
     folder = os.path.join(scratch, uuid.uuid4().hex)
     once = file_jobs.author_commit_extract(spark, small_dir, name="release-bot", folder=folder).count()
