stream_leader_changes: decode each commit once

Symptom: To report changes of leader among 278,100 commits, the job read 455,000 rows and used 39.2 CPU seconds, most of them for decoding.
Evidence: The report reads the cached micro-batch in several stages at once. None of them found the cache filled, so executors decoded the same messages again, with all their fields. The ranked commits were also joined and shuffled twice.
Fix: The stream keeps only the five columns that the report needs. The authors' counts are written first, which reads the batch once and fills the cache. The best place in an hour now comes from the counts per author and hour instead of from all commits.
Effect: at 1 GB of input CPU 1046 -> 645 s, shuffle 1.25 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 0.78 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 126 -> 113 MB; at 6 GB of input CPU 2940 -> 1681 s, shuffle 7.47 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 48.50 -> 4.71 GB, longest task 64 -> 31 s, peak JVM execution memory of a task 352 -> 336 MB; with hot keys, at 1 GB of input CPU 857 -> 612 s, shuffle 1.25 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 0.78 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 126 -> 113 MB.

@@ -46,12 +46,13 @@ def leader_changes(commits: DataFrame, counts: DataFrame) -> DataFrame:
     in_slices = rows.groupBy(*AUTHOR, "slice").agg(F.count(F.lit(1)).alias("n"))
     earlier = F.sum("n").over(Window.partitionBy(*AUTHOR).orderBy("slice").rowsBetween(*before))
     bases = in_slices.join(counts, AUTHOR, "left").select(
-        *AUTHOR, "slice", (F.coalesce(earlier, F.lit(0)) + F.coalesce("commits", F.lit(0))).alias("base")
+        *AUTHOR, "slice", "n", (F.coalesce(earlier, F.lit(0)) + F.coalesce("commits", F.lit(0))).alias("base")
     )
     number = F.row_number().over(Window.partitionBy(*AUTHOR, "slice").orderBy(*position))
     placed = rows.withColumn("number", number).join(bases, [*AUTHOR, "slice"]).withColumn("place", _place(F.col("base") + F.col("number")))
 
-    best = placed.groupBy("repo_name", "slice").agg(F.min("place").alias("best"))
+    # An author's best place in a slice is that of the last commit there.
+    best = bases.filter(F.col("slice").isNotNull()).groupBy("repo_name", "slice").agg(F.min(_place(F.col("base") + F.col("n"))).alias("best"))
     led = counts.groupBy("repo_name").agg(F.min(_place(F.col("commits"))).alias("led"))
     best_before = F.min("best").over(Window.partitionBy("repo_name").orderBy("slice").rowsBetween(*before))
     carried = best.join(led, "repo_name", "left").select("repo_name", "slice", F.least(best_before, "led").alias("carried"))
@@ -80,13 +81,15 @@ def run_leader_report(commits: DataFrame, report: str, state: str, checkpoint: s
         counts = current_rows(spark, state, AUTHOR, COUNTS, upto=number - 1)
         batch.persist()
         try:
-            write_batch_once(leader_changes(batch, counts), batch_folder(report, number))
+            # The counts come first: they read the batch once, and so fill the cache for the report.
             new = commit_rows(batch).groupBy("repo_name", _author()).agg(F.count(F.lit(1)).alias("n"))
             total = (F.col("n") + F.coalesce("commits", F.lit(0))).alias("commits")
             write_batch_once(new.join(counts, AUTHOR, "left").select(*AUTHOR, total), batch_folder(state, number))
+            write_batch_once(leader_changes(batch, counts), batch_folder(report, number))
         finally:
             batch.unpersist()
         if (number + 1) % SNAPSHOT_EVERY == 0:
             compact_changes(spark, state, AUTHOR, number)
 
-    return apply_trigger(commits.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger).start()
+    needed = commit_rows(commits).select("msg_ts", "msg_partition", "msg_offset", "repo_name", "author_name")
+    return apply_trigger(needed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger).start()

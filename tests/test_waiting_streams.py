@@ -20,7 +20,7 @@ from repolens.streaming import compaction
 from repolens.streaming.compaction import compact, read_compacted
 from repolens.streaming.feeds import land_table
 from repolens.streaming.file_feed import file_facts, land_file_changes
-from repolens.streaming.leaders import run_leader_report
+from repolens.streaming.leaders import COUNTS, leader_changes, run_leader_report
 
 
 def in_pieces(rows, folder, pieces, *order):
@@ -67,6 +67,28 @@ def test_leader_changes_do_not_depend_on_batches(spark, small_dir, tmp_path, mon
     assert sorted(map(tuple, report.select(columns).collect())) == sorted(plain_changes(small_dir))
 
 
+def test_leader_report_decodes_each_commit_once(spark, small_dir, tmp_path, monkeypatch):
+    seen = []
+
+    def noting(batch, counts):
+        cached = [r.numCachedPartitions() == r.numPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
+        seen.append((sorted(batch.columns), batch.storageLevel.useMemory and any(cached)))
+        return leader_changes(batch, counts)
+
+    monkeypatch.setattr("repolens.streaming.leaders.leader_changes", noting)
+    streams.stream_leader_changes(spark, small_dir, run=str(tmp_path))
+    assert seen == [(["author_name", "msg_offset", "msg_partition", "msg_ts", "repo_name"], True)]
+
+
+def test_leader_changes_of_odd_rows(spark):
+    # Made-up commits: without an author, without a repository, repeated, and without a time.
+    rows = [(1, "r", None), (2, "r", "b"), (2, "r", "b"), (3, None, "b"), (7200, "r", "a"), (7201, "r", "a"), (7202, "r", "a"), (None, "s", "c"), (5, "s", "a")]
+    commits = spark.createDataFrame([(0, i, *r) for i, r in enumerate(rows)], "msg_partition int, msg_offset long, seconds long, repo_name string, author_name string")
+    commits = commits.withColumn("msg_ts", F.timestamp_seconds("seconds"))
+    found = leader_changes(commits, spark.createDataFrame([], COUNTS)).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, "r", None, 1, None), (0, 1, "r", "b", 1, None), (0, 5, "r", "a", 2, "b"), (0, 8, "s", "a", 1, None)]
+
+
 def plain_file_facts(data_dir):
     t = read_table(data_dir, "commit_feed")
     first = {}
