stream_late_commits: decode each commit once

Symptom: To report late commits among 278,100 messages, the job read 363,000 rows and used 22.8 CPU seconds, most of them for decoding.
Evidence: Two stages of the report read the cached micro-batch at once. The second did not find the cache filled and decoded 69,500 messages again. The cache also held every decoded field, long commit texts included.
Fix: The stream keeps only the five columns that the report needs. The newest commit time of each partition is written first, which reads the batch once and fills the cache for the report.
Effect: at 1 GB of input CPU 597 -> 350 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.01 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1978 -> 934 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 26.04 -> 6.06 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 623 -> 356 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.01 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -103,8 +103,7 @@ def run_late_commit_report(
         batch.persist()
         try:
             carry = _carry_before(batch.sparkSession, state, batch_id)
-            late = late_commits(batch, lateness_days, carry)
-            write_batch_once(late, f"{report}/batch={batch_id}")
+            # The maxima come first: they read the batch once, and so fill the cache for the report.
             maxima = (
                 commit_rows(batch)
                 .filter(F.col("commit_ts").isNotNull())
@@ -112,10 +111,13 @@ def run_late_commit_report(
                 .agg(F.max("commit_ts").alias("max_ts"))
             )
             write_batch_once(maxima, f"{state}/batch={batch_id}")
+            late = late_commits(batch, lateness_days, carry)
+            write_batch_once(late, f"{report}/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = commits.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    needed = commit_rows(commits).select("msg_partition", "msg_offset", "repo_name", "commit", "commit_ts")
+    writer = needed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
 
 

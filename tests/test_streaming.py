@@ -219,6 +219,33 @@ def test_late_commit_report_restart_carries_state(spark, small_dir, sliced_topic
     assert _bag(got) == _bag(expected)
 
 
+def test_late_commit_report_decodes_each_commit_once(spark, small_dir, tmp_path, monkeypatch):
+    seen = []
+
+    def noting(batch, *options):
+        cached = [r.numCachedPartitions() == r.numPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()]
+        seen.append((sorted(batch.columns), batch.storageLevel.useMemory and any(cached)))
+        return late_commits(batch, *options)
+
+    monkeypatch.setattr("repolens.streaming.lateness.late_commits", noting)
+    streams.stream_late_commits(spark, small_dir, run=str(tmp_path))
+    assert seen == [(["commit", "commit_ts", "msg_offset", "msg_partition", "repo_name"], True)]
+
+
+def test_late_commits_of_odd_rows(spark, tmp_path):
+    from repolens.streaming.lateness import run_late_commit_report
+
+    # Made-up commits: without a repository, without a hash, without a time, and one that comes twice.
+    rows = [(0, "r", "a", 90), (1, None, "b", 900), (2, "r", None, 10), (3, "r", "c", None), (4, "r", "d", 50), (4, "r", "d", 50)]
+    commits = spark.createDataFrame(rows, "msg_offset long, repo_name string, `commit` string, day long")
+    commits = commits.select(F.lit(0).alias("msg_partition"), "*", F.timestamp_seconds(F.col("day") * 86400).alias("commit_ts"))
+    commits.write.parquet(str(tmp_path / "commits"))
+    stream = spark.readStream.schema(commits.schema).parquet(str(tmp_path / "commits"))
+    run_until_caught_up(run_late_commit_report(stream, *[str(tmp_path / n) for n in ("report", "state", "ck")]))
+    found = spark.read.parquet(str(tmp_path / "report")).select("msg_offset", "lag_days").collect()
+    assert sorted(map(tuple, found)) == [(2, 80), (4, 40), (4, 40)]
+
+
 def test_language_merge_ignores_a_repeated_batch(spark, small_dir, scratch):
     import shutil
 
